@@ -60,13 +60,13 @@ def label_monitors(df: DataFrame, monitors: Sequence[Monitor] = MONITORS) -> Dat
     )
 
 
-def count_by_version(tagged: DataFrame) -> DataFrame:
-    """Distinct non-NULL page views per (report_date, monitor_idx, browser_version).
+def count_by_version(tagged: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Distinct non-NULL page views per (report_date, monitor_idx, browser_version, extra keys).
 
     A NULL version is a group of its own, and a group whose ids are all NULL counts 0. A page
     view seen under two versions counts in both, as the monitors define their totals.
     """
-    return tagged.groupBy("report_date", "monitor_idx", "browser_version").agg(
+    return tagged.groupBy("report_date", "monitor_idx", "browser_version", *extra_keys).agg(
         F.count_distinct("page_view_id").alias("impressions")
     )
 
