@@ -41,12 +41,17 @@ def verdicts_from_counts(spark: SparkSession, counts: DataFrame, checks: DataFra
     return check_ops.apply_checks(totals, check_ops.monitor_checks_of(checks, monitors))
 
 
+def evaluate_range(spark: SparkSession, pageview: DataFrame, checks: DataFrame, start: date, end: date) -> DataFrame:
+    """Verdicts of all monitors and checks for every received day of a range; writes nothing."""
+    counts = mon.impressions_by_version(pageview, start, end)
+    return verdicts_from_counts(spark, counts, checks, start, end)
+
+
 def backfill_verdicts(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
     """Verdict rows of all monitors and checks for a range, computed straight from page views."""
     pv = tables.read_pageview(spark, data_dir)
     start, end = params.resolve_range(pv, start_date, end_date)
-    counts = mon.impressions_by_version(pv, start, end)
-    return verdicts_from_counts(spark, counts, tables.read_monitor_checks(spark, data_dir), start, end)
+    return evaluate_range(spark, pv, tables.read_monitor_checks(spark, data_dir), start, end)
 
 
 def _store_range(spark: SparkSession, pageview: DataFrame, start: date, end: date, store_path: str) -> None:

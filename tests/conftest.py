@@ -17,6 +17,7 @@ def test_data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Stores, outboxes and stream checkpoints of this run go to a folder of its own.
     scratch = tempfile.mkdtemp(prefix="lakewatch-tests-")
     session = (
         SparkSession.builder.master("local[8]")
@@ -26,11 +27,10 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     yield session
 
 
