@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakewatch.sources import fs
@@ -18,25 +18,35 @@ from lakewatch.sources.schemas import COUNTS, MONITOR_KEY
 
 
 def with_fillers(counts: DataFrame, spine: DataFrame) -> DataFrame:
-    """``counts`` plus one (NULL version, 0) row for each spine monitor-day without counts."""
-    missing = spine.join(counts.select(*MONITOR_KEY).distinct(), MONITOR_KEY, "left_anti")
-    fillers = missing.select(
+    """``counts`` plus one (NULL version, 0) row for each spine monitor-day without counts,
+    clustered by (report_date, feature_id, platform_id).
+
+    Counts and one candidate filler per spine row are unioned and hash-partitioned by the
+    monitor-day once; a window over that same partitioning drops the filler of every monitor-day
+    that has real rows. The counts are computed once and no join is needed.
+    """
+    real = counts.select(*[f.name for f in COUNTS.fields], F.lit(False).alias("filler"))
+    fillers = spine.select(
         *MONITOR_KEY,
         F.lit(None).cast("string").alias("browser_version"),
         F.lit(0).cast("long").alias("impressions"),
+        F.lit(True).alias("filler"),
+    )
+    clustered = real.unionByName(fillers).repartition(*MONITOR_KEY)
+    has_real = F.max((~F.col("filler")).cast("int")).over(Window.partitionBy(*MONITOR_KEY))
+    return (
+        clustered.withColumn("has_real", has_real)
+        .where(~F.col("filler") | (F.col("has_real") == 0))
+        .select(*[f.name for f in COUNTS.fields])
     )
-    return counts.select(*[f.name for f in COUNTS.fields]).unionByName(fillers)
 
 
 def write_counts(rows: DataFrame, path: str) -> None:
-    """Replace the partitions present in ``rows``; others stay as they were.
-
-    Rows are clustered by the partition columns first, so each partition gets one file rather
-    than one per task.
+    """Replace the partitions present in ``rows`` (clustered by monitor-day, as
+    :func:`with_fillers` leaves them, so each partition gets one file); others stay as they were.
     """
     (
-        rows.repartition(*MONITOR_KEY)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*MONITOR_KEY)
         .parquet(path)
