@@ -223,3 +223,17 @@ def version_adoption(pageview: DataFrame) -> DataFrame:
         .cast("double").alias("share"),
         first_seen.alias("first_seen_date"),
     )
+
+
+def version_spelling_variants(pageview: DataFrame) -> DataFrame:
+    """Versions that differ only in surrounding spaces or letter case.
+
+    Monitors compare versions exactly, so ``'6.50 '`` and ``'6.50'`` are separate groups; this
+    lists each normalised version that has several spellings, with the rows of each spelling.
+    """
+    normalised = F.lower(F.trim(F.col("browser_version")))
+    per_spelling = pageview.where(F.col("browser_version").isNotNull()).groupBy(
+        normalised.alias("normalised_version"), "browser_version"
+    ).agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
+    n_spellings = F.count(F.lit(1)).over(Window.partitionBy("normalised_version"))
+    return per_spelling.withColumn("n_spellings", n_spellings.cast("long")).where(F.col("n_spellings") > 1)

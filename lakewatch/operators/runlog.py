@@ -189,3 +189,13 @@ def requeue(triaged: DataFrame, delay_seconds: int = REQUEUE_DELAY_SECONDS) -> D
         runjson.encode_body(F.col("feature_id"), F.col("platform_id"), F.col("query_execution_id")).alias("body"),
         (F.col("last_sent_at") + F.make_interval(secs=F.lit(delay_seconds))).alias("send_after"),
     )
+
+
+def reject_summary(validated: DataFrame) -> DataFrame:
+    """Rejected messages per UTC sent day and reason, with the distinct executions they name."""
+    return rejected(validated).groupBy(
+        timeutil.utc_date(F.col("sent_at")).alias("sent_date"), "reject_reason"
+    ).agg(
+        F.count(F.lit(1)).cast("long").alias("n_messages"),
+        F.count_distinct("query_execution_id").cast("long").alias("n_executions"),
+    )

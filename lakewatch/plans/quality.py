@@ -113,3 +113,8 @@ def pageview_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily page views, platform share and first day seen of each app version per platform."""
     return profiling.version_adoption(_pv(spark, data_dir))
+
+
+def version_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App versions spelled several ways (spaces, case), which the monitors count apart."""
+    return profiling.version_spelling_variants(_pv(spark, data_dir))

@@ -123,3 +123,8 @@ def run_log_worker(spark: SparkSession, data_dir: str, stage: str = "PROD", outp
                            tables.read_monitor_checks(spark, data_dir), stage)
     outbox.merge_alerts(alerts, f"{out}/outbox")
     return alerts
+
+
+def run_log_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected queue messages per sent day and reason, to watch the quarantine."""
+    return runlog.reject_summary(_validated(spark, data_dir))

@@ -11,7 +11,7 @@ NAMES = [
     "unnest_ab_tests", "unnest_component_events", "late_arrival_profile", "late_data_impact",
     "duplicate_pageviews", "ids_under_many_versions", "array_quality_by_day", "ab_test_inventory",
     "component_event_inventory", "device_platform_map", "audio_path_share", "hourly_volume_gaps",
-    "pageview_null_profile", "version_adoption",
+    "pageview_null_profile", "version_adoption", "version_spelling_variants",
 ]
 
 
