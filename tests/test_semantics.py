@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -241,7 +243,9 @@ def test_recheck_reads_only_the_store(spark, scratch):
     monitoring.result_store_write(spark, scratch, DAY, DAY, result_store_path=f"{scratch}/store")
     checks = spark.read.parquet(f"{scratch}/monitor_checks.parquet")
     verdicts = monitoring.recheck_stored(spark, f"{scratch}/store", checks, DAY, DAY)
-    plan = verdicts._jdf.queryExecution().executedPlan().toString()
-    assert "pageview.parquet" not in plan
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        verdicts.explain()
+    assert "pageview.parquet" not in buffer.getvalue()
     assert {r.feature_id: r.actual for r in verdicts.where("platform_id = 'android'").collect()} == {
         "olgil_epic": 1, "braze_epic": 0}
