@@ -41,10 +41,12 @@ def verdicts_from_counts(spark: SparkSession, counts: DataFrame, checks: DataFra
     return check_ops.apply_checks(totals, check_ops.monitor_checks_of(checks, monitors))
 
 
-def evaluate_range(spark: SparkSession, pageview: DataFrame, checks: DataFrame, start: date, end: date) -> DataFrame:
-    """Verdicts of all monitors and checks for every received day of a range; writes nothing."""
-    counts = mon.impressions_by_version(pageview, start, end)
-    return verdicts_from_counts(spark, counts, checks, start, end)
+def evaluate_range(spark: SparkSession, pageview: DataFrame, checks: DataFrame, start: date, end: date,
+                   monitors=MONITORS) -> DataFrame:
+    """Verdicts of ``monitors`` (all five unless a subset is given) and their checks for every
+    received day of a range, from one scan; writes nothing."""
+    counts = mon.impressions_by_version(pageview, start, end, monitors)
+    return verdicts_from_counts(spark, counts, checks, start, end, monitors)
 
 
 def backfill_verdicts(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
@@ -167,11 +169,12 @@ def daily_monitoring_run(spark: SparkSession, data_dir: str, as_of=None, stage:
 
 def monitor_backfill(spark: SparkSession, data_dir: str, start_date=None, end_date=None, stage: str = "PROD",
                      result_store_path: str | None = None, outbox_path: str | None = None,
-                     chunk_days: int = 7, resume: bool = True) -> DataFrame:
+                     chunk_days: int = 31, resume: bool = True) -> DataFrame:
     """Re-evaluate every monitor and check for each day of a range, storing counts and alerts.
 
-    Days are processed in chunks of ``chunk_days``: each chunk's counts replace its store
-    partitions, its alerts are merged into the outbox, and then the chunk is recorded as done.
+    Days are processed in chunks of ``chunk_days`` (size it so that one job reads a sensible
+    share of the table): each chunk's counts replace its store partitions, its alerts are merged
+    into the outbox, and then the chunk is recorded as done.
     With ``resume`` a rerun skips recorded chunks, and a stopped run continues where it stopped;
     since every write is idempotent a chunk interrupted midway is simply redone.
     """
@@ -265,7 +268,8 @@ def build_alerts(spark: SparkSession, data_dir: str, start_date=None, end_date=N
     _, outbox_path = _paths(spark, data_dir, "build_alerts", "-", outbox_path)
     pv = tables.read_pageview(spark, data_dir)
     start, end = params.resolve_range(pv, start_date, end_date)
-    alerts = alert_ops.build_alerts(backfill_verdicts(spark, data_dir, start, end), stage)
+    # Checkpointed so the alerts are computed once, for the merge and for the caller.
+    alerts = alert_ops.build_alerts(backfill_verdicts(spark, data_dir, start, end), stage).checkpoint()
     outbox.merge_alerts(alerts, outbox_path, start, end)
     return alerts
 

@@ -119,8 +119,9 @@ def run_log_worker(spark: SparkSession, data_dir: str, stage: str = "PROD", outp
     runlog.rejected(validated).write.mode("overwrite").parquet(f"{out}/quarantine")
     triaged = runlog.triage(validated)
     runlog.requeue(triaged).write.mode("overwrite").parquet(f"{out}/requeue")
+    # Checkpointed so the alerts are computed once, for the merge and for the caller.
     alerts = worker_alerts(spark, triaged, tables.read_pageview(spark, data_dir),
-                           tables.read_monitor_checks(spark, data_dir), stage)
+                           tables.read_monitor_checks(spark, data_dir), stage).checkpoint()
     outbox.merge_alerts(alerts, f"{out}/outbox")
     return alerts
 
