@@ -62,3 +62,11 @@ def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     """
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{work_root(spark)}/lakewatch/{STORE_LAYOUT}/{tag}/{job}"
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    fsys, hpath = _fs_and_path(spark, path)
+    if not fsys.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fsys.listStatus(hpath)]
