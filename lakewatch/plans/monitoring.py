@@ -26,11 +26,9 @@ from lakewatch.plans import params
 from lakewatch.sources import fs, outbox, result_store, tables
 
 
-def _paths(spark: SparkSession, data_dir: str, job: str, result_store_path, outbox_path):
-    base = None
-    if result_store_path is None or outbox_path is None:
-        base = fs.job_dir(spark, data_dir, job)
-    return (result_store_path or f"{base}/result_store", outbox_path or f"{base}/outbox")
+def _path(spark: SparkSession, data_dir: str, job: str, table: str, given: str | None) -> str:
+    """``given``, or the job's default folder for ``table`` under ``spark.checkpoint.dir``."""
+    return given or f"{fs.job_dir(spark, data_dir, job)}/{table}"
 
 
 def verdicts_from_counts(spark: SparkSession, counts: DataFrame, checks: DataFrame, start: date, end: date,
@@ -160,7 +158,8 @@ def daily_monitoring_run(spark: SparkSession, data_dir: str, as_of=None, stage:
     failing monitors to the outbox once per key and kind, so a rerun changes nothing. A day
     without page views fails every check, since totals come from a spine of monitors.
     """
-    store_path, outbox_path = _paths(spark, data_dir, "daily_monitoring_run", result_store_path, outbox_path)
+    store_path = _path(spark, data_dir, "daily_monitoring_run", "result_store", result_store_path)
+    outbox_path = _path(spark, data_dir, "daily_monitoring_run", "outbox", outbox_path)
     pv = tables.read_pageview(spark, data_dir)
     day = params.resolve_as_of(pv, as_of) - timedelta(days=1)
     _store_range(spark, pv, day, day, store_path)
@@ -178,7 +177,8 @@ def monitor_backfill(spark: SparkSession, data_dir: str, start_date=None, end_da
     With ``resume`` a rerun skips recorded chunks, and a stopped run continues where it stopped;
     since every write is idempotent a chunk interrupted midway is simply redone.
     """
-    store_path, outbox_path = _paths(spark, data_dir, "monitor_backfill", result_store_path, outbox_path)
+    store_path = _path(spark, data_dir, "monitor_backfill", "result_store", result_store_path)
+    outbox_path = _path(spark, data_dir, "monitor_backfill", "outbox", outbox_path)
     progress_path = f"{store_path}_progress"
     pv = tables.read_pageview(spark, data_dir)
     start, end = params.resolve_range(pv, start_date, end_date)
@@ -225,7 +225,7 @@ def result_store_write(spark: SparkSession, data_dir: str, start_date=None, end_
     A monitor-day without matches stores one (NULL, 0) row. Returns the stored rows of the range
     read back with their declared types.
     """
-    store_path, _ = _paths(spark, data_dir, "result_store_write", result_store_path, "-")
+    store_path = _path(spark, data_dir, "result_store_write", "result_store", result_store_path)
     pv = tables.read_pageview(spark, data_dir)
     start, end = params.resolve_range(pv, start_date, end_date)
     _store_range(spark, pv, start, end, store_path)
@@ -235,7 +235,7 @@ def result_store_write(spark: SparkSession, data_dir: str, start_date=None, end_
 def recheck_from_result_store(spark: SparkSession, data_dir: str, start_date=None, end_date=None,
                               result_store_path: str | None = None) -> DataFrame:
     """Write the range's counts to the result store, then check them from the store alone."""
-    store_path, _ = _paths(spark, data_dir, "recheck_from_result_store", result_store_path, "-")
+    store_path = _path(spark, data_dir, "recheck_from_result_store", "result_store", result_store_path)
     pv = tables.read_pageview(spark, data_dir)
     start, end = params.resolve_range(pv, start_date, end_date)
     _store_range(spark, pv, start, end, store_path)
@@ -265,7 +265,7 @@ def failure_message(spark: SparkSession, data_dir: str, start_date=None, end_dat
 def build_alerts(spark: SparkSession, data_dir: str, start_date=None, end_date=None, stage: str = "PROD",
                  outbox_path: str | None = None) -> DataFrame:
     """Routed alert rows, one per failing monitor and day; also merged into the outbox once."""
-    _, outbox_path = _paths(spark, data_dir, "build_alerts", "-", outbox_path)
+    outbox_path = _path(spark, data_dir, "build_alerts", "outbox", outbox_path)
     pv = tables.read_pageview(spark, data_dir)
     start, end = params.resolve_range(pv, start_date, end_date)
     # Checkpointed so the alerts are computed once, for the merge and for the caller.
@@ -277,7 +277,7 @@ def build_alerts(spark: SparkSession, data_dir: str, start_date=None, end_date=N
 def alert_outbox_merge(spark: SparkSession, data_dir: str, start_date=None, end_date=None, stage: str = "PROD",
                        outbox_path: str | None = None) -> DataFrame:
     """Add a range's alerts to the outbox exactly once; returns the outbox rows of the range."""
-    _, outbox_path = _paths(spark, data_dir, "alert_outbox_merge", "-", outbox_path)
+    outbox_path = _path(spark, data_dir, "alert_outbox_merge", "outbox", outbox_path)
     pv = tables.read_pageview(spark, data_dir)
     start, end = params.resolve_range(pv, start_date, end_date)
     alerts = alert_ops.build_alerts(backfill_verdicts(spark, data_dir, start, end), stage)

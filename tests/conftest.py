@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 TABLES = ("pageview", "run_log", "function_errors", "monitor_checks", "custom_monitors", "events")
 
 
-def test_data_root() -> str:
+def data_root_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -36,7 +36,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf001() -> str:
-    return f"{test_data_root()}/sf0.01"
+    return f"{data_root_dir()}/sf0.01"
 
 
 @pytest.fixture
