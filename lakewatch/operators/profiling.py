@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from lakewatch.functions import predicates, timeutil
 
+_MICROS_PER_HOUR = 3_600_000_000
+
 
 def _platform_tags() -> Column:
     """Platforms of a row: ``android``, ``ios``, both or none (NULL device is on neither)."""
@@ -170,17 +172,27 @@ def pageview_null_profile(pageview: DataFrame) -> DataFrame:
 def hourly_volume_gaps(pageview: DataFrame) -> DataFrame:
     """Rows per platform and UTC event hour from the first to the last hour; empty hours are gaps.
 
-    The hour spine is generated inside Spark from the table's min and max ``ts`` (one row that
-    explodes into the hours of the span), and the counts are joined to it.
+    The first and last hour are one aggregate row; the hour spine between them is generated by
+    ``spark.range``, so it is spread over tasks however long the span is (a client clock far in
+    the future makes a long span), and the per-hour counts are joined to it.
     """
+    spark = pageview.sparkSession
     rows = pageview.where(F.col("ts").isNotNull())
     hour = timeutil.utc_hour(F.col("ts"))
     counts = rows.select(hour.alias("hour"), F.explode(_platform_tags()).alias("platform_id")).groupBy(
         "hour", "platform_id"
     ).agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
-    spine = rows.agg(F.min(hour).alias("lo"), F.max(hour).alias("hi")).where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"),
-        F.explode(F.array(*[F.lit(p) for p in predicates.PLATFORM_DEVICE_MARKERS])).alias("platform_id"),
+    bounds = rows.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).select(
+        F.floor(F.unix_micros("lo") / F.lit(_MICROS_PER_HOUR)).alias("lo"),
+        F.floor(F.unix_micros("hi") / F.lit(_MICROS_PER_HOUR)).alias("hi"),
+    ).first()
+    platforms = list(predicates.PLATFORM_DEVICE_MARKERS)
+    n_hours = 0 if bounds["lo"] is None else bounds["hi"] - bounds["lo"] + 1
+    spine = spark.range(n_hours * len(platforms)).select(
+        F.timestamp_micros((F.lit(bounds["lo"] or 0) + F.floor(F.col("id") / len(platforms))) * _MICROS_PER_HOUR)
+        .alias("hour"),
+        F.element_at(F.array(*[F.lit(p) for p in platforms]), (F.col("id") % len(platforms) + 1).cast("int"))
+        .alias("platform_id"),
     )
     return spine.join(counts, ["hour", "platform_id"], "left").select(
         "hour", "platform_id",
