@@ -249,3 +249,24 @@ def version_spelling_variants(pageview: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
     n_spellings = F.count(F.lit(1)).over(Window.partitionBy("normalised_version"))
     return per_spelling.withColumn("n_spellings", n_spellings.cast("long")).where(F.col("n_spellings") > 1)
+
+
+def ab_test_coverage_drop(pageview: DataFrame, ratio: float = 0.5, days: int = 7) -> DataFrame:
+    """Per received day and platform: the share of rows that carry A/B test data, and whether it
+    fell below ``ratio`` times its mean over the previous ``days`` days.
+
+    A client that stops sending ``ab_tests`` makes every A/B monitor of its platform drop at
+    once; this finds such days directly. The baseline averages the shares of the previous days
+    that have rows (NULL when there are none, and then no drop is flagged).
+    """
+    tagged = pageview.select("received_date", "ab_tests", F.explode(_platform_tags()).alias("platform_id"))
+    per_day = tagged.groupBy("received_date", "platform_id").agg(
+        F.count(F.lit(1)).cast("long").alias("n_rows"),
+        F.count_if(F.size("ab_tests") > 0).cast("long").alias("n_with_ab_tests"),
+    ).withColumn("coverage", (F.col("n_with_ab_tests") / F.col("n_rows")).cast("double"))
+    # One row per platform and day, so each window partition holds a platform's days.
+    w = Window.partitionBy("platform_id").orderBy(F.unix_date("received_date")).rangeBetween(-days, -1)
+    baseline = F.avg("coverage").over(w)
+    return per_day.withColumn("baseline", baseline.cast("double")).withColumn(
+        "is_drop", F.coalesce(F.col("coverage") < F.lit(ratio) * F.col("baseline"), F.lit(False))
+    )

@@ -118,3 +118,8 @@ def version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 def version_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """App versions spelled several ways (spaces, case), which the monitors count apart."""
     return profiling.version_spelling_variants(_pv(spark, data_dir))
+
+
+def ab_test_coverage_drop(spark: SparkSession, data_dir: str, ratio: float = 0.5) -> DataFrame:
+    """Days on which a platform's share of rows with A/B test data fell well below its last week."""
+    return profiling.ab_test_coverage_drop(_pv(spark, data_dir), ratio)

@@ -12,6 +12,7 @@ NAMES = [
     "duplicate_pageviews", "ids_under_many_versions", "array_quality_by_day", "ab_test_inventory",
     "component_event_inventory", "device_platform_map", "audio_path_share", "hourly_volume_gaps",
     "pageview_null_profile", "version_adoption", "version_spelling_variants",
+    "ab_test_coverage_drop",
 ]
 
 
