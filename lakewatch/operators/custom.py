@@ -77,11 +77,11 @@ def compile_monitor(session: SparkSession, monitor: CustomMonitor, day: date) ->
 
 
 def _total(c: Compiled) -> DataFrame:
+    """One row: the monitor's id and the sum of its count column (0 without rows)."""
     # Rename positionally: a text may return duplicate or awkward column names.
     positional = c.frame.toDF(*[f"c{i}" for i in range(len(c.frame.columns))])
-    return positional.select(F.col("c1").alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("actual")).select(
-        F.lit(c.monitor.feature_id).alias("feature_id"), "actual"
-    )
+    total = F.coalesce(F.sum("c1"), F.lit(0)).cast("long").alias("actual")
+    return positional.agg(total).select(F.lit(c.monitor.feature_id).alias("feature_id"), "actual")
 
 
 def run_totals(compiled: list[Compiled]) -> dict[str, int | None]:

@@ -116,8 +116,10 @@ def approx_impressions_by_version(spark: SparkSession, data_dir: str, start_date
                                   relative_sd: float = 0.01) -> DataFrame:
     """Per-version counts of all five monitors estimated with HyperLogLog++ (a few KB per group).
 
-    With ``relative_sd=0.01`` the standard error is about 1%, and small groups are counted
-    almost exactly by the sketch's linear-counting range.
+    Cheaper than the exact counts: each task folds its rows into one sketch per group, so a
+    single shuffle moves sketches instead of (group, id) pairs. With ``relative_sd=0.01`` the
+    standard error is about 1%, and small groups are counted almost exactly by the sketch's
+    linear-counting range.
     """
     pv = tables.read_pageview(spark, data_dir)
     start, end = params.resolve_range(pv, start_date, end_date)
