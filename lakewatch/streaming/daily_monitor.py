@@ -9,8 +9,8 @@ Two streaming queries read the page-view stream:
   monitor, version, id) and a count in update mode. No watermark is set, since a late row must
   still update its day; state holds one entry per distinct page view and version per day.
 
-After each counts batch, the settled days whose totals changed, and settled days not yet
-reported, get their verdicts recomputed from the small per-day totals and upserted into an
+Once both queries have caught up, the settled days whose totals changed, and settled days not
+yet reported, get their verdicts recomputed from the small per-day totals and upserted into an
 exactly-once verdict log; alerts of failing settled days go to the outbox once per key and kind.
 """
 
@@ -70,6 +70,7 @@ class DailyMonitorStream:
         self.progress = UpsertLog(f"{out}/progress", ["report_date"])
         self.counts = UpsertLog(f"{out}/counts", ["report_date", "feature_id", "platform_id"])
         self.verdicts = UpsertLog(f"{out}/verdicts", VERDICT_KEY)
+        self.reports = UpsertLog(f"{out}/reports", ["report_id"], snapshot_every=0)
         self.outbox_path = f"{out}/outbox"
 
     def write_progress(self, batch: DataFrame, batch_id: int) -> None:
@@ -77,29 +78,38 @@ class DailyMonitorStream:
 
     def write_counts(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.write(mon.label_monitors(batch), batch_id)
-        written = self.counts.read_all(self.spark).where(F.col("batch_id") == batch_id)
-        touched = {r[0] for r in written.select("report_date").distinct().collect()}
-        self.report(batch_id, touched)
 
-    def report(self, batch_id: int, touched: set[date]) -> None:
-        """Upsert verdicts (and alerts) of settled days that changed or were never reported."""
+    def report(self) -> None:
+        """Upsert verdicts (and alerts) of settled days whose totals changed or were never reported.
+
+        Runs after the counts query has caught up with at least the input the progress query has
+        seen, so a settled day is reported with all of its rows. Each report records the last
+        counts batch it took into account (``reports``); the next report looks only at counts
+        batches after it, plus days that have settled since.
+        """
         span = settled_range(self.spark, self.progress)
-        if span is None:
+        if span is None or not self.counts.exists(self.spark):
             return
         first, last = span
-        reported: set[date] = set()
-        if self.verdicts.exists(self.spark):
+        seen_upto, report_id, reported = -1, 0, set()
+        if self.reports.exists(self.spark):
+            row = self.reports.read_all(self.spark).agg(F.max("counts_upto"), F.max("report_id")).first()
+            seen_upto, report_id = row[0], row[1] + 1
             reported = {r[0] for r in self.verdicts.read_all(self.spark).select("report_date").distinct().collect()}
+        fresh_counts = self.counts.read_all(self.spark).where(F.col("batch_id") > seen_upto)
+        touched_row = fresh_counts.agg(F.collect_set("report_date"), F.max("batch_id")).first()
+        touched, counts_upto = set(touched_row[0] or []), touched_row[1]
         days = [d for d in timeutil.days_between(first, last) if d in touched or d not in reported]
-        if not days:
-            return
-        counts = self.counts.read_latest(self.spark).where(F.col("report_date").isin(days))
-        spine = mon.monitor_spine(self.spark, days[0], days[-1]).where(F.col("report_date").isin(days))
-        totals = mon.daily_totals(counts, spine)
-        verdicts = check_ops.apply_checks(totals, check_ops.monitor_checks_of(self.checks))
-        self.verdicts.write(verdicts, batch_id)
-        fresh = self.verdicts.read_all(self.spark).where(F.col("batch_id") == batch_id).drop("batch_id")
-        outbox.merge_alerts(alert_ops.build_alerts(fresh, self.stage), self.outbox_path, days[0], days[-1])
+        if days:
+            counts = self.counts.read_latest(self.spark).where(F.col("report_date").isin(days))
+            spine = mon.monitor_spine(self.spark, days[0], days[-1]).where(F.col("report_date").isin(days))
+            verdicts = check_ops.apply_checks(mon.daily_totals(counts, spine), check_ops.monitor_checks_of(self.checks))
+            self.verdicts.write(verdicts, report_id)
+            written = self.verdicts.read_all(self.spark).where(F.col("batch_id") == report_id).drop("batch_id")
+            outbox.merge_alerts(alert_ops.build_alerts(written, self.stage), self.outbox_path, days[0], days[-1])
+        upto = counts_upto if counts_upto is not None else seen_upto
+        marker = self.spark.createDataFrame([(report_id, upto)], "report_id long, counts_upto long")
+        self.reports.write(marker, report_id)
 
     def latest_verdicts(self) -> DataFrame:
         return self.verdicts.read_latest(self.spark, schemas.VERDICTS).select(*[f.name for f in schemas.VERDICTS.fields])
@@ -107,10 +117,13 @@ class DailyMonitorStream:
 
 def daily_monitor_stream(spark: SparkSession, data_dir: str, stage: str = "PROD", output_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the continuous monitor over the page views available now; returns the verdict sink.
+    """Monitor the page views available now and return the verdict sink; run it periodically.
 
-    The progress query runs first so that the counts query sees every settled day; reruns
-    continue from the checkpoints.
+    Order matters: the progress query runs first, then the counts query, whose input is the same
+    files plus any that arrived meanwhile, and only then are settled days reported. Counts thus
+    always cover the rows that settled a day, and no alert comes from a partly counted day. Each
+    run continues from the checkpoints, so triggering the job every few minutes gives continuous
+    monitoring with exactly-once verdicts and alerts.
     """
     out = output_dir or fs.job_dir(spark, data_dir, "daily_monitor_stream")
     job = DailyMonitorStream(spark, out, tables.read_monitor_checks(spark, data_dir), stage)
@@ -120,4 +133,5 @@ def daily_monitor_stream(spark: SparkSession, data_dir: str, stage: str = "PROD"
 
     runner.run_to_end(runner.start(progress_stream(source()), job.write_progress, f"{out}/checkpoint_progress"))
     runner.run_to_end(runner.start(counts_stream(source()), job.write_counts, f"{out}/checkpoint_counts"))
+    job.report()
     return job.latest_verdicts()

@@ -51,7 +51,9 @@ def duck_views(data_dir: str):
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = f"{data_dir}/{name}.parquet"
-        if os.path.exists(path):
+        if os.path.isdir(path):
+            path = f"{path}/*.parquet"
+        if os.path.exists(path) or path.endswith("/*.parquet"):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 

@@ -98,3 +98,26 @@ def test_run_log_stream_worker_equals_batch(spark, split_dir, sf001, tmp_path):
     assert_same_rows(spark_rows(streamed), spark_rows(batch), "stream worker")
     rerun = run_log_worker.run_log_stream_worker(spark, split_dir, output_dir=f"{out}/s", max_files_per_trigger=1)
     assert_same_rows(spark_rows(rerun), spark_rows(batch), "stream worker rerun")
+
+
+def test_daily_monitor_stream_alerts_only_complete_days(spark, split_dir, tmp_path):
+    """Thresholds that full days pass but partly counted days fail: no alert may come early."""
+    data = tmp_path / "data"
+    shutil.copytree(split_dir, data)
+    checks = [(f, p, 0, "TotalImpressionsIsGreaterThan", 20) for f, p in
+              [("olgil_epic", "android"), ("olgil_epic", "ios"), ("braze_epic", "android"), ("braze_epic", "ios"),
+               ("olgil_banner", "ios")]]
+    spark.createDataFrame(checks, "feature_id string, platform_id string, check_index int, check_name string, "
+                                  "expected long").write.mode("overwrite").parquet(f"{data}/monitor_checks.parquet")
+    out = str(tmp_path / "out")
+    streamed = daily_monitor.daily_monitor_stream(spark, str(data), output_dir=out, max_files_per_trigger=1)
+    duck = duck_views(str(data))
+    assert_matches_sql(streamed, duck, reference_sql("daily_monitor_stream"), "daily stream")
+    failing = {(r.report_date, r.feature_id, r.platform_id) for r in streamed.where(~F.col("is_acceptable")).collect()}
+    passing = {(r.report_date, r.feature_id, r.platform_id) for r in streamed.where(F.col("is_acceptable")).collect()}
+    assert passing, "the thresholds should let full days pass"
+    alerts = {(r.report_date, r.feature_id, r.platform_id) for r in spark.read.parquet(f"{out}/outbox").collect()}
+    assert alerts == failing
+    again = daily_monitor.daily_monitor_stream(spark, str(data), output_dir=out, max_files_per_trigger=1)
+    assert_same_rows(spark_rows(again), spark_rows(streamed), "rerun")
+    assert spark.read.parquet(f"{out}/outbox").count() == len(failing)
