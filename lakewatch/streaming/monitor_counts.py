@@ -7,9 +7,10 @@ monitors they match, as the batch monitors do by received day.
   page view and version in each hour, then a count per (hour, monitor) runs in update mode. Since
   rows are never dropped as late there is no watermark; state grows with the distinct keys, which
   exact counting needs anyway.
-* Approximate: one HyperLogLog++ sketch per (hour, monitor) over (version, id) pairs, a few KB of
-  state per group whatever the traffic. Sketches are idempotent, so repeated rows and batch
-  boundaries do not change them.
+* Approximate: one HyperLogLog sketch (``hll_sketch_agg``, 2^14 buckets, about 0.8% standard
+  error) per (hour, monitor) over (version, id) pairs. A sketch holds at most a few KB of state
+  per group whatever the traffic, and small groups stay in its exact sparse modes. Repeated rows
+  do not change a sketch, and merging sketches across batches gives the sketch of the union.
 
 Both upsert into an exactly-once log (:class:`~lakewatch.streaming.sinks.UpsertLog`).
 """
@@ -44,12 +45,12 @@ def version_and_id(version, page_view_id):
     return F.concat(F.coalesce(F.concat(F.lit("v"), version), F.lit("n")), F.lit("\u0000"), page_view_id)
 
 
-def approx_hourly_counts(source: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_hourly_counts(source: DataFrame, lg_config_k: int = 14) -> DataFrame:
     tagged = tagged_by_hour(source)
     pair = version_and_id(F.col("browser_version"), F.col("page_view_id"))
-    return tagged.groupBy("hour", "monitor_idx").agg(
-        F.approx_count_distinct(pair, relative_sd).cast("double").alias("impressions_estimate")
-    )
+    sketches = tagged.groupBy("hour", "monitor_idx").agg(F.hll_sketch_agg(pair, lg_config_k).alias("sketch"))
+    estimate = F.hll_sketch_estimate("sketch").cast("double").alias("impressions_estimate")
+    return sketches.select("hour", "monitor_idx", estimate)
 
 
 def _labelled_writer(log: UpsertLog):
