@@ -121,3 +121,19 @@ def test_daily_monitor_stream_alerts_only_complete_days(spark, split_dir, tmp_pa
     again = daily_monitor.daily_monitor_stream(spark, str(data), output_dir=out, max_files_per_trigger=1)
     assert_same_rows(spark_rows(again), spark_rows(streamed), "rerun")
     assert spark.read.parquet(f"{out}/outbox").count() == len(failing)
+
+
+def test_daily_and_hourly_streams_resume_with_new_files(spark, sf001, duck001, tmp_path):
+    data, out = tmp_path / "data", str(tmp_path / "out")
+    data.mkdir()
+    _split_copy(spark, sf001, str(data), parts=4, first_half_only=True)
+    daily_monitor.daily_monitor_stream(spark, str(data), output_dir=f"{out}/daily", max_files_per_trigger=1)
+    monitor_counts.hourly_monitor_counts_stream(spark, str(data), output_dir=f"{out}/hourly", max_files_per_trigger=1)
+    _add_rest(spark, sf001, str(data), parts=4)
+    daily = daily_monitor.daily_monitor_stream(spark, str(data), output_dir=f"{out}/daily", max_files_per_trigger=1)
+    hourly = monitor_counts.hourly_monitor_counts_stream(spark, str(data), output_dir=f"{out}/hourly",
+                                                         max_files_per_trigger=1)
+    assert_matches_sql(daily, duck001, reference_sql("daily_monitor_stream"), "resumed daily stream")
+    assert_matches_sql(hourly, duck001, reference_sql("hourly_monitor_counts_stream"), "resumed hourly stream")
+    alerts = spark.read.parquet(f"{out}/daily/outbox")
+    assert alerts.count() == alerts.select("report_date", "feature_id", "platform_id", "kind").distinct().count()
