@@ -10,6 +10,7 @@ import re
 import pytest
 
 from lakewatch.plans import monitoring, quality, runs, service, trends
+from tests.compare import spark_rows
 
 
 def _formatted(df) -> str:
@@ -60,3 +61,20 @@ def test_no_python_evaluation(spark, sf001, job):
 def test_redeliveries_window_is_bucketed(spark, sf001):
     text = _formatted(runs.redelivered_messages(spark, sf001))
     assert re.search(r"hashpartitioning\(body#\d+, state#\d+, bucket#\d+", text)
+
+
+def test_partitioned_table_prunes_partitions(spark, sf001, tmp_path):
+    import shutil
+
+    data = tmp_path / "lake"
+    data.mkdir()
+    spark.read.parquet(f"{sf001}/pageview.parquet").write.partitionBy("received_date").parquet(
+        f"{data}/pageview.parquet")
+    shutil.copy(f"{sf001}/monitor_checks.parquet", f"{data}/monitor_checks.parquet")
+    day = "2026-09-15"
+    text = _formatted(monitoring.impressions_by_version(spark, str(data), day, day))
+    assert re.search(r"PartitionFilters: \[isnotnull\(received_date#\d+\), \(received_date#\d+ >= 2026-09-15\)", text)
+    got = spark_rows(monitoring.impressions_by_version(spark, str(data), day, day))
+    assert got == spark_rows(monitoring.impressions_by_version(spark, sf001, day, day))
+    one_day = monitoring.olgil_epic_android(spark, str(data), day)
+    assert "PartitionFilters: [isnotnull(received_date" in _formatted(one_day)
