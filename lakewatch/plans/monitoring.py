@@ -57,7 +57,8 @@ def backfill_verdicts(spark: SparkSession, data_dir: str, start_date=None, end_d
 def _store_range(spark: SparkSession, pageview: DataFrame, start: date, end: date, store_path: str) -> None:
     spine = mon.monitor_spine(spark, start, end)
     counts = mon.impressions_by_version(pageview, start, end)
-    result_store.write_counts(result_store.with_fillers(counts, spine), store_path)
+    n_monitor_days = len(timeutil.days_between(start, end)) * len(MONITORS)
+    result_store.write_counts(result_store.with_fillers(counts, spine, n_monitor_days), store_path)
 
 
 def _check_and_alert(spark, checks, start, end, stage, store_path, outbox_path) -> DataFrame:

@@ -17,13 +17,17 @@ from lakewatch.sources import fs
 from lakewatch.sources.schemas import COUNTS, MONITOR_KEY
 
 
-def with_fillers(counts: DataFrame, spine: DataFrame) -> DataFrame:
+def with_fillers(counts: DataFrame, spine: DataFrame, n_partitions: int | None = None) -> DataFrame:
     """``counts`` plus one (NULL version, 0) row for each spine monitor-day without counts,
     clustered by (report_date, feature_id, platform_id).
 
     Counts and one candidate filler per spine row are unioned and hash-partitioned by the
     monitor-day once; a window over that same partitioning drops the filler of every monitor-day
     that has real rows. The counts are computed once and no join is needed.
+
+    ``n_partitions`` (typically the number of monitor-days) fixes the number of write tasks:
+    the rows are few, and left to adaptive coalescing they would land in one task that writes
+    every partition file in turn.
     """
     real = counts.select(*[f.name for f in COUNTS.fields], F.lit(False).alias("filler"))
     fillers = spine.select(
@@ -32,7 +36,8 @@ def with_fillers(counts: DataFrame, spine: DataFrame) -> DataFrame:
         F.lit(0).cast("long").alias("impressions"),
         F.lit(True).alias("filler"),
     )
-    clustered = real.unionByName(fillers).repartition(*MONITOR_KEY)
+    union = real.unionByName(fillers)
+    clustered = union.repartition(n_partitions, *MONITOR_KEY) if n_partitions else union.repartition(*MONITOR_KEY)
     has_real = F.max((~F.col("filler")).cast("int")).over(Window.partitionBy(*MONITOR_KEY))
     return (
         clustered.withColumn("has_real", has_real)
