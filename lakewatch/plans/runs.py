@@ -34,7 +34,10 @@ def validate_run_log(spark: SparkSession, data_dir: str, output_dir: str | None
     validated = _validated(spark, data_dir)
     runlog.accepted(validated).write.mode("overwrite").parquet(f"{out}/accepted")
     runlog.rejected(validated).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/accepted").unionByName(spark.read.parquet(f"{out}/quarantine"))
+    # Read back with the known schema: either table may hold no rows.
+    schema = validated.schema
+    return spark.read.schema(schema).parquet(f"{out}/accepted").unionByName(
+        spark.read.schema(schema).parquet(f"{out}/quarantine"))
 
 
 def encode_run_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,3 +137,9 @@ def test_worker_gives_both_kinds_once(spark, scratch):
                    ("olgil_epic", "android", "run_failed", "testing-alerts")]
     assert spark.read.parquet(f"{scratch}/out/quarantine").first().reject_reason == "malformed"
     assert [r.query_execution_id for r in spark.read.parquet(f"{scratch}/out/requeue").collect()] == ["q3"]
+
+
+def test_validate_with_nothing_rejected(spark, scratch):
+    write_tables(spark, scratch, run_log=[(1, T0, body(), "SUCCEEDED")])
+    rows = runs.validate_run_log(spark, scratch, output_dir=f"{scratch}/out").collect()
+    assert [(r.record_id, r.reject_reason) for r in rows] == [(1, None)]
