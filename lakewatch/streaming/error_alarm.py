@@ -9,7 +9,6 @@ per component and period. Pass ``allowed_lateness`` to bound it when late data m
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakewatch.operators import errors
 from lakewatch.sources import fs, tables
