@@ -34,8 +34,7 @@ def error_rate_alarm_stream(spark: SparkSession, data_dir: str, output_dir: str
     out = output_dir or fs.job_dir(spark, data_dir, "error_rate_alarm_stream")
     log = UpsertLog(f"{out}/sink", KEY)
     source = tables.read_stream(spark, data_dir, "function_errors", max_files_per_trigger)
-    query = runner.start(alarm_stream(source, allowed_lateness), log.write, f"{out}/checkpoint",
-                         name=None)
+    query = runner.start(alarm_stream(source, allowed_lateness), log.write, f"{out}/checkpoint")
     runner.run_to_end(query)
     return firing_periods(spark, log)
 
