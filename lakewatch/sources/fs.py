@@ -40,12 +40,13 @@ def has_parquet_data(spark: SparkSession, path: str) -> bool:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for written tables and stream checkpoints: ``spark.checkpoint.dir``.
+    """The shared folder for written tables and stream checkpoints: ``spark.checkpoint.dir``, or
+    the folder given to ``SparkContext.setCheckpointDir``.
 
     On a cluster this names storage every executor can reach. The library never falls back to a
     machine-local folder; a session without the setting must get one from its owner.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder or pass explicit "
