@@ -151,31 +151,51 @@ def poll_stats(latest: DataFrame) -> DataFrame:
     )
 
 
-def redelivered(run_log: DataFrame, max_gap_seconds: int = 10) -> DataFrame:
+def redelivered(run_log: DataFrame, max_gap_seconds: int = 10, chunk_micros: int = 1_000) -> DataFrame:
     """Messages whose predecessor with the same body and state was sent at most the gap earlier.
 
-    Rows are ordered within (body, state) by (sent_at, record_id). Only a predecessor less than
-    one gap away matters, so the window is partitioned by (body, state, gap-sized time bucket):
-    each row is a target in its own bucket and a candidate predecessor in the next bucket. A
-    burst of copies of one message therefore spreads over time slices instead of one task.
+    Rows are ordered within (body, state) by (sent_at, record_id), and only a predecessor less
+    than one gap away matters. The work is split so that no group lands in one task:
+
+    * Each row is a target in its gap-sized time bucket and a candidate predecessor in the next
+      bucket, so a bucket holds every predecessor its targets can have.
+    * Inside a bucket rows fall into ``chunk_micros``-wide chunks, which keep the sort order
+      because ``sent_at`` leads it. The predecessor is found by a window per chunk; the first row
+      of a chunk takes the last row of the chunk before it, from a window over one summary row per
+      chunk (at most gap / chunk rows per bucket).
+
+    A burst of copies of one message therefore spreads over many tasks; only copies stamped
+    within the same chunk share one.
     """
     gap_us = max_gap_seconds * 1_000_000
-    rows = run_log.select(
-        "record_id", "sent_at", "body", "state",
-        F.floor(F.unix_micros("sent_at") / F.lit(gap_us)).alias("bucket"),
-    )
+    us = F.unix_micros("sent_at")
+    rows = run_log.select("record_id", "sent_at", "body", "state", F.floor(us / F.lit(gap_us)).alias("bucket"))
     both = rows.withColumn("is_target", F.lit(True)).unionByName(
         rows.withColumn("bucket", F.col("bucket") + 1).withColumn("is_target", F.lit(False))
-    )
-    w = Window.partitionBy("body", "state", "bucket").orderBy("sent_at", "record_id")
-    prev = both.select(
-        "record_id", "sent_at", "is_target",
-        F.lag("record_id").over(w).alias("previous_record_id"),
-        F.lag("sent_at").over(w).alias("previous_sent_at"),
-    )
-    diff_us = F.unix_micros("sent_at") - F.unix_micros("previous_sent_at")
-    return prev.where(F.col("is_target") & F.col("previous_sent_at").isNotNull() & (diff_us <= F.lit(gap_us))).select(
-        "record_id", "previous_record_id", (diff_us / F.lit(1_000_000.0)).alias("seconds_after")
+    ).withColumn("chunk", F.floor(us / F.lit(chunk_micros)))
+    group = ["body", "state", "bucket"]
+    in_chunk = Window.partitionBy(*group, "chunk").orderBy("sent_at", "record_id")
+    ranked = both.select(
+        *group, "chunk", "record_id", "sent_at", "is_target",
+        F.lag(F.struct("sent_at", "record_id")).over(in_chunk).alias("prev"),
+    )
+    last_per_chunk = both.groupBy(*group, "chunk").agg(F.max(F.struct("sent_at", "record_id")).alias("last"))
+    by_chunk = Window.partitionBy(*group).orderBy("chunk")
+    chunk_prev = last_per_chunk.select(*group, "chunk", F.lag("last").over(by_chunk).alias("chunk_prev"))
+    first_rows = ranked.where(F.col("prev").isNull() & F.col("is_target")).alias("h")
+    # NULL is a state of its own, so the keys are compared null-safely.
+    same_chunk = [F.col(f"h.{c}").eqNullSafe(F.col(f"c.{c}")) for c in [*group, "chunk"]]
+    heads = first_rows.join(chunk_prev.alias("c"), same_chunk).select(
+        F.col("h.record_id").alias("record_id"), F.col("h.sent_at").alias("sent_at"), F.col("c.chunk_prev").alias("prev")
+    )
+    candidates = ranked.where(F.col("prev").isNotNull() & F.col("is_target")).select(
+        "record_id", "sent_at", "prev"
+    ).unionByName(heads)
+    diff_us = F.unix_micros("sent_at") - F.unix_micros("prev.sent_at")
+    return candidates.where(F.col("prev").isNotNull() & (diff_us <= F.lit(gap_us))).select(
+        "record_id",
+        F.col("prev.record_id").alias("previous_record_id"),
+        (diff_us / F.lit(1_000_000.0)).alias("seconds_after"),
     )
 
 

@@ -143,3 +143,31 @@ def test_validate_with_nothing_rejected(spark, scratch):
     write_tables(spark, scratch, run_log=[(1, T0, body(), "SUCCEEDED")])
     rows = runs.validate_run_log(spark, scratch, output_dir=f"{scratch}/out").collect()
     assert [(r.record_id, r.reject_reason) for r in rows] == [(1, None)]
+
+
+def test_redelivery_burst_across_chunks_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(3)
+    b = body(qid="burst")
+    base = datetime(2026, 9, 16, 12, 0, 5)
+    rows, rid = [], 0
+    for _ in range(400):  # a burst of copies, several per millisecond, some at the same instant
+        rid += rng.randint(1, 5)
+        offset = rng.choice([0, 0, 150, 400, 999, 1000, 2500, 11_000])
+        base = base + timedelta(microseconds=offset)
+        rows.append((rid, base, b, "RUNNING" if rid % 7 else None))
+    rows.append((rid + 1, base + timedelta(seconds=30), b, "RUNNING"))
+    out = runlog.redelivered(spark.createDataFrame(rows, schemas.RUN_LOG), chunk_micros=1_000)
+    got = {r.record_id: (r.previous_record_id, round(r.seconds_after, 6)) for r in out.collect()}
+    expected = {}
+    groups = {}
+    for r in sorted(rows, key=lambda x: (x[1], x[0])):
+        key = (r[2], r[3])
+        if key in groups:
+            prev = groups[key]
+            gap = (r[1] - prev[1]).total_seconds()
+            if gap <= 10:
+                expected[r[0]] = (prev[0], round(gap, 6))
+        groups[key] = r
+    assert got == expected
