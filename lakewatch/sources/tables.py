@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakewatch import catalog
 from lakewatch.sources import fs, schemas
 
 TABLE_SCHEMAS = {
@@ -43,7 +44,13 @@ def read_function_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_monitor_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The check catalog. Exact copies of a row would check a monitor twice, so they are dropped."""
+    """The check catalog. Exact copies of a row would check a monitor twice, so they are dropped.
+
+    Without a ``monitor_checks`` table the production thresholds apply, one check per monitor.
+    """
+    if not fs.exists(spark, table_path(data_dir, "monitor_checks")):
+        rows = [(f, p, 0, catalog.CHECK_NAME, int(t)) for (f, p), t in catalog.DEFAULT_THRESHOLDS.items()]
+        return spark.createDataFrame(rows, schemas.MONITOR_CHECKS)
     return read_table(spark, data_dir, "monitor_checks").distinct()
 
 

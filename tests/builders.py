@@ -23,8 +23,10 @@ def ce(component_type, action):
 
 
 def write_tables(spark, folder: str, pageview=(), monitor_checks=None, run_log=None, function_errors=None,
-                 custom_monitors=None) -> str:
-    """Write the given rows as ``<folder>/<name>.parquet`` tables and return the folder."""
+                 custom_monitors=None, with_checks=True) -> str:
+    """Write the given rows as ``<folder>/<name>.parquet`` tables and return the folder.
+
+    ``with_checks=False`` leaves the check catalog out."""
     spark.createDataFrame(list(pageview), schemas.PAGEVIEW).write.mode("overwrite").parquet(f"{folder}/pageview.parquet")
     checks = monitor_checks if monitor_checks is not None else [
         ("olgil_epic", "android", 0, "TotalImpressionsIsGreaterThan", 1),
@@ -33,7 +35,9 @@ def write_tables(spark, folder: str, pageview=(), monitor_checks=None, run_log=N
         ("braze_epic", "ios", 0, "TotalImpressionsIsGreaterThan", 1),
         ("olgil_banner", "ios", 0, "TotalImpressionsIsGreaterThan", 1),
     ]
-    spark.createDataFrame(checks, schemas.MONITOR_CHECKS).write.mode("overwrite").parquet(f"{folder}/monitor_checks.parquet")
+    if with_checks:
+        spark.createDataFrame(checks, schemas.MONITOR_CHECKS).write.mode("overwrite").parquet(
+            f"{folder}/monitor_checks.parquet")
     spark.createDataFrame(run_log or [], schemas.RUN_LOG).write.mode("overwrite").parquet(f"{folder}/run_log.parquet")
     spark.createDataFrame(function_errors or [], schemas.FUNCTION_ERRORS).write.mode("overwrite").parquet(
         f"{folder}/function_errors.parquet")

@@ -249,3 +249,9 @@ def test_recheck_reads_only_the_store(spark, scratch):
     assert "pageview.parquet" not in buffer.getvalue()
     assert {r.feature_id: r.actual for r in verdicts.where("platform_id = 'android'").collect()} == {
         "olgil_epic": 1, "braze_epic": 0}
+
+
+def test_production_thresholds_without_a_catalog(spark, scratch):
+    write_tables(spark, scratch, pageview=[pv("p1", ab_tests=[ab("epic", True)])], with_checks=False)
+    verdicts = monitoring.ad_hoc_monitor_run(spark, scratch, "olgil_epic", "android", DAY).collect()
+    assert [(v.check_index, v.actual, v.expected, v.is_acceptable) for v in verdicts] == [(0, 1, 48305, False)]
