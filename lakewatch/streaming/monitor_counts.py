@@ -12,7 +12,9 @@ monitors they match, as the batch monitors do by received day.
   per group whatever the traffic, and small groups stay in its exact sparse modes. Repeated rows
   do not change a sketch, and merging sketches across batches gives the sketch of the union.
 
-Both upsert into an exactly-once log (:class:`~lakewatch.streaming.sinks.UpsertLog`).
+Both upsert into an exactly-once log (:class:`~lakewatch.streaming.sinks.UpsertLog`). Passing
+``allowed_lateness`` (for example ``"3 days"``) sets a watermark on the hour: state of older
+hours is then dropped, and so are rows that arrive later than that.
 """
 
 from __future__ import annotations
@@ -29,14 +31,16 @@ from lakewatch.streaming.sinks import UpsertLog
 KEY = ["hour", "feature_id", "platform_id"]
 
 
-def tagged_by_hour(source: DataFrame) -> DataFrame:
+def tagged_by_hour(source: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
     rows = source.where(F.col("ts").isNotNull())
     tagged = mon.tag_monitors(rows, day=timeutil.utc_hour(F.col("ts")))
-    return tagged.withColumnRenamed("report_date", "hour").where(F.col("page_view_id").isNotNull())
+    tagged = tagged.withColumnRenamed("report_date", "hour").where(F.col("page_view_id").isNotNull())
+    return tagged.withWatermark("hour", allowed_lateness) if allowed_lateness else tagged
 
 
-def exact_hourly_counts(source: DataFrame) -> DataFrame:
-    distinct = tagged_by_hour(source).dropDuplicates(["hour", "monitor_idx", "browser_version", "page_view_id"])
+def exact_hourly_counts(source: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
+    tagged = tagged_by_hour(source, allowed_lateness)
+    distinct = tagged.dropDuplicates(["hour", "monitor_idx", "browser_version", "page_view_id"])
     return distinct.groupBy("hour", "monitor_idx").agg(F.count("page_view_id").cast("long").alias("impressions"))
 
 
@@ -45,8 +49,8 @@ def version_and_id(version, page_view_id):
     return F.concat(F.coalesce(F.concat(F.lit("v"), version), F.lit("n")), F.lit("\u0000"), page_view_id)
 
 
-def approx_hourly_counts(source: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    tagged = tagged_by_hour(source)
+def approx_hourly_counts(source: DataFrame, lg_config_k: int = 14, allowed_lateness: str | None = None) -> DataFrame:
+    tagged = tagged_by_hour(source, allowed_lateness)
     pair = version_and_id(F.col("browser_version"), F.col("page_view_id"))
     sketches = tagged.groupBy("hour", "monitor_idx").agg(F.hll_sketch_agg(pair, lg_config_k).alias("sketch"))
     estimate = F.hll_sketch_estimate("sketch").cast("double").alias("impressions_estimate")
@@ -68,17 +72,21 @@ def _run(spark, data_dir, job, stream, output_dir, max_files_per_trigger) -> Ups
 
 
 def hourly_monitor_counts_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
+                                 max_files_per_trigger: int | None = None,
+                                 allowed_lateness: str | None = None) -> DataFrame:
     """Exact hourly impressions of each monitor from page views read as a stream."""
-    log = _run(spark, data_dir, "hourly_monitor_counts_stream", exact_hourly_counts, output_dir, max_files_per_trigger)
+    log = _run(spark, data_dir, "hourly_monitor_counts_stream",
+               lambda source: exact_hourly_counts(source, allowed_lateness), output_dir, max_files_per_trigger)
     latest = log.read_latest(spark, "hour timestamp, feature_id string, platform_id string, impressions long")
     return latest.where(F.col("impressions") > 0).select(*KEY, "impressions")
 
 
 def approx_hourly_monitor_counts_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                                        max_files_per_trigger: int | None = None) -> DataFrame:
+                                        max_files_per_trigger: int | None = None,
+                                        allowed_lateness: str | None = None) -> DataFrame:
     """Approximate hourly impressions of each monitor, with a small sketch per hour and monitor."""
-    log = _run(spark, data_dir, "approx_hourly_monitor_counts_stream", approx_hourly_counts, output_dir,
+    log = _run(spark, data_dir, "approx_hourly_monitor_counts_stream",
+               lambda source: approx_hourly_counts(source, allowed_lateness=allowed_lateness), output_dir,
                max_files_per_trigger)
     latest = log.read_latest(spark, "hour timestamp, feature_id string, platform_id string, impressions_estimate double")
     return latest.select(*KEY, "impressions_estimate")

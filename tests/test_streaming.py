@@ -137,3 +137,11 @@ def test_daily_and_hourly_streams_resume_with_new_files(spark, sf001, duck001, t
     assert_matches_sql(hourly, duck001, reference_sql("hourly_monitor_counts_stream"), "resumed hourly stream")
     alerts = spark.read.parquet(f"{out}/daily/outbox")
     assert alerts.count() == alerts.select("report_date", "feature_id", "platform_id", "kind").distinct().count()
+
+
+def test_hourly_stream_with_bounded_state_keeps_rows_within_the_bound(spark, split_dir, duck001, tmp_path):
+    # The batches are random splits that each span the whole month, so a bound longer than the
+    # month keeps every row.
+    streamed = monitor_counts.hourly_monitor_counts_stream(spark, split_dir, output_dir=str(tmp_path),
+                                                           max_files_per_trigger=1, allowed_lateness="40 days")
+    assert_matches_sql(streamed, duck001, reference_sql("hourly_monitor_counts_stream"), "bounded hourly stream")
