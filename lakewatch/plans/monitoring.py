@@ -191,18 +191,22 @@ def monitor_backfill(spark: SparkSession, data_dir: str, start_date=None, end_da
         # One row per finished day of this range: bounded by the range length.
         done = {
             r["report_date"]
-            for r in spark.read.schema("report_date date").parquet(progress_path)
-            .where(F.col("report_date").between(F.lit(start), F.lit(end))).collect()
+            for r in spark.read.schema("finished_at timestamp, report_date date").parquet(progress_path)
+            .where(F.col("report_date").between(F.lit(start), F.lit(end))).select("report_date").collect()
         }
     days = timeutil.days_between(start, end)
-    for i in range(0, len(days), max(1, chunk_days)):
-        chunk = days[i:i + chunk_days]
+    step = max(1, chunk_days)
+    for i in range(0, len(days), step):
+        chunk = days[i:i + step]
         if all(d in done for d in chunk):
             continue
         lo, hi = chunk[0], chunk[-1]
         _store_range(spark, pv, lo, hi, store_path)
         _check_and_alert(spark, checks, lo, hi, stage, store_path, outbox_path)
-        timeutil.day_spine(spark, lo, hi).select("report_date").write.mode("append").parquet(progress_path)
+        # The chunk is done: one progress partition per day, rewritten (not added) on a rerun.
+        finished = timeutil.day_spine(spark, lo, hi).select(F.current_timestamp().alias("finished_at"), "report_date")
+        finished.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(
+            progress_path)
     stored = result_store.read_counts(spark, store_path, start, end)
     return verdicts_from_counts(spark, stored, checks, start, end)
 

@@ -232,8 +232,9 @@ def test_backfill_resumes_without_repeating(spark, scratch):
     first = monitoring.monitor_backfill(spark, scratch, DAY, DAY + timedelta(days=4), **kwargs).collect()
     again = monitoring.monitor_backfill(spark, scratch, DAY, DAY + timedelta(days=4), **kwargs).collect()
     assert sorted(first) == sorted(again) and len(first) == 25
+    monitoring.monitor_backfill(spark, scratch, DAY, DAY + timedelta(days=4), resume=False, **kwargs).collect()
     progress = spark.read.parquet(f"{scratch}/store_progress")
-    assert progress.count() == progress.distinct().count() == 5
+    assert progress.count() == progress.select("report_date").distinct().count() == 5
     box = outbox.read_outbox(spark, f"{scratch}/box")
     assert box.count() == box.select("report_date", "feature_id", "platform_id", "kind").distinct().count()
 
