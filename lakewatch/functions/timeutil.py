@@ -16,6 +16,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
+def utc_day_start(ts: Column) -> Column:
+    """The timestamp truncated to the start of its UTC day."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)) * F.lit(_MICROS_PER_DAY))
+
+
 def utc_hour(ts: Column) -> Column:
     """The timestamp truncated to its UTC hour."""
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_HOUR)) * F.lit(_MICROS_PER_HOUR))

@@ -38,9 +38,19 @@ def progress_stream(source: DataFrame) -> DataFrame:
     return rows.groupBy(timeutil.utc_date(F.col("ts")).alias("report_date")).agg(F.max("ts").alias("max_ts"))
 
 
-def counts_stream(source: DataFrame) -> DataFrame:
+def counts_stream(source: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
+    """Exact distinct counts per (event day, monitor).
+
+    With ``allowed_lateness`` the day is keyed by its UTC start as a timestamp carrying a
+    watermark, so the state of days older than the bound is dropped (and so are rows arriving
+    later than that); the writer turns the key back into a date.
+    """
     rows = source.where(F.col("ts").isNotNull() & F.col("page_view_id").isNotNull())
-    tagged = mon.tag_monitors(rows, day=timeutil.utc_date(F.col("ts")))
+    if allowed_lateness:
+        day = timeutil.utc_day_start(F.col("ts"))
+        tagged = mon.tag_monitors(rows, day=day).withWatermark("report_date", allowed_lateness)
+    else:
+        tagged = mon.tag_monitors(rows, day=timeutil.utc_date(F.col("ts")))
     distinct = tagged.dropDuplicates(["report_date", "monitor_idx", "browser_version", "page_view_id"])
     return distinct.groupBy("report_date", "monitor_idx").agg(F.count("page_view_id").cast("long").alias("impressions"))
 
@@ -77,6 +87,8 @@ class DailyMonitorStream:
         self.progress.write(batch, batch_id)
 
     def write_counts(self, batch: DataFrame, batch_id: int) -> None:
+        if dict(batch.dtypes)["report_date"] != "date":
+            batch = batch.withColumn("report_date", timeutil.utc_date(F.col("report_date")))
         self.counts.write(mon.label_monitors(batch), batch_id)
 
     def report(self) -> None:
@@ -118,14 +130,15 @@ class DailyMonitorStream:
 
 
 def daily_monitor_stream(spark: SparkSession, data_dir: str, stage: str = "PROD", output_dir: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, allowed_lateness: str | None = None) -> DataFrame:
     """Monitor the page views available now and return the verdict sink; run it periodically.
 
     Order matters: the progress query runs first, then the counts query, whose input is the same
     files plus any that arrived meanwhile, and only then are settled days reported. Counts thus
     always cover the rows that settled a day, and no alert comes from a partly counted day. Each
     run continues from the checkpoints, so triggering the job every few minutes gives continuous
-    monitoring with exactly-once verdicts and alerts.
+    monitoring with exactly-once verdicts and alerts. ``allowed_lateness`` bounds the counting
+    state (see :func:`counts_stream`); without it no row is ever dropped as late.
     """
     out = output_dir or fs.job_dir(spark, data_dir, "daily_monitor_stream")
     job = DailyMonitorStream(spark, out, tables.read_monitor_checks(spark, data_dir), stage)
@@ -134,6 +147,7 @@ def daily_monitor_stream(spark: SparkSession, data_dir: str, stage: str = "PROD"
         return tables.read_stream(spark, data_dir, "pageview", max_files_per_trigger)
 
     runner.run_to_end(runner.start(progress_stream(source()), job.write_progress, f"{out}/checkpoint_progress"))
-    runner.run_to_end(runner.start(counts_stream(source()), job.write_counts, f"{out}/checkpoint_counts"))
+    runner.run_to_end(runner.start(counts_stream(source(), allowed_lateness), job.write_counts,
+                                   f"{out}/checkpoint_counts"))
     job.report()
     return job.latest_verdicts()

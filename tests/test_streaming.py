@@ -145,3 +145,10 @@ def test_hourly_stream_with_bounded_state_keeps_rows_within_the_bound(spark, spl
     streamed = monitor_counts.hourly_monitor_counts_stream(spark, split_dir, output_dir=str(tmp_path),
                                                            max_files_per_trigger=1, allowed_lateness="40 days")
     assert_matches_sql(streamed, duck001, reference_sql("hourly_monitor_counts_stream"), "bounded hourly stream")
+
+
+def test_daily_stream_with_bounded_state(spark, split_dir, duck001, tmp_path):
+    # Random splits span the whole month, so a bound longer than the month keeps every row.
+    streamed = daily_monitor.daily_monitor_stream(spark, split_dir, output_dir=str(tmp_path),
+                                                  max_files_per_trigger=1, allowed_lateness="40 days")
+    assert_matches_sql(streamed, duck001, reference_sql("daily_monitor_stream"), "bounded daily stream")
