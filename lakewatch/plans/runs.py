@@ -6,7 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from lakewatch.functions import timeutil
 from lakewatch.operators import alerts as alert_ops
 from lakewatch.operators import monitors as mon
 from lakewatch.operators import runlog
@@ -32,12 +34,29 @@ def validate_run_log(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     out = output_dir or fs.job_dir(spark, data_dir, "validate_run_log")
     validated = _validated(spark, data_dir)
-    runlog.accepted(validated).write.mode("overwrite").parquet(f"{out}/accepted")
-    runlog.rejected(validated).write.mode("overwrite").parquet(f"{out}/quarantine")
+    _write_by_day(runlog.accepted(validated), "sent_at", f"{out}/accepted")
+    _write_by_day(runlog.rejected(validated), "sent_at", f"{out}/quarantine")
     # Read back with the known schema: either table may hold no rows.
-    schema = validated.schema
-    return spark.read.schema(schema).parquet(f"{out}/accepted").unionByName(
-        spark.read.schema(schema).parquet(f"{out}/quarantine"))
+    columns = validated.columns
+    schema = T.StructType([*validated.schema.fields, T.StructField("sent_date", T.DateType())])
+    return spark.read.schema(schema).parquet(f"{out}/accepted").select(*columns).unionByName(
+        spark.read.schema(schema).parquet(f"{out}/quarantine").select(*columns))
+
+
+def _write_by_day(rows: DataFrame, ts_column: str, path: str) -> None:
+    """Write ``rows`` partitioned by the UTC date of ``ts_column``, replacing only those days.
+
+    A rerun over the same messages rewrites its own day partitions and touches nothing else in
+    the folder.
+    """
+    (
+        rows.withColumn("sent_date", timeutil.utc_date(F.col(ts_column)))
+        .repartition("sent_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("sent_date")
+        .parquet(path)
+    )
 
 
 def encode_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,14 +133,15 @@ def worker_alerts(spark: SparkSession, triaged: DataFrame, pageview: DataFrame,
 def run_log_worker(spark: SparkSession, data_dir: str, stage: str = "PROD", output_dir: str | None = None) -> DataFrame:
     """The worker over the whole run log.
 
-    Quarantines rejected messages with their reason, writes poll messages for pending runs,
-    appends the alerts to the outbox once per key and kind, and returns the alert rows.
+    Quarantines rejected messages with their reason, writes poll messages for pending runs (both
+    partitioned by day), appends the alerts to the outbox once per key and kind, and returns the
+    alert rows.
     """
     out = output_dir or fs.job_dir(spark, data_dir, "run_log_worker")
     validated = _validated(spark, data_dir)
-    runlog.rejected(validated).write.mode("overwrite").parquet(f"{out}/quarantine")
+    _write_by_day(runlog.rejected(validated), "sent_at", f"{out}/quarantine")
     triaged = runlog.triage(validated)
-    runlog.requeue(triaged).write.mode("overwrite").parquet(f"{out}/requeue")
+    _write_by_day(runlog.requeue(triaged), "send_after", f"{out}/requeue")
     # Checkpointed so the alerts are computed once, for the merge and for the caller.
     alerts = worker_alerts(spark, triaged, tables.read_pageview(spark, data_dir),
                            tables.read_monitor_checks(spark, data_dir), stage).checkpoint()
