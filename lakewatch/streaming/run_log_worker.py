@@ -33,7 +33,8 @@ def run_log_stream_worker(spark: SparkSession, data_dir: str, stage: str = "PROD
         quarantine.write(runlog.rejected(validated), batch_id)
         triaged = runlog.triage(validated)
         requeue.write(runlog.requeue(triaged), batch_id)
-        outbox.merge_alerts(worker_alerts(spark, triaged, pageview, checks, stage), outbox_path)
+        # Checkpointed: the merge reads the alerts twice (their dates, then the rows).
+        outbox.merge_alerts(worker_alerts(spark, triaged, pageview, checks, stage).checkpoint(), outbox_path)
 
     source = tables.read_stream(spark, data_dir, "run_log", max_files_per_trigger)
     runner.run_to_end(runner.start(source, process, f"{out}/checkpoint", output_mode="append"))
