@@ -108,7 +108,7 @@ class DailyMonitorStream:
             row = self.reports.read_all(self.spark).agg(F.max("counts_upto"), F.max("report_id")).first()
             seen_upto, report_id = row[0], row[1] + 1
             if self.verdicts.exists(self.spark):
-                verdict_days = self.verdicts.read_all(self.spark).select("report_date").distinct()
+                verdict_days = self.verdicts.read_latest(self.spark).select("report_date").distinct()
                 reported = {r[0] for r in verdict_days.collect()}
         fresh_counts = self.counts.read_all(self.spark).where(F.col("batch_id") > seen_upto)
         touched_row = fresh_counts.agg(F.collect_set("report_date"), F.max("batch_id")).first()
