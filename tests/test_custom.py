@@ -96,3 +96,10 @@ def test_catalog_totals_match_translations(spark, sf001, duck001):
         assert runs[feature_id].state == "SUCCEEDED"
         assert runs[feature_id].actual == sum(r[1] or 0 for r in rows), feature_id
     assert {k for k, r in runs.items() if r.state == "FAILED"} == {"banner_click_ios", "front_views_all"}
+
+
+def test_duplicate_column_names_are_summed_by_position(spark, scratch):
+    texts = [("dupes", "ios", "SELECT path AS n, count(*) AS n FROM pageview WHERE received_date = :day GROUP BY path", 0)]
+    write_tables(spark, scratch, pageview=[pv("p1"), pv("p2"), pv("p3", path="/b")], custom_monitors=texts)
+    run = custom.custom_monitor_run(spark, scratch, DAY).first()
+    assert (run.state, run.actual) == ("SUCCEEDED", 3)

@@ -256,3 +256,36 @@ def test_production_thresholds_without_a_catalog(spark, scratch):
     write_tables(spark, scratch, pageview=[pv("p1", ab_tests=[ab("epic", True)])], with_checks=False)
     verdicts = monitoring.ad_hoc_monitor_run(spark, scratch, "olgil_epic", "android", DAY).collect()
     assert [(v.check_index, v.actual, v.expected, v.is_acceptable) for v in verdicts] == [(0, 1, 48305, False)]
+
+
+def test_hourly_gaps_over_a_long_span(spark):
+    from datetime import datetime
+
+    from lakewatch.operators import profiling
+    from lakewatch.sources import schemas
+
+    # One client clock a year ahead makes a span of 8,761 hours.
+    rows = [pv("p1", ts=datetime(2026, 9, 1, 0, 30)), pv("p2", ts=datetime(2027, 9, 1, 0, 10), device_type="APP_IOS")]
+    gaps = profiling.hourly_volume_gaps(spark.createDataFrame(rows, schemas.PAGEVIEW))
+    summary = gaps.groupBy("platform_id").agg(F.count("*").alias("hours"), F.sum("n_rows").alias("rows"),
+                                              F.count_if(~F.col("is_gap")).alias("busy")).collect()
+    assert {(r.platform_id, r.hours, r.rows, r.busy) for r in summary} == {
+        ("android", 8761, 1, 1), ("ios", 8761, 1, 1)}
+
+
+def test_ab_test_coverage_drop(spark):
+    from lakewatch.operators import profiling
+    from lakewatch.sources import schemas
+
+    rows = []
+    for offset in range(8):
+        day = DAY + timedelta(days=offset)
+        with_tests = 1 if offset == 7 else 4  # the last day loses most of its A/B data
+        rows += [pv(f"a{offset}-{i}", received_date=day, ab_tests=[ab("x", True)] if i < with_tests else [])
+                 for i in range(4)]
+    out = {r.received_date: r for r in profiling.ab_test_coverage_drop(
+        spark.createDataFrame(rows, schemas.PAGEVIEW)).collect()}
+    assert out[DAY].baseline is None and out[DAY].is_drop is False
+    last = out[DAY + timedelta(days=7)]
+    assert (last.coverage, last.baseline, last.is_drop) == (0.25, 1.0, True)
+    assert sum(r.is_drop for r in out.values()) == 1
