@@ -55,9 +55,15 @@ def load_catalog(custom_monitors: DataFrame) -> list[CustomMonitor]:
 
 
 def monitor_session(spark: SparkSession, pageview_factory: Callable[[SparkSession], DataFrame]) -> SparkSession:
-    """A fresh session whose ``pageview`` view is ``pageview_factory(session)``."""
+    """A fresh session whose ``pageview`` view is ``pageview_factory(session)``.
+
+    It carries the caller's runtime SQL settings (time zone, ANSI mode, ...), so a text means the
+    same thing in both sessions.
+    """
     session = spark.newSession()
-    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and spark.conf.isModifiable(key):
+            session.conf.set(key, value)
     pageview_factory(session).createOrReplaceTempView("pageview")
     return session
 
