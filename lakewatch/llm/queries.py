@@ -53,7 +53,10 @@ def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
-    counts = [F.size(F.filter(by_rule, lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in private_data.KINDS]
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in private_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(by_rule), 256).alias("base_sha256"), listed(F.col("private_spans")).alias("spans"))
 
 
