@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FEATURE_PATH = "$.monitoringEvent.featureId"
-PLATFORM_PATH = "$.monitoringEvent.platformId"
-QUERY_PATH = "$.queryExecutionId"
+FEATURE_PATH = "$[0].monitoringEvent.featureId"
+PLATFORM_PATH = "$[0].monitoringEvent.platformId"
+QUERY_PATH = "$[0].queryExecutionId"
 
 
 def _json_string(parsed: Column, path: str) -> tuple[Column, Column]:
@@ -23,13 +23,28 @@ def _json_string(parsed: Column, path: str) -> tuple[Column, Column]:
     return F.try_variant_get(parsed, path, "string"), is_string
 
 
+def parse_body(body: Column) -> Column:
+    """The body as a VARIANT array that also shows whether text follows the first JSON value.
+
+    The parser stops after one value, so the body is put into an array before a closing 0: only a
+    body that is a single value leaves that 0 in second and last place.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+
+
 def decode_columns(body: Column) -> dict[str, Column]:
     """Columns feature_id, platform_id, query_execution_id and is_malformed decoded from ``body``."""
-    parsed = F.try_parse_json(body)
+    return fields_of(parse_body(body))
+
+
+def fields_of(parsed: Column) -> dict[str, Column]:
+    """The columns of :func:`decode_columns` from a body that :func:`parse_body` has parsed."""
     feature, feature_ok = _json_string(parsed, FEATURE_PATH)
     platform, platform_ok = _json_string(parsed, PLATFORM_PATH)
     query, query_ok = _json_string(parsed, QUERY_PATH)
-    well_formed = feature_ok & platform_ok & query_ok
+    last = F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == "0", F.lit(False))
+    single = last & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    well_formed = feature_ok & platform_ok & query_ok & single
     return {
         "feature_id": F.when(well_formed, feature),
         "platform_id": F.when(well_formed, platform),

@@ -14,6 +14,7 @@ monitors of a run in one job.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from datetime import date
 from typing import Callable
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 INTEGER_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+_FINAL_SEMICOLON = re.compile(r";(?:\s|--[^\n]*(?:\n|\Z))*\Z")
 COMPILE_ERRORS = (PySparkException, Py4JError)
 
 
@@ -71,7 +73,9 @@ def monitor_session(spark: SparkSession, pageview_factory: Callable[[SparkSessio
 def compile_monitor(session: SparkSession, monitor: CustomMonitor, day: date) -> Compiled:
     """Parse and resolve one text; valid when it has two or more columns, the second an integer."""
     try:
-        frame = session.sql(f"SELECT * FROM ({monitor.sql_text}) AS custom_monitor", args={"day": day})
+        text = _FINAL_SEMICOLON.sub("", monitor.sql_text)
+        # On lines of its own, so that a closing comment does not hide the parenthesis.
+        frame = session.sql(f"SELECT * FROM (\n{text}\n) AS custom_monitor", args={"day": day})
         fields = frame.schema.fields
     except COMPILE_ERRORS as exc:
         return Compiled(monitor, None, None, type(exc).__name__)
@@ -87,7 +91,9 @@ def _total(c: Compiled) -> DataFrame:
     # Rename positionally: a text may return duplicate or awkward column names.
     positional = c.frame.toDF(*[f"c{i}" for i in range(len(c.frame.columns))])
     total = F.coalesce(F.sum("c1"), F.lit(0)).cast("long").alias("actual")
-    return positional.agg(total).select(F.lit(c.monitor.feature_id).alias("feature_id"), "actual")
+    # Every column takes part in the result, so that an error in any of them fails the run.
+    whole = F.max(F.length(F.to_json(F.struct(*positional.columns)))).alias("longest_row")
+    return positional.agg(total, whole).select(F.lit(c.monitor.feature_id).alias("feature_id"), "actual", "longest_row")
 
 
 def run_totals(compiled: list[Compiled]) -> dict[str, int | None]:

@@ -99,7 +99,7 @@ def ids_under_many_versions(pageview: DataFrame) -> DataFrame:
 def array_quality_by_day(pageview: DataFrame) -> DataFrame:
     """Per received day and device type: how often each nested array is NULL or empty."""
     def null_elements(name: str) -> Column:
-        return F.coalesce(F.size(F.filter(name, lambda e: e.isNull())), F.lit(0))
+        return F.coalesce(F.array_size(F.filter(name, lambda e: e.isNull())), F.lit(0))
 
     return pageview.groupBy("received_date", "device_type").agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"),

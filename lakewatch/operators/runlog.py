@@ -2,8 +2,8 @@
 
 Each message names a monitor and a query execution and carries the execution's state when the
 message was handled. Executions are polled until they end, so one execution has many messages.
-Per-execution state is computed with ``max(struct(sent_at, record_id, ...))`` aggregations: a hash
-aggregate with map-side combine, so an execution polled without end does not load one task.
+Per-execution state is computed with ``max(struct(sent_at, record_id, ...))`` aggregations, which
+combine on the map side, so an execution polled without end does not load one task.
 """
 
 from __future__ import annotations
@@ -26,16 +26,15 @@ def _is_in(col, values) -> F.Column:
 
 
 def decode(run_log: DataFrame) -> DataFrame:
-    """Typed ids of each message; malformed messages are flagged, not dropped."""
-    cols = runjson.decode_columns(F.col("body"))
-    return run_log.select(
-        "record_id",
-        "sent_at",
-        "state",
-        cols["feature_id"].alias("feature_id"),
-        cols["platform_id"].alias("platform_id"),
-        cols["query_execution_id"].alias("query_execution_id"),
-        cols["is_malformed"].alias("is_malformed"),
+    """Typed ids of each message; malformed messages are flagged, not dropped.
+
+    The parsed body and the decoded fields each pass through a one-element generator, which keeps
+    the optimizer from copying the JSON parse into every expression that uses a field.
+    """
+    parsed = F.explode(F.array(runjson.parse_body(F.col("body")))).alias("parsed")
+    fields = F.struct(*[c.alias(name) for name, c in runjson.fields_of(F.col("parsed")).items()])
+    return run_log.select("record_id", "sent_at", "state", parsed).select(
+        "record_id", "sent_at", "state", F.inline(F.array(fields))
     )
 
 

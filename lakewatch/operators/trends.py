@@ -7,6 +7,8 @@ versions at most.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,7 +126,7 @@ def threshold_from_history(totals: DataFrame, p: float) -> DataFrame:
         F.row_number().over(w_sorted).alias("pos"),
         F.count(F.lit(1)).over(w_all).alias("n"),
     )
-    k = F.ceil(F.lit(p) * F.col("n"))
+    k = F.ceil(F.lit(Decimal(str(p))) * F.col("n"))  # in decimals: 0.07 * 100 is 7
     return ranked.where(F.col("pos") == k).select(
         *MONITOR,
         F.col("n").cast("long").alias("n_days"),

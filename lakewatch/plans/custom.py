@@ -68,3 +68,28 @@ def custom_monitor_alerts(spark: SparkSession, data_dir: str, report_date=None,
     alerts = failed.unionByName(alert_ops.alert_rows(below, "check_failed", message, stage))
     outbox.merge_alerts(alerts, outbox_path, day, day)
     return alerts
+
+
+def custom_monitor_checks_run(spark: SparkSession, data_dir: str, report_date=None, stage: str = "PROD",
+                              outbox_path: str | None = None) -> DataFrame:
+    """Run every SQL-text monitor for one day and apply its whole list of checks.
+
+    Checks come from ``custom_monitor_checks``. Returns one row per monitor and check; a text that
+    fails gives FAILED rows without values. At most one alert per monitor goes to the outbox:
+    ``run_failed`` for a failed text, even without checks, or ``check_failed`` with the failed checks.
+    """
+    outbox_path = outbox_path or f"{fs.job_dir(spark, data_dir, 'custom_monitor_checks_run')}/outbox"
+    day = params.resolve_day(tables.read_pageview(spark, data_dir), report_date)
+    runs = spark.createDataFrame(_run(spark, data_dir, day), custom.RUN_SCHEMA).drop("expected", "is_acceptable")
+    checks = spark.read.parquet(tables.table_path(data_dir, "custom_monitor_checks"))
+    checks = checks.select("feature_id", "check_index", "check_name", "expected").distinct()
+    actual, expected = F.col("actual"), F.col("expected")
+    information = vt.result_information(actual, expected, vt.percentage_change(actual, expected))
+    rows = runs.join(checks, "feature_id").select(
+        "report_date", "feature_id", "platform_id", "state", "check_index", "check_name", "actual", "expected",
+        (actual > expected).alias("is_acceptable"), F.when(actual.isNotNull(), information).alias("result_information"),
+    )
+    failed = alert_ops.run_failed_alerts(runs.where(F.col("state") == "FAILED"), stage)
+    alerts = failed.unionByName(alert_ops.build_alerts(rows.where(F.col("state") == "SUCCEEDED"), stage))
+    outbox.merge_alerts(alerts, outbox_path, day, day)
+    return rows

@@ -11,9 +11,12 @@ stored counts. The store write cuts the lineage, and the page-view scan happens
 
 from __future__ import annotations
 
+import hashlib
+import logging
+from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewatch import catalog
@@ -23,7 +26,8 @@ from lakewatch.operators import alerts as alert_ops
 from lakewatch.operators import checks as check_ops
 from lakewatch.operators import monitors as mon
 from lakewatch.plans import params
-from lakewatch.sources import fs, outbox, result_store, tables
+from lakewatch.sources import fs, outbox, result_store, schemas, tables
+from lakewatch.sources.schemas import MONITOR_KEY
 
 
 def _path(spark: SparkSession, data_dir: str, job: str, table: str, given: str | None) -> str:
@@ -177,24 +181,27 @@ def monitor_backfill(spark: SparkSession, data_dir: str, start_date=None, end_da
     Days are processed in chunks of ``chunk_days`` (size it so that one job reads a sensible
     share of the table): each chunk's counts replace its store partitions, its alerts are merged
     into the outbox, and then the chunk is recorded as done.
-    With ``resume`` a rerun skips recorded chunks, and a stopped run continues where it stopped;
-    since every write is idempotent a chunk interrupted midway is simply redone.
+    With ``resume`` a run that stopped midway continues where it stopped, if range, stage, store
+    and outbox are the same. After a finished run the next call evaluates every day afresh, so
+    late page views count.
     """
     store_path = _path(spark, data_dir, "monitor_backfill", "result_store", result_store_path)
     outbox_path = _path(spark, data_dir, "monitor_backfill", "outbox", outbox_path)
-    progress_path = f"{store_path}_progress"
     pv = tables.read_pageview(spark, data_dir)
     start, end = params.resolve_range(pv, start_date, end_date)
     checks = tables.read_monitor_checks(spark, data_dir)
-    done: set[date] = set()
-    if resume and fs.has_parquet_data(spark, progress_path):
-        # One row per finished day of this range: bounded by the range length.
-        done = {
-            r["report_date"]
-            for r in spark.read.schema("finished_at timestamp, report_date date").parquet(progress_path)
-            .where(F.col("report_date").between(F.lit(start), F.lit(end))).select("report_date").collect()
-        }
     days = timeutil.days_between(start, end)
+    key = hashlib.sha1(f"{start} {end} {stage} {store_path} {outbox_path}".encode()).hexdigest()[:12]
+    progress_path = f"{store_path}_progress/{key}"
+    schema = "finished_at timestamp, run int, report_date date"
+    run, done = 0, set()
+    if fs.has_parquet_data(spark, progress_path):
+        # The finished days of the last run over this range: bounded by the range length.
+        progress = spark.read.schema(schema).parquet(progress_path)
+        run = progress.agg(F.max("run")).first()[0]
+        done = {r["report_date"] for r in progress.where(F.col("run") == run).select("report_date").collect()}
+        if not resume or done.issuperset(days):
+            run, done = run + 1, set()
     step = max(1, chunk_days)
     for i in range(0, len(days), step):
         chunk = days[i:i + step]
@@ -204,13 +211,42 @@ def monitor_backfill(spark: SparkSession, data_dir: str, start_date=None, end_da
         _store_range(spark, pv, lo, hi, store_path)
         _check_and_alert(spark, checks, lo, hi, stage, store_path, outbox_path)
         # The chunk is done: one progress partition per day, rewritten (not added) on a rerun.
-        finished = timeutil.day_spine(spark, lo, hi).select(F.current_timestamp().alias("finished_at"), "report_date")
-        finished.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(
+        finished = timeutil.day_spine(spark, lo, hi).select(
+            F.current_timestamp().alias("finished_at"), F.lit(run).alias("run"), "report_date")
+        finished.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run", "report_date").parquet(
             progress_path)
     stored = result_store.read_counts(spark, store_path, start, end)
     return verdicts_from_counts(spark, stored, checks, start, end)
 
 
+def selected_monitors_run(spark: SparkSession, data_dir: str, as_of=None, stage: str = "PROD",
+                          monitors: Iterable[tuple[str, str]] = (("olgil_epic", "ios"), ("braze_epic", "android")),
+                          result_store_path: str | None = None, outbox_path: str | None = None) -> DataFrame:
+    """The daily job for chosen (feature_id, platform_id) pairs only, with its store and outbox.
+
+    All names are checked before anything runs: an unknown feature or platform raises
+    ``ValueError``. An unsupported pair is logged and gives no rows. A pair given twice counts once.
+    """
+    chosen = []
+    for feature_id, platform_id in sorted(set(monitors)):
+        if catalog.reject_reason(feature_id, platform_id) == "unsupported_pair":
+            logging.getLogger(__name__).warning("no monitor for feature %r on platform %r", feature_id, platform_id)
+        else:
+            chosen.append(catalog.monitor(feature_id, platform_id))
+    store_path = _path(spark, data_dir, "selected_monitors_run", "result_store", result_store_path)
+    outbox_path = _path(spark, data_dir, "selected_monitors_run", "outbox", outbox_path)
+    if not chosen:
+        return spark.createDataFrame([], schemas.VERDICTS)
+    pv = tables.read_pageview(spark, data_dir)
+    day = params.resolve_as_of(pv, as_of) - timedelta(days=1)
+    counts, spine = mon.impressions_by_version(pv, day, day, chosen), mon.monitor_spine(spark, day, day, chosen)
+    result_store.write_counts(result_store.with_fillers(counts, spine, len(chosen)), store_path)
+    stored = result_store.read_counts(spark, store_path, day, day).where(mon.monitor_pairs_filter(chosen))
+    verdicts = verdicts_from_counts(spark, stored, tables.read_monitor_checks(spark, data_dir), day, day, chosen)
+    outbox.merge_alerts(alert_ops.build_alerts(verdicts, stage), outbox_path, day, day)
+    return verdicts
+
+
 def ad_hoc_monitor_run(spark: SparkSession, data_dir: str, feature_id: str = "olgil_epic",
                        platform_id: str = "android", report_date=None) -> DataFrame:
     """Run one named monitor for one day and return its verdicts.
@@ -313,3 +349,30 @@ def validate_check_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.select("feature_id", "platform_id", "check_index", "expected",
                          catalog.reject_reason_col().alias("reject_reason"))
 
+
+
+_CHECK_LINE = r"(?m)^[^:\n]*: Actual impressions: ([0-9]+) \| Expected impressions: ([0-9]+) \| Percentage: "
+
+
+def alert_outbox_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sent alerts whose monitor and day now pass, because page views arrived after the alert.
+
+    The thresholds are those written in the alert. An alert is listed when today's total is above
+    every one of them. The outbox is only read.
+    """
+    sent = spark.read.parquet(tables.table_path(data_dir, "alert_outbox"))
+    sent = sent.where((F.col("kind") == "check_failed") & mon.monitor_pairs_filter())
+
+    def numbers(group: int) -> Column:
+        found = F.regexp_extract_all("message", F.lit(_CHECK_LINE), F.lit(group))
+        return F.transform(found, lambda x: x.cast("long"))
+
+    sent = sent.select(*MONITOR_KEY, F.array_max(numbers(2)).alias("expected"), F.element_at(numbers(1), 1).alias("actual_then"))
+    pv = tables.read_pageview(spark, data_dir)
+    first, last = sent.agg(F.min("report_date"), F.max("report_date")).first()
+    if first is None:
+        first = last = date(1970, 1, 1)
+    counts = mon.label_monitors(mon.count_by_version(mon.tag_monitors(pv.where(F.col("received_date").between(F.lit(first), F.lit(last))))))
+    totals = counts.groupBy(*MONITOR_KEY).agg(F.sum("impressions").cast("long").alias("total"))
+    now = F.coalesce("total", F.lit(0)).alias("actual_now")
+    return sent.join(totals, MONITOR_KEY, "left").select(*MONITOR_KEY, "expected", "actual_then", now).where("actual_now > expected")

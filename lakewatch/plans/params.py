@@ -9,7 +9,7 @@ only ``ts``.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +26,11 @@ def as_date(value: date | str | None) -> date | None:
 
 
 def as_timestamp(value: datetime | str | None) -> datetime | None:
-    if value is None or isinstance(value, datetime):
-        return value
-    return datetime.fromisoformat(str(value))
+    """An instant; a time without a zone is UTC."""
+    if value is None:
+        return None
+    given = value if isinstance(value, datetime) else datetime.fromisoformat(str(value))
+    return given if given.tzinfo else given.replace(tzinfo=timezone.utc)
 
 
 def received_span(pageview: DataFrame) -> tuple[date, date]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,17 +40,20 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_data_impact(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
     """Each monitor's daily total by received day (as checked) against its total by event day.
 
-    One scan: every row is dated twice, by ``received_date`` and by the UTC date of ``ts``, and
-    both kinds of total come out of one aggregation.
+    One scan of the rows received or dated within the range. Rows are tagged with their monitors
+    first; only matches are then dated twice, by ``received_date`` and by the UTC date of ``ts``.
     """
     pv = _pv(spark, data_dir)
     start, end = params.resolve_range(pv, start_date, end_date)
-    dated = F.explode(F.array(
-        F.struct(F.lit("received").alias("kind"), F.col("received_date").alias("day")),
-        F.struct(F.lit("event").alias("kind"), timeutil.utc_date(F.col("ts")).alias("day")),
-    )).alias("d")
-    rows = pv.select("*", dated).where(F.col("d.day").between(F.lit(start), F.lit(end)))
-    tagged = mon.tag_monitors(rows, day=F.col("d.day"), extra=[F.col("d.kind").alias("kind")])
+    lo, hi = (datetime(d.year, d.month, d.day, tzinfo=timezone.utc) for d in (start, end + timedelta(days=1)))
+    near = pv.where(F.col("received_date").between(F.lit(start), F.lit(end)) | ((F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi))))
+    matches = mon.tag_monitors(near, extra=[timeutil.utc_date(F.col("ts")).alias("event_date")])
+    dated = F.inline(F.array(
+        F.struct(F.lit("received").alias("kind"), F.col("report_date")),
+        F.struct(F.lit("event").alias("kind"), F.col("event_date").alias("report_date")),
+    ))
+    tagged = matches.select("monitor_idx", "browser_version", "page_view_id", dated)
+    tagged = tagged.where(F.col("report_date").between(F.lit(start), F.lit(end)))
     counts = mon.label_monitors(mon.count_by_version(tagged, ["kind"]))
     spine = mon.monitor_spine(spark, start, end)
     totals = counts.join(spine, MONITOR_KEY, "left_semi").unionByName(

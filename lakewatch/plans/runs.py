@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import time
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakewatch.functions import timeutil
 from lakewatch.operators import alerts as alert_ops
 from lakewatch.operators import monitors as mon
 from lakewatch.operators import runlog
@@ -30,33 +30,33 @@ def validate_run_log(spark: SparkSession, data_dir: str, output_dir: str | None
     """Each message accepted or with its first rejection reason.
 
     Writes the accepted records and a quarantine of the rejected ones (with their reason) under
-    ``output_dir``, then returns all rows read back from the two tables.
+    ``output_dir``, each run in a partition of its own, and returns this run's rows read back.
     """
     out = output_dir or fs.job_dir(spark, data_dir, "validate_run_log")
     validated = _validated(spark, data_dir)
-    _write_by_day(runlog.accepted(validated), "sent_at", f"{out}/accepted")
-    _write_by_day(runlog.rejected(validated), "sent_at", f"{out}/quarantine")
+    run = _new_run(spark, data_dir)
+    _write_run(runlog.accepted(validated), run, f"{out}/accepted")
+    _write_run(runlog.rejected(validated), run, f"{out}/quarantine")
     # Read back with the known schema: either table may hold no rows.
     columns = validated.columns
-    schema = T.StructType([*validated.schema.fields, T.StructField("sent_date", T.DateType())])
-    return spark.read.schema(schema).parquet(f"{out}/accepted").select(*columns).unionByName(
-        spark.read.schema(schema).parquet(f"{out}/quarantine").select(*columns))
+    schema = T.StructType([*validated.schema.fields, T.StructField("run", T.StringType())])
+    parts = [spark.read.schema(schema).parquet(f"{out}/{t}").where(F.col("run") == run) for t in ("accepted", "quarantine")]
+    return parts[0].unionByName(parts[1]).select(*columns)
 
 
-def _write_by_day(rows: DataFrame, ts_column: str, path: str) -> None:
-    """Write ``rows`` partitioned by the UTC date of ``ts_column``, replacing only those days.
+def _new_run(spark: SparkSession, data_dir: str) -> str:
+    """Name of a run's partitions: the newest message it covers, then the time it started.
 
-    A rerun over the same messages rewrites its own day partitions and touches nothing else in
-    the folder.
+    The greatest name is the newest state of the log, so consumers of the requeue table read that
+    partition alone; rows of earlier runs are never mixed in.
     """
-    (
-        rows.withColumn("sent_date", timeutil.utc_date(F.col(ts_column)))
-        .repartition("sent_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("sent_date")
-        .parquet(path)
-    )
+    newest = tables.read_run_log(spark, data_dir).agg(F.max(F.unix_micros("sent_at"))).first()[0] or 0
+    return f"sent-{newest:020}-at-{time.time_ns()}"
+
+
+def _write_run(rows: DataFrame, run: str, path: str) -> None:
+    """Add ``rows`` as the partition ``run``, in as many files as their size asks for."""
+    rows.withColumn("run", F.lit(run)).hint("rebalance").write.mode("append").partitionBy("run").parquet(path)
 
 
 def encode_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,14 +134,15 @@ def run_log_worker(spark: SparkSession, data_dir: str, stage: str = "PROD", outp
     """The worker over the whole run log.
 
     Quarantines rejected messages with their reason, writes poll messages for pending runs (both
-    partitioned by day), appends the alerts to the outbox once per key and kind, and returns the
+    in a partition for this run), appends the alerts to the outbox once per key and kind, and returns the
     alert rows.
     """
     out = output_dir or fs.job_dir(spark, data_dir, "run_log_worker")
     validated = _validated(spark, data_dir)
-    _write_by_day(runlog.rejected(validated), "sent_at", f"{out}/quarantine")
+    run = _new_run(spark, data_dir)
+    _write_run(runlog.rejected(validated), run, f"{out}/quarantine")
     triaged = runlog.triage(validated)
-    _write_by_day(runlog.requeue(triaged), "send_after", f"{out}/requeue")
+    _write_run(runlog.requeue(triaged), run, f"{out}/requeue")
     # Checkpointed so the alerts are computed once, for the merge and for the caller.
     alerts = worker_alerts(spark, triaged, tables.read_pageview(spark, data_dir),
                            tables.read_monitor_checks(spark, data_dir), stage).checkpoint()

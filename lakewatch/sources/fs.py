@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import SparkSession
 
 # Version of the layout and row formats of the tables jobs write; a change starts new folders.
-STORE_LAYOUT = "v1"
+STORE_LAYOUT = "v2"
 
 
 def _fs_and_path(spark: SparkSession, path: str):

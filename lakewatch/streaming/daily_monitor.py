@@ -5,9 +5,8 @@ Two streaming queries read the page-view stream:
 * ``progress`` keeps, per event day, the greatest ``ts`` seen (one tiny state row per day).
   Day E is settled once a row with ``ts >= E + 1 day + 12 hours`` has been seen, the same wait the
   scheduled run has before it checks yesterday at noon.
-* ``counts`` keeps exact distinct counts per (event day, monitor): ``dropDuplicates`` on (day,
-  monitor, version, id) and a count in update mode. No watermark is set, since a late row must
-  still update its day; state holds one entry per distinct page view and version per day.
+* ``counts`` adds each batch's distinct page views to a table and counts the touched event days
+  again from it (:mod:`lakewatch.streaming.seen_views`), so a late row always updates its day.
 
 Once both queries have caught up, the settled days whose totals changed, and settled days not
 yet reported, get their verdicts recomputed from the small per-day totals and upserted into an
@@ -27,9 +26,11 @@ from lakewatch.operators import checks as check_ops
 from lakewatch.operators import monitors as mon
 from lakewatch.sources import fs, outbox, schemas, tables
 from lakewatch.streaming import runner
+from lakewatch.streaming.seen_views import SeenViews
 from lakewatch.streaming.sinks import UpsertLog
 
 SETTLE_AFTER = timedelta(days=1, hours=12)
+COUNTS_SCHEMA = "report_date date, feature_id string, platform_id string, impressions long"
 VERDICT_KEY = ["report_date", "feature_id", "platform_id", "check_index"]
 
 
@@ -38,28 +39,12 @@ def progress_stream(source: DataFrame) -> DataFrame:
     return rows.groupBy(timeutil.utc_date(F.col("ts")).alias("report_date")).agg(F.max("ts").alias("max_ts"))
 
 
-def counts_stream(source: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
-    """Exact distinct counts per (event day, monitor).
-
-    With ``allowed_lateness`` the day is keyed by its UTC start as a timestamp carrying a
-    watermark, so the state of days older than the bound is dropped (and so are rows arriving
-    later than that); the writer turns the key back into a date.
-    """
-    rows = source.where(F.col("ts").isNotNull() & F.col("page_view_id").isNotNull())
-    if allowed_lateness:
-        day = timeutil.utc_day_start(F.col("ts"))
-        tagged = mon.tag_monitors(rows, day=day).withWatermark("report_date", allowed_lateness)
-    else:
-        tagged = mon.tag_monitors(rows, day=timeutil.utc_date(F.col("ts")))
-    distinct = tagged.dropDuplicates(["report_date", "monitor_idx", "browser_version", "page_view_id"])
-    return distinct.groupBy("report_date", "monitor_idx").agg(F.count("page_view_id").cast("long").alias("impressions"))
-
-
 def settled_range(spark: SparkSession, progress: UpsertLog) -> tuple[date, date] | None:
     """(earliest event day, last settled day), or None before any day has settled."""
     if not progress.exists(spark):
         return None
-    wait = F.make_interval(days=F.lit(SETTLE_AFTER.days), hours=F.lit(SETTLE_AFTER.seconds // 3600))
+    # In hours: an interval of days would follow the session's clock changes.
+    wait = F.make_interval(hours=F.lit(int(SETTLE_AFTER.total_seconds()) // 3600))
     row = progress.read_latest(spark).agg(
         F.min("report_date").alias("first"),
         timeutil.utc_date(F.max("max_ts") - wait).alias("last"),
@@ -79,6 +64,7 @@ class DailyMonitorStream:
         self.stage = stage
         self.progress = UpsertLog(f"{out}/progress", ["report_date"])
         self.counts = UpsertLog(f"{out}/counts", ["report_date", "feature_id", "platform_id"])
+        self.seen = SeenViews(f"{out}/seen_views")
         self.verdicts = UpsertLog(f"{out}/verdicts", VERDICT_KEY)
         self.reports = UpsertLog(f"{out}/reports", ["report_id"], snapshot_every=0)
         self.outbox_path = f"{out}/outbox"
@@ -87,9 +73,9 @@ class DailyMonitorStream:
         self.progress.write(batch, batch_id)
 
     def write_counts(self, batch: DataFrame, batch_id: int) -> None:
-        if dict(batch.dtypes)["report_date"] != "date":
-            batch = batch.withColumn("report_date", timeutil.utc_date(F.col("report_date")))
-        self.counts.write(mon.label_monitors(batch), batch_id)
+        dated = batch.where(F.col("ts").isNotNull())
+        counts = self.seen.count_with(mon.tag_monitors(dated, day=timeutil.utc_date(F.col("ts"))), batch_id)
+        self.counts.write(mon.label_monitors(counts), batch_id)
 
     def report(self) -> None:
         """Upsert verdicts (and alerts) of settled days whose totals changed or were never reported.
@@ -100,7 +86,7 @@ class DailyMonitorStream:
         batches after it, plus days that have settled since.
         """
         span = settled_range(self.spark, self.progress)
-        if span is None or not self.counts.exists(self.spark):
+        if span is None:
             return
         first, last = span
         seen_upto, report_id, reported = -1, 0, set()
@@ -110,12 +96,14 @@ class DailyMonitorStream:
             if self.verdicts.exists(self.spark):
                 verdict_days = self.verdicts.read_latest(self.spark).select("report_date").distinct()
                 reported = {r[0] for r in verdict_days.collect()}
-        fresh_counts = self.counts.read_all(self.spark).where(F.col("batch_id") > seen_upto)
-        touched_row = fresh_counts.agg(F.collect_set("report_date"), F.max("batch_id")).first()
-        touched, counts_upto = set(touched_row[0] or []), touched_row[1]
+        touched, counts_upto = set(), None
+        if self.counts.exists(self.spark):  # without any match every settled day has a total of 0
+            fresh_counts = self.counts.read_all(self.spark).where(F.col("batch_id") > seen_upto)
+            touched_row = fresh_counts.agg(F.collect_set("report_date"), F.max("batch_id")).first()
+            touched, counts_upto = set(touched_row[0] or []), touched_row[1]
         days = [d for d in timeutil.days_between(first, last) if d in touched or d not in reported]
         if days:
-            counts = self.counts.read_latest(self.spark).where(F.col("report_date").isin(days))
+            counts = self.counts.read_latest(self.spark, COUNTS_SCHEMA).where(F.col("report_date").isin(days))
             spine = mon.monitor_spine(self.spark, days[0], days[-1]).where(F.col("report_date").isin(days))
             verdicts = check_ops.apply_checks(mon.daily_totals(counts, spine), check_ops.monitor_checks_of(self.checks))
             self.verdicts.write(verdicts, report_id)
@@ -130,15 +118,14 @@ class DailyMonitorStream:
 
 
 def daily_monitor_stream(spark: SparkSession, data_dir: str, stage: str = "PROD", output_dir: str | None = None,
-                         max_files_per_trigger: int | None = None, allowed_lateness: str | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Monitor the page views available now and return the verdict sink; run it periodically.
 
     Order matters: the progress query runs first, then the counts query, whose input is the same
     files plus any that arrived meanwhile, and only then are settled days reported. Counts thus
     always cover the rows that settled a day, and no alert comes from a partly counted day. Each
     run continues from the checkpoints, so triggering the job every few minutes gives continuous
-    monitoring with exactly-once verdicts and alerts. ``allowed_lateness`` bounds the counting
-    state (see :func:`counts_stream`); without it no row is ever dropped as late.
+    monitoring with exactly-once verdicts and alerts, and no row is ever dropped as late.
     """
     out = output_dir or fs.job_dir(spark, data_dir, "daily_monitor_stream")
     job = DailyMonitorStream(spark, out, tables.read_monitor_checks(spark, data_dir), stage)
@@ -147,7 +134,6 @@ def daily_monitor_stream(spark: SparkSession, data_dir: str, stage: str = "PROD"
         return tables.read_stream(spark, data_dir, "pageview", max_files_per_trigger)
 
     runner.run_to_end(runner.start(progress_stream(source()), job.write_progress, f"{out}/checkpoint_progress"))
-    runner.run_to_end(runner.start(counts_stream(source(), allowed_lateness), job.write_counts,
-                                   f"{out}/checkpoint_counts"))
+    runner.run_to_end(runner.start(source(), job.write_counts, f"{out}/checkpoint_counts"))
     job.report()
     return job.latest_verdicts()

@@ -3,7 +3,7 @@
 Per-(component, five-minute period) sums are kept in Spark's state store and emitted in update
 mode; every update is upserted into an exactly-once log, so the sink ends with each period's
 final sum. No watermark is set because rows are never dropped as late: state holds one small row
-per component and period. Pass ``allowed_lateness`` to bound it when late data may be dropped.
+per component and period.
 """
 
 from __future__ import annotations
@@ -18,15 +18,8 @@ from lakewatch.streaming.sinks import UpsertLog
 KEY = ["component", "window_start"]
 
 
-def alarm_stream(source: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
-    if allowed_lateness:
-        source = source.withWatermark("ts", allowed_lateness)
-    return errors.period_sums(source)
-
-
 def error_rate_alarm_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                            max_files_per_trigger: int | None = None,
-                            allowed_lateness: str | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the alarm over the function error table as a stream; returns the firing periods.
 
     Reruns continue from the checkpoint: input already processed is not counted again.
@@ -34,7 +27,7 @@ def error_rate_alarm_stream(spark: SparkSession, data_dir: str, output_dir: str
     out = output_dir or fs.job_dir(spark, data_dir, "error_rate_alarm_stream")
     log = UpsertLog(f"{out}/sink", KEY)
     source = tables.read_stream(spark, data_dir, "function_errors", max_files_per_trigger)
-    query = runner.start(alarm_stream(source, allowed_lateness), log.write, f"{out}/checkpoint")
+    query = runner.start(errors.period_sums(source), log.write, f"{out}/checkpoint")
     runner.run_to_end(query)
     return firing_periods(spark, log)
 

@@ -3,18 +3,16 @@
 Rows are dated by the UTC hour of ``ts`` (rows without ``ts`` are ignored) and tagged with the
 monitors they match, as the batch monitors do by received day.
 
-* Exact: ``dropDuplicates`` on (hour, monitor, version, id) keeps one state entry per distinct
-  page view and version in each hour, then a count per (hour, monitor) runs in update mode. Since
-  rows are never dropped as late there is no watermark; state grows with the distinct keys, which
-  exact counting needs anyway.
+* Exact: each batch's distinct (hour, monitor, version, id) keys go to a table, from which the
+  hours of the touched days are counted again (:mod:`lakewatch.streaming.seen_views`).
 * Approximate: one HyperLogLog sketch (``hll_sketch_agg``, 2^14 buckets, about 0.8% standard
-  error) per (hour, monitor) over (version, id) pairs. A sketch holds at most a few KB of state
-  per group whatever the traffic, and small groups stay in its exact sparse modes. Repeated rows
+  error) per batch, hour and monitor over (version, id) pairs. A sketch holds at most a few KB
+  whatever the traffic, and small groups stay in its exact sparse modes. Repeated rows
   do not change a sketch, and merging sketches across batches gives the sketch of the union.
 
-Both upsert into an exactly-once log (:class:`~lakewatch.streaming.sinks.UpsertLog`). Passing
-``allowed_lateness`` (for example ``"3 days"``) sets a watermark on the hour: state of older
-hours is then dropped, and so are rows that arrive later than that.
+Neither keeps streaming state, and no row is ever dropped as late. Exact counts are upserted into an
+exactly-once log (:class:`~lakewatch.streaming.sinks.UpsertLog`); sketches are stored per batch and
+merged when read.
 """
 
 from __future__ import annotations
@@ -26,22 +24,15 @@ from lakewatch.functions import timeutil
 from lakewatch.operators import monitors as mon
 from lakewatch.sources import fs, tables
 from lakewatch.streaming import runner
+from lakewatch.streaming.seen_views import SeenViews
 from lakewatch.streaming.sinks import UpsertLog
 
 KEY = ["hour", "feature_id", "platform_id"]
 
 
-def tagged_by_hour(source: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
-    rows = source.where(F.col("ts").isNotNull())
-    tagged = mon.tag_monitors(rows, day=timeutil.utc_hour(F.col("ts")))
-    tagged = tagged.withColumnRenamed("report_date", "hour").where(F.col("page_view_id").isNotNull())
-    return tagged.withWatermark("hour", allowed_lateness) if allowed_lateness else tagged
-
-
-def exact_hourly_counts(source: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
-    tagged = tagged_by_hour(source, allowed_lateness)
-    distinct = tagged.dropDuplicates(["hour", "monitor_idx", "browser_version", "page_view_id"])
-    return distinct.groupBy("hour", "monitor_idx").agg(F.count("page_view_id").cast("long").alias("impressions"))
+def tagged_by_hour(rows: DataFrame) -> DataFrame:
+    tagged = mon.tag_monitors(rows.where(F.col("ts").isNotNull()), day=timeutil.utc_hour(F.col("ts")))
+    return tagged.where(F.col("page_view_id").isNotNull())
 
 
 def version_and_id(version, page_view_id):
@@ -49,44 +40,40 @@ def version_and_id(version, page_view_id):
     return F.concat(F.coalesce(F.concat(F.lit("v"), version), F.lit("n")), F.lit("\u0000"), page_view_id)
 
 
-def approx_hourly_counts(source: DataFrame, lg_config_k: int = 14, allowed_lateness: str | None = None) -> DataFrame:
-    tagged = tagged_by_hour(source, allowed_lateness)
+def hourly_sketches(rows: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """One sketch of the distinct (version, id) pairs per hour and monitor."""
     pair = version_and_id(F.col("browser_version"), F.col("page_view_id"))
-    sketches = tagged.groupBy("hour", "monitor_idx").agg(F.hll_sketch_agg(pair, lg_config_k).alias("sketch"))
-    estimate = F.hll_sketch_estimate("sketch").cast("double").alias("impressions_estimate")
-    return sketches.select("hour", "monitor_idx", estimate)
-
-
-def _labelled_writer(log: UpsertLog):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        log.write(mon.label_monitors(batch).withColumnRenamed("report_date", "hour"), batch_id)
-    return write
+    sketches = tagged_by_hour(rows).groupBy("report_date", "monitor_idx").agg(F.hll_sketch_agg(pair, lg_config_k).alias("sketch"))
+    return mon.label_monitors(sketches).withColumnRenamed("report_date", "hour")
 
 
-def _run(spark, data_dir, job, stream, output_dir, max_files_per_trigger) -> UpsertLog:
-    out = output_dir or fs.job_dir(spark, data_dir, job)
-    log = UpsertLog(f"{out}/sink", KEY)
+def _run(spark: SparkSession, data_dir: str, out: str, write, max_files_per_trigger: int | None) -> None:
     source = tables.read_stream(spark, data_dir, "pageview", max_files_per_trigger)
-    runner.run_to_end(runner.start(stream(source), _labelled_writer(log), f"{out}/checkpoint"))
-    return log
+    runner.run_to_end(runner.start(source, write, f"{out}/checkpoint"))
 
 
 def hourly_monitor_counts_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                                 max_files_per_trigger: int | None = None,
-                                 allowed_lateness: str | None = None) -> DataFrame:
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Exact hourly impressions of each monitor from page views read as a stream."""
-    log = _run(spark, data_dir, "hourly_monitor_counts_stream",
-               lambda source: exact_hourly_counts(source, allowed_lateness), output_dir, max_files_per_trigger)
+    out = output_dir or fs.job_dir(spark, data_dir, "hourly_monitor_counts_stream")
+    log, seen = UpsertLog(f"{out}/sink", KEY), SeenViews(f"{out}/seen_views")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = mon.label_monitors(seen.count_with(tagged_by_hour(batch), batch_id))
+        log.write(counts.withColumnRenamed("report_date", "hour"), batch_id)
+
+    _run(spark, data_dir, out, write, max_files_per_trigger)
     latest = log.read_latest(spark, "hour timestamp, feature_id string, platform_id string, impressions long")
     return latest.where(F.col("impressions") > 0).select(*KEY, "impressions")
 
 
 def approx_hourly_monitor_counts_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                                        max_files_per_trigger: int | None = None,
-                                        allowed_lateness: str | None = None) -> DataFrame:
-    """Approximate hourly impressions of each monitor, with a small sketch per hour and monitor."""
-    log = _run(spark, data_dir, "approx_hourly_monitor_counts_stream",
-               lambda source: approx_hourly_counts(source, allowed_lateness=allowed_lateness), output_dir,
-               max_files_per_trigger)
-    latest = log.read_latest(spark, "hour timestamp, feature_id string, platform_id string, impressions_estimate double")
-    return latest.select(*KEY, "impressions_estimate")
+                                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Approximate hourly impressions of each monitor, from one small sketch per batch and hour."""
+    out = output_dir or fs.job_dir(spark, data_dir, "approx_hourly_monitor_counts_stream")
+    log = UpsertLog(f"{out}/sketches", [*KEY, "batch_id"], snapshot_every=0)
+    _run(spark, data_dir, out, lambda batch, batch_id: log.write(hourly_sketches(batch), batch_id), max_files_per_trigger)
+    if not log.exists(spark):
+        return spark.createDataFrame([], "hour timestamp, feature_id string, platform_id string, impressions_estimate double")
+    merged = log.read_all(spark).groupBy(*KEY).agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select(*KEY, F.hll_sketch_estimate("sketch").cast("double").alias("impressions_estimate"))

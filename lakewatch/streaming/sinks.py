@@ -4,7 +4,7 @@ Each micro-batch writes its rows into its own ``batch_id=N`` partition with dyna
 overwrite. When a query restarts from its checkpoint, Structured Streaming replays an unfinished
 batch with the same id and the same input, so the replay overwrites exactly what the failed
 attempt may have written: nothing is lost or written twice. Readers see, per key, the row of the
-greatest batch id (``max_by`` in a hash aggregate, no sort).
+greatest batch id (``max_by``, combined on the map side).
 
 Every ``snapshot_every`` batches the latest rows are also written as a snapshot
 (``<path>_snapshots/snapshot_id=N``); readers start from the newest snapshot and add only the
@@ -28,18 +28,22 @@ class UpsertLog:
         self.key = list(key)
         self.snapshot_every = snapshot_every
         self.snapshot_path = f"{path}_snapshots"
+        self.marker_path = f"{path}_finished_snapshots"
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         self._write_partition(rows, "batch_id", batch_id, self.path)
         if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
             spark = rows.sparkSession
             self._write_partition(self._latest(spark, upto=batch_id), "snapshot_id", batch_id, self.snapshot_path)
+            # Readers trust a snapshot only once this marker says that all its files are in place.
+            marker = spark.createDataFrame([(batch_id,)], "finished long")
+            self._write_partition(marker, "snapshot_id", batch_id, self.marker_path)
 
     @staticmethod
     def _write_partition(rows: DataFrame, column: str, value: int, path: str) -> None:
         (
             rows.withColumn(column, F.lit(value).cast("long"))
-            .repartition(1)
+            .hint("rebalance")  # as many files as the batch's size asks for
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(column)
@@ -55,7 +59,7 @@ class UpsertLog:
     def _newest_snapshot(self, spark: SparkSession, upto: int | None) -> int | None:
         ids = [
             int(name.split("=", 1)[1])
-            for name in fs.list_names(spark, self.snapshot_path)
+            for name in fs.list_names(spark, self.marker_path)
             if name.startswith("snapshot_id=")
         ]
         ids = [i for i in ids if upto is None or i < upto]

@@ -7,6 +7,7 @@ deliberately broken JSON.
 from __future__ import annotations
 
 import json
+import re
 from datetime import datetime, timedelta
 
 from hypothesis import given, settings
@@ -171,3 +172,31 @@ def test_redelivery_burst_across_chunks_matches_brute_force(spark):
                 expected[r[0]] = (prev[0], round(gap, 6))
         groups[key] = r
     assert got == expected
+
+
+def test_text_after_the_object_is_malformed(spark):
+    bodies = [body() + " garbage", body() + body(), body() + "}", body() + ",0", body() + " \n"]
+    rows = [(i, T0, b, "QUEUED") for i, b in enumerate(bodies)]
+    decoded = runlog.decode(spark.createDataFrame(rows, schemas.RUN_LOG)).orderBy("record_id").collect()
+    assert [r.is_malformed for r in decoded] == [True, True, True, True, False]
+
+
+def test_each_body_is_parsed_once(spark, sf001):
+    plan = runs.triage_runs(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall("parse_?json", plan, re.IGNORECASE)) == 1
+
+
+def test_outputs_hold_only_the_current_log(spark, scratch):
+    first = [(1, T0, body(qid="q1"), "RUNNING"), (2, T0, body(qid="q2"), "RUNNING")]
+    write_tables(spark, scratch, pageview=[pv()], run_log=first)
+    assert runs.validate_run_log(spark, scratch, output_dir=f"{scratch}/v").count() == 2
+    runs.run_log_worker(spark, scratch, output_dir=f"{scratch}/w").collect()
+    ended = [(1, T0, body(qid="q1"), "RUNNING"), (3, T0 + timedelta(minutes=3), body(qid="q1"), "FAILED")]
+    write_tables(spark, f"{scratch}/later", pageview=[pv()], run_log=ended[1:])
+    assert runs.validate_run_log(spark, f"{scratch}/later", output_dir=f"{scratch}/v").count() == 1
+    still = [(4, T0 + timedelta(minutes=5), body(qid="q2"), "RUNNING")]
+    write_tables(spark, f"{scratch}/last", pageview=[pv()], run_log=ended + still)
+    runs.run_log_worker(spark, f"{scratch}/last", output_dir=f"{scratch}/w").collect()
+    requeued = spark.read.parquet(f"{scratch}/w/requeue")
+    newest = requeued.agg(F.max("run")).first()[0]
+    assert [r.query_execution_id for r in requeued.where(F.col("run") == newest).collect()] == ["q2"]

@@ -224,21 +224,40 @@ def test_ad_hoc_equals_daily_run_rows(spark, scratch):
     assert ad_hoc == daily.where("feature_id = 'olgil_epic' AND platform_id = 'android'").collect()
 
 
-def test_backfill_resumes_without_repeating(spark, scratch):
+def test_backfill_counts_late_rows_on_the_next_call(spark, scratch):
     epic = [ab("epic", True)]
     rows = [pv(f"p{i}", received_date=DAY + timedelta(days=i), ab_tests=epic) for i in range(5)]
+    last = DAY + timedelta(days=4)
     write_tables(spark, scratch, pageview=rows)
     kwargs = dict(result_store_path=f"{scratch}/store", outbox_path=f"{scratch}/box", chunk_days=2)
-    first = monitoring.monitor_backfill(spark, scratch, DAY, DAY + timedelta(days=4), **kwargs).collect()
-    again = monitoring.monitor_backfill(spark, scratch, DAY, DAY + timedelta(days=4), **kwargs).collect()
+    first = monitoring.monitor_backfill(spark, scratch, DAY, last, **kwargs).collect()
+    again = monitoring.monitor_backfill(spark, scratch, DAY, last, **kwargs).collect()
     assert sorted(first) == sorted(again) and len(first) == 25
-    monitoring.monitor_backfill(spark, scratch, DAY, DAY + timedelta(days=4), resume=False, **kwargs).collect()
-    progress = spark.read.parquet(f"{scratch}/store_progress")
-    assert progress.count() == progress.select("report_date").distinct().count() == 5
+    write_tables(spark, f"{scratch}/later", pageview=[*rows, pv("late", received_date=DAY, ab_tests=epic)])
+    later = monitoring.monitor_backfill(spark, f"{scratch}/later", DAY, last, **kwargs)
+    assert later.where("feature_id = 'olgil_epic' AND platform_id = 'android'").where(F.col("report_date") == DAY).first().actual == 2
     box = outbox.read_outbox(spark, f"{scratch}/box")
     assert box.count() == box.select("report_date", "feature_id", "platform_id", "kind").distinct().count()
 
 
+def test_backfill_resumes_a_run_that_stopped_midway(spark, scratch, monkeypatch):
+    write_tables(spark, scratch, pageview=[pv("p", ab_tests=[ab("epic", True)])])
+    kwargs = dict(result_store_path=f"{scratch}/store", outbox_path=f"{scratch}/box", chunk_days=2)
+    seen, store = [], monitoring._store_range
+
+    def stops_at_second(*args):
+        seen.append(args[2])
+        if len(seen) == 2:
+            raise RuntimeError("stopped")
+        return store(*args)
+
+    monkeypatch.setattr(monitoring, "_store_range", stops_at_second)
+    with pytest.raises(RuntimeError):
+        monitoring.monitor_backfill(spark, scratch, DAY, DAY + timedelta(days=3), **kwargs)
+    monitoring.monitor_backfill(spark, scratch, DAY, DAY + timedelta(days=3), **kwargs)
+    assert seen == [DAY, DAY + timedelta(days=2), DAY + timedelta(days=2)]
+
+
 def test_recheck_reads_only_the_store(spark, scratch):
     write_tables(spark, scratch, pageview=[pv("p1", ab_tests=[ab("epic", True)])])
     monitoring.result_store_write(spark, scratch, DAY, DAY, result_store_path=f"{scratch}/store")

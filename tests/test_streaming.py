@@ -6,15 +6,18 @@ Each stream must end with the rows of its batch counterpart, whatever the batch
 from __future__ import annotations
 
 import shutil
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakewatch.plans import runs, service
 from lakewatch.streaming import daily_monitor, error_alarm, monitor_counts, run_log_worker
+from tests.builders import DAY, pv, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, reference_sql, spark_rows
 from tests.conftest import duck_views
 
+DAY_START = datetime(2026, 9, 15, 10)
 SMALL_TABLES = ("monitor_checks", "custom_monitors")
 
 
@@ -139,16 +142,11 @@ def test_daily_and_hourly_streams_resume_with_new_files(spark, sf001, duck001, t
     assert alerts.count() == alerts.select("report_date", "feature_id", "platform_id", "kind").distinct().count()
 
 
-def test_hourly_stream_with_bounded_state_keeps_rows_within_the_bound(spark, split_dir, duck001, tmp_path):
-    # The batches are random splits that each span the whole month, so a bound longer than the
-    # month keeps every row.
-    streamed = monitor_counts.hourly_monitor_counts_stream(spark, split_dir, output_dir=str(tmp_path),
-                                                           max_files_per_trigger=1, allowed_lateness="40 days")
-    assert_matches_sql(streamed, duck001, reference_sql("hourly_monitor_counts_stream"), "bounded hourly stream")
-
-
-def test_daily_stream_with_bounded_state(spark, split_dir, duck001, tmp_path):
-    # Random splits span the whole month, so a bound longer than the month keeps every row.
-    streamed = daily_monitor.daily_monitor_stream(spark, split_dir, output_dir=str(tmp_path),
-                                                  max_files_per_trigger=1, allowed_lateness="40 days")
-    assert_matches_sql(streamed, duck001, reference_sql("daily_monitor_stream"), "bounded daily stream")
+def test_silent_monitors_fail_once_their_day_has_settled(spark, tmp_path):
+    rows = [pv("a", ts=DAY_START), pv("b", received_date=DAY + timedelta(days=3), ts=DAY_START + timedelta(days=3))]
+    write_tables(spark, str(tmp_path / "data"), pageview=rows)
+    out = str(tmp_path / "out")
+    verdicts = daily_monitor.daily_monitor_stream(spark, str(tmp_path / "data"), output_dir=out).collect()
+    assert verdicts and {(v.actual, v.is_acceptable) for v in verdicts} == {(0, False)}
+    assert DAY in {v.report_date for v in verdicts}
+    assert not spark.read.parquet(f"{out}/outbox").isEmpty()
