@@ -114,8 +114,9 @@ def align(item: np.ndarray, text: np.ndarray, first: int, edits: int) -> tuple[i
     found, end = banded_alignment(item, text, first - edits, 4 * edits + 2)
     if found > edits:
         return found, 0, 0
-    _, length = banded_alignment(item[::-1], text[:end][::-1], 0, edits)
-    return found, end - length, end
+    end = min(end, len(text))
+    _, length = banded_alignment(item[::-1], text[:end][::-1], -edits, 2 * edits)
+    return found, max(0, end - length), end
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05) -> DataFrame:

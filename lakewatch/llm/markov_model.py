@@ -24,6 +24,7 @@ END = CLASSES  # class of the token that closes a text
 END_WORD = -1  # its key among the word counts
 STRETCH = 64  # tokens between restarts of the recursion in training
 SLICE = 4 << 20
+INTERNAL = ("_row", "_n_tokens", "_common", "_count_log", "_state_log", "_rare")  # columns between the passes
 MOST_COMMON = 1_000_000  # words whose counts are broadcast; the rest are joined
 
 
@@ -198,18 +199,18 @@ def score_texts(docs: DataFrame, training: DataFrame, states: int = 8, rounds: i
             rare_words = pa.concat_arrays(columns[4]) if columns[4] else pa.array([], pa.list_(pa.int64()))
             ids = pa.array(np.arange(row, row + len(batch)), pa.int64())
             row += len(batch)
-            yield pa.RecordBatch.from_arrays([*batch.drop_columns(["text"]).columns, ids, *arrays, rare_words], names=[*[n for n in batch.schema.names if n != "text"], "row", "n_tokens", "common", "count_log", "state_log", "rare"])
+            yield pa.RecordBatch.from_arrays([*batch.drop_columns(["text"]).columns, ids, *arrays, rare_words], names=[*[n for n in batch.schema.names if n != "text"], *INTERNAL])
 
-    extra = "row long, n_tokens long, common long, count_log double, state_log double, rare array<long>"
+    extra = ", ".join(f"{n} {kind}" for n, kind in zip(INTERNAL, ("long", "long", "long", "double", "double", "array<long>"), strict=True))
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != "text"), extra])
     scored = saved(kept.mapInArrow(score, schema), "scored-texts")
     rare = (
-        scored.select("row", F.explode("rare").alias("word")).join(counts.where(F.col("n") < bar), "word")
-        .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_log"))
+        scored.select("_row", F.explode("_rare").alias("word")).join(counts.where(F.col("n") < bar), "word")
+        .groupBy("_row").agg(F.count("*").alias("_more"), F.sum(F.log10(F.col("n") + 1)).alias("_more_log"))
     )
-    count_log = F.col("count_log") + F.coalesce("more_log", F.lit(0.0))
+    count_log = F.col("_count_log") + F.coalesce("_more_log", F.lit(0.0))
     names = [n for n in kept.columns if n != "text"]
-    return scored.join(rare, "row", "left").select(
-        *names, "n_tokens", (F.col("common") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (count_log - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"), (count_log + F.col("state_log")).alias("score"),
+    return scored.join(rare, "_row", "left").select(
+        *names, F.col("_n_tokens").alias("n_tokens"), (F.col("_common") + F.coalesce("_more", F.lit(0))).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        (count_log - F.col("_n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"), (count_log + F.col("_state_log")).alias("score"),
     )
