@@ -4,10 +4,11 @@ Two texts link when their sets of word shingles have a Jaccard similarity of at
 Every pair that can reach it shares a key:
 
 - A *light* (small) set is keyed by all of its subsets of the fixed sizes that a link needs.
-- A *heavy* (large) set is cut into segments by hash range, more segments than a linked pair can
-  have differing shingles, so one segment is equal in both. Each segment is an inverted list of
-  the sets holding exactly it. A passage that many texts share rarely fills a segment, so it does
-  not lengthen the lists.
+- A *heavy* (large) set is cut by hash range into groups of three segments. There are more than half
+  as many groups as a linked pair can have differing shingles, so some group has at most one of them
+  and two of its segments are equal in both. Each pair of segments is an inverted list of the sets
+  holding exactly it. A passage that many texts share rarely fills two segments, so it does not
+  lengthen the lists. Some groups are spare, and for each of them a set leaves out its emptiest pairs.
 
 The size at which enumeration costs more keys than segments is the boundary. Sets that share a key
 form families; inside a family the exact similarity decides. Copies of one set travel once, and
@@ -43,8 +44,8 @@ class Scheme:
         while self.tops[-1] < 1 << 40:
             self.tops.append((self.tops[-1] + 1) * 100 // percent)
         differing = [2 * top * (100 - percent) // (100 + percent) for top in self.tops]
-        self.spare = [2 + d // 20 for d in differing]
-        self.parts = [d + 1 + s for d, s in zip(differing, self.spare, strict=True)]
+        self.spare = [1 + d // 16 for d in differing]
+        self.groups = [d // 2 + 1 + s for d, s in zip(differing, self.spare, strict=True)]
         self.light = 0
         while self._subsets(self.light + 1) <= self._segments(self.light + 1):
             self.light += 1
@@ -64,7 +65,7 @@ class Scheme:
 
     def _segments(self, size: int) -> int:
         c = self.size_class(size)
-        return self.parts[c] + self.parts[c + 1]
+        return 3 * (self.groups[c] + self.groups[c + 1])
 
     def keys(self, shingles: np.ndarray) -> np.ndarray:
         """64-bit keys of a sorted, non-empty shingle set."""
@@ -80,14 +81,14 @@ class Scheme:
             sums = np.zeros(size + 1, dtype=np.uint64)
             np.cumsum(shingles, out=sums[1:])
             for tag in (c, c + 1):
-                parts = self.parts[tag]
-                edges = np.searchsorted(shingles, _range_starts(parts))
-                edges = np.append(edges, size)
-                held = np.flatnonzero(edges[1:] > edges[:-1])
-                if parts - len(held) > self.spare[tag]:  # a link may rest on empty segments alone
-                    held = np.arange(parts)
-                segment = sums[edges[held + 1]] - sums[edges[held]]
-                out.append(segment ^ mix(held.astype(np.uint64) + np.uint64(tag << 40)))
+                edges = np.append(np.searchsorted(shingles, _range_starts(3 * self.groups[tag])), size)
+                segment, count = np.diff(sums[edges]).reshape(-1, 3), np.diff(edges).reshape(-1, 3)
+                pair = (segment.sum(axis=1, keepdims=True) - segment).ravel()
+                held = count.sum(axis=1, keepdims=True) - count
+                # Only spare groups hold a pair below this size, so a link always keeps a common pair.
+                least = np.partition(held.min(axis=1), self.spare[tag])[self.spare[tag]]
+                kept = np.flatnonzero(held.ravel() >= least)
+                out.append(pair[kept] ^ mix(kept.astype(np.uint64) + np.uint64(tag << 40)))
         return mix(np.concatenate(out))
 
 
@@ -173,32 +174,42 @@ def _candidate_edges(docs: DataFrame, words: int, percent: int, ranges: int) ->
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Index of the first member of each set's component under exact Jaccard links."""
-    root = np.arange(len(sets))
-    flat = np.unique(np.concatenate(sets), return_inverse=True)[1] if sets else np.zeros(0, int)
-    sizes = np.array([len(s) for s in sets])
+    """Index of the first member of each non-empty set's component under exact Jaccard links.
+
+    A set meets the others through the inverted lists of its shingles or through a scan of the sets
+    that no component holds yet, whichever reads less: copies leave little to scan, and sets that
+    share little have short lists.
+    """
+    count = len(sets)
+    root, free = np.arange(count), np.ones(count, dtype=bool)
+    flat = np.unique(np.concatenate(sets), return_inverse=True)[1] if count else np.zeros(0, int)
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
     starts = np.concatenate([[0], np.cumsum(sizes)])
-    mark = np.zeros(int(flat.max()) + 1 if len(flat) else 0, dtype=np.int32)
-    left = np.arange(len(sets))
-    left_flat = flat
-    while len(left):
-        first, waiting = left[0], [left[0]]
-        fresh = np.zeros(len(left), dtype=bool)
-        fresh[0] = True
+    holders = np.repeat(root, sizes)[np.argsort(flat, kind="stable")]
+    lists = np.concatenate([[0], np.cumsum(np.bincount(flat))])
+    mark = np.zeros(len(lists), dtype=np.int32)
+    left, left_flat = root.copy(), flat
+    for first in range(count):
+        waiting = [first] if free[first] else []
+        free[first] = False
         while waiting:
-            if fresh.any():
-                left_flat = left_flat[np.repeat(~fresh, sizes[left])]
-                left = left[~fresh]
-            if not len(left):
-                break
             one = waiting.pop()
             own = flat[starts[one] : starts[one + 1]]
-            mark[own] = 1
-            common = np.add.reduceat(mark[left_flat], np.concatenate([[0], np.cumsum(sizes[left])[:-1]]))
-            mark[own] = 0
-            fresh = 100 * common >= percent * (sizes[left] + len(own) - common)
-            found = left[fresh]
-            root[found] = first
+            lengths = lists[own + 1] - lists[own]
+            if lengths.sum() < len(left_flat):
+                at = np.arange(lengths.sum()) + np.repeat(lists[own] - np.cumsum(lengths) + lengths, lengths)
+                common = np.bincount(holders[at], minlength=count)
+                near = np.flatnonzero(free & (common > 0))
+                common = common[near]
+            else:
+                left_flat, left = left_flat[np.repeat(free[left], sizes[left])], left[free[left]]
+                if not len(left):
+                    continue
+                mark[own] = 1
+                near, common = left, np.add.reduceat(mark[left_flat], np.cumsum(sizes[left]) - sizes[left])
+                mark[own] = 0
+            found = near[100 * common >= percent * (sizes[near] + len(own) - common)]
+            root[found], free[found] = first, False
             waiting.extend(found.tolist())
     return root
 

@@ -61,6 +61,28 @@ def test_near_duplicates_match_every_pair_compared(docs, n, percent):
     assert got == plain_components([(r.doc_id, r.text) for r in docs.collect()], n, percent)
 
 
+def test_linked_sets_share_a_key_and_groups_match_every_pair_compared():
+    draw = np.random.default_rng(6)
+    sets = []
+    for size in [*range(1, 60), 90, 200, 700, 3000]:
+        base = draw.integers(0, 2**64, size, dtype=np.uint64)
+        for changed in (0, size // 9, size // 9, size // 5):
+            other = base.copy()
+            other[draw.permutation(size)[:changed]] = draw.integers(0, 2**64, changed, dtype=np.uint64)
+            sets.append(np.unique(other[: size - int(draw.integers(0, 1 + size // 20))]))
+    for percent in (80, 85):
+        plan, group = near_duplicates.scheme(percent), list(range(len(sets)))
+        keys = [set(plan.keys(s).tolist()) for s in sets]
+        for i in range(len(sets)):
+            for j in range(i):
+                common = len(np.intersect1d(sets[i], sets[j]))
+                if 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
+                    assert keys[i] & keys[j]
+                    low, high = sorted((group[i], group[j]))
+                    group = [low if g == high else g for g in group]
+        assert near_duplicates.linked_groups(sets, percent).tolist() == group
+
+
 def test_nearest_neighbours_reach_the_plain_search(spark):
     draw = np.random.default_rng(4)
     vectors = draw.normal(size=(1500, 16)).astype(np.float32) * draw.uniform(0.5, 2, (1500, 1)).astype(np.float32)
