@@ -31,7 +31,7 @@ from lakewatch.llm.components import connected_components
 from lakewatch.llm.storage import saved
 from lakewatch.llm.words import mix, shingle_sets
 
-KEYS_PER_RANGE = 4_000_000  # keys gathered by one task
+MOST_KEYS = 2_000_000  # keys that a task holds at a time
 SHINGLES_PER_BLOCK = 2_000_000  # shingles of one family compared in one task
 
 
@@ -67,6 +67,11 @@ class Scheme:
         c = self.size_class(size)
         return 3 * (self.groups[c] + self.groups[c + 1])
 
+    def most_keys(self, size: int) -> int:
+        """A bound on the number of keys of a set of ``size`` shingles."""
+        light = self._subsets(size) if size <= self.light else 0
+        return light + (self._segments(size) if size * 100 // self.percent > self.light else 0)
+
     def keys(self, shingles: np.ndarray) -> np.ndarray:
         """64-bit keys of a sorted, non-empty shingle set."""
         size, out = len(shingles), []
@@ -126,44 +131,51 @@ def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
 
 
-def shingle_summaries(docs: DataFrame, words: int) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles`` and ``set_key``, equal for equal sets."""
+def shingle_summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_shingles``, ``set_key``, equal for equal sets, and
+    ``most_keys``, a bound on the keys that its set gets."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bound = lru_cache(maxsize=65536)(scheme(percent).most_keys)
         for batch in batches:
-            found = [(len(s), _set_key(s)) for s in shingle_sets(batch["text"], words)]
+            found = [(len(s), _set_key(s), bound(len(s))) for s in shingle_sets(batch["text"], words)]
+            columns = list(zip(*found, strict=True)) or [[]] * 3
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].cast(pa.int64()), pa.array([n for n, _ in found], pa.int64()), pa.array([k for _, k in found], pa.int64())],
-                names=["doc_id", "n_shingles", "set_key"],
+                [batch["doc_id"].cast(pa.int64()), *(pa.array(c, pa.int64()) for c in columns)],
+                names=["doc_id", "n_shingles", "set_key", "most_keys"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(summarise, "doc_id long, n_shingles long, set_key long")
+    return docs.select("doc_id", "text").mapInArrow(summarise, "doc_id long, n_shingles long, set_key long, most_keys long")
 
 
 def _candidate_edges(docs: DataFrame, words: int, percent: int, ranges: int) -> DataFrame:
     """Edges between sets that share a key: ``a``, ``b`` as set keys."""
 
+    def by_range(held: dict[int, np.ndarray]) -> pa.RecordBatch:
+        sets = np.repeat(np.fromiter(held, np.int64, len(held)), [len(k) for k in held.values()])
+        keys, hubs, a, b = _link_to_first(np.concatenate(list(held.values())), sets)
+        cuts = np.append(np.searchsorted(keys, _range_starts(ranges)), len(keys))
+        ecuts = np.linspace(0, len(a), ranges + 1).astype(int)
+        filled = np.flatnonzero((np.diff(cuts) > 0) | (np.diff(ecuts) > 0))
+        columns = [[_packed(c[at[r] : at[r + 1]]) for r in filled] for c, at in ((keys, cuts), (hubs, cuts), (a, ecuts), (b, ecuts))]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(filled, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], names=["range", "keys", "sets", "a", "b"]
+        )
+
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plan = scheme(percent)
         for batch in batches:
-            seen: dict[int, np.ndarray] = {}
+            held: dict[int, np.ndarray] = {}
+            count = 0
             for s in shingle_sets(batch["text"], words):
-                if len(s) and (key := _set_key(s)) not in seen:
-                    seen[key] = plan.keys(s)
-            if not seen:
-                continue
-            sets = np.repeat(np.fromiter(seen, np.int64, len(seen)), [len(k) for k in seen.values()])
-            keys, hubs, a, b = _link_to_first(np.concatenate(list(seen.values())), sets)
-            cuts = np.searchsorted(keys, _range_starts(ranges)).tolist() + [len(keys)]
-            ecuts = np.linspace(0, len(a), ranges + 1).astype(int).tolist()
-            rows = [
-                (r, _packed(keys[cuts[r] : cuts[r + 1]]), _packed(hubs[cuts[r] : cuts[r + 1]]), _packed(a[ecuts[r] : ecuts[r + 1]]), _packed(b[ecuts[r] : ecuts[r + 1]]))
-                for r in range(ranges)
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 4), strict=True)],
-                names=["range", "keys", "sets", "a", "b"],
-            )
+                if len(s) and (key := _set_key(s)) not in held:
+                    held[key] = plan.keys(s)
+                    count += len(held[key])
+                if count >= MOST_KEYS:
+                    yield by_range(held)
+                    held, count = {}, 0
+            if held:
+                yield by_range(held)
 
     def gather(table: pa.Table) -> pa.Table:
         _, _, a, b = _link_to_first(_joined(table["keys"], np.uint64), _joined(table["sets"], np.int64))
@@ -222,9 +234,9 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     without words has no shingles and stays alone; repeated rows are copies of each other; an empty
     table gives no rows. Sets are told apart by 64-bit hashes.
     """
-    summaries = saved(shingle_summaries(docs, words), "shingle-sets")
-    total = summaries.agg(F.sum("n_shingles")).first()[0] or 0
-    edges = _candidate_edges(docs, words, percent, 1 + total // 2 // KEYS_PER_RANGE)
+    summaries = saved(shingle_summaries(docs, words, percent), "shingle-sets")
+    total = summaries.agg(F.sum("most_keys")).first()[0] or 0
+    edges = _candidate_edges(docs, words, percent, 1 + total // MOST_KEYS)
     families = connected_components(edges).withColumnRenamed("node", "set_key")
 
     # One document for each distinct set of a family brings the shingles.

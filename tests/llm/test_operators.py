@@ -61,6 +61,14 @@ def test_near_duplicates_match_every_pair_compared(docs, n, percent):
     assert got == plain_components([(r.doc_id, r.text) for r in docs.collect()], n, percent)
 
 
+def test_keys_split_over_many_ranges_link_the_same_sets(docs):
+    edges = [
+        near_duplicates.connected_components(near_duplicates._candidate_edges(docs, 1, 80, ranges)).orderBy("node").collect()
+        for ranges in (1, 50)
+    ]
+    assert edges[0] == edges[1] != []
+
+
 def test_linked_sets_share_a_key_and_groups_match_every_pair_compared():
     draw = np.random.default_rng(6)
     sets = []
@@ -73,6 +81,7 @@ def test_linked_sets_share_a_key_and_groups_match_every_pair_compared():
     for percent in (80, 85):
         plan, group = near_duplicates.scheme(percent), list(range(len(sets)))
         keys = [set(plan.keys(s).tolist()) for s in sets]
+        assert all(len(plan.keys(s)) <= plan.most_keys(len(s)) for s in sets)
         for i in range(len(sets)):
             for j in range(i):
                 common = len(np.intersect1d(sets[i], sets[j]))
