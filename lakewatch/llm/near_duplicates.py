@@ -119,8 +119,24 @@ def _link_to_first(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.n
     head[1:] = keys[1:] != keys[:-1]
     hub = sets[head][np.cumsum(head) - 1]
     other = sets != hub
-    edges = np.unique(np.stack([sets[other], hub[other]]), axis=1) if other.any() else np.zeros((2, 0), np.int64)
-    return keys[head], sets[head], edges[0], edges[1]
+    return keys[head], sets[head], sets[other], hub[other]
+
+
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest edges that connect what ``a`` and ``b`` connect: one from each node to the
+    smallest that it reaches."""
+    nodes, flat = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = flat[: len(a)], flat[len(a) :]
+    root = np.arange(len(nodes))
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, further := root[root]):
+            root = further
+        a, b = root[a], root[b]
+        apart = a != b
+        a, b = a[apart], b[apart]
+    moved = np.flatnonzero(root != np.arange(len(nodes)))
+    return nodes[moved], nodes[root[moved]]
 
 
 def _packed(array: np.ndarray) -> bytes:
@@ -153,7 +169,8 @@ def _candidate_edges(docs: DataFrame, words: int, percent: int, ranges: int) ->
 
     def by_range(held: dict[int, np.ndarray]) -> pa.RecordBatch:
         sets = np.repeat(np.fromiter(held, np.int64, len(held)), [len(k) for k in held.values()])
-        keys, hubs, a, b = _link_to_first(np.concatenate(list(held.values())), sets)
+        keys, hubs, *edges = _link_to_first(np.concatenate(list(held.values())), sets)
+        a, b = stars(*edges)
         cuts = np.append(np.searchsorted(keys, _range_starts(ranges)), len(keys))
         ecuts = np.linspace(0, len(a), ranges + 1).astype(int)
         filled = np.flatnonzero((np.diff(cuts) > 0) | (np.diff(ecuts) > 0))
@@ -179,7 +196,8 @@ def _candidate_edges(docs: DataFrame, words: int, percent: int, ranges: int) ->
 
     def gather(table: pa.Table) -> pa.Table:
         _, _, a, b = _link_to_first(_joined(table["keys"], np.uint64), _joined(table["sets"], np.int64))
-        return pa.table({"a": np.concatenate([a, _joined(table["a"], np.int64)]), "b": np.concatenate([b, _joined(table["b"], np.int64)])})
+        a, b = stars(np.concatenate([a, _joined(table["a"], np.int64)]), np.concatenate([b, _joined(table["b"], np.int64)]))
+        return pa.table({"a": a, "b": b})
 
     packed = docs.select("text").mapInArrow(spread, "range int, keys binary, sets binary, a binary, b binary")
     return packed.groupBy("range").applyInArrow(gather, "a long, b long").distinct()

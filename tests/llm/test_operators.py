@@ -69,6 +69,18 @@ def test_keys_split_over_many_ranges_link_the_same_sets(docs):
     assert edges[0] == edges[1] != []
 
 
+def test_stars_connect_the_same_nodes_with_fewest_edges():
+    draw = np.random.default_rng(3)
+    for nodes, edges in ((5, 0), (10, 6), (200, 150), (300, 2000)):
+        a, b = draw.integers(-nodes, nodes, (2, edges))
+        group = {n: n for n in range(-nodes, nodes)}
+        for x, y in zip(a.tolist(), b.tolist(), strict=True):
+            low, high = sorted((group[x], group[y]))
+            group = {n: low if g == high else g for n, g in group.items()}
+        found = near_duplicates.stars(a, b)
+        assert dict(zip(*(f.tolist() for f in found), strict=True)) == {n: g for n, g in group.items() if n != g}
+
+
 def test_linked_sets_share_a_key_and_groups_match_every_pair_compared():
     draw = np.random.default_rng(6)
     sets = []
