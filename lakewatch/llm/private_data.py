@@ -10,7 +10,7 @@ the rules and removes none.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 KINDS = ("email", "ip", "card", "phone")
 LONGEST = 15  # tokens in a span
-PASSAGE_TOKENS = 400  # a longer passage is decoded in stretches
+TOKENS_AT_ONCE = 400  # starts whose segment features are held together
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -105,11 +105,15 @@ def span_features(text: str, start: int, end: int) -> list[float]:
     ]
 
 
-def passage_segments(text: str) -> tuple[list[int], list[tuple[int, int]], np.ndarray]:
-    """Token edges of a passage, its candidate segments (first and last edge), and their features."""
-    edges = [0, *(m.end() for m in _TOKEN.finditer(text))]
+def token_edges(text: str) -> list[int]:
+    return [0, *(m.end() for m in _TOKEN.finditer(text))]
+
+
+def passage_segments(text: str, edges: list[int], first: int, last: int) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Candidate segments (first and last edge) that start at the edges ``first`` to ``last``, end
+    exclusive, and their features. They may end past ``last``."""
     found, features = [], []
-    for i in range(len(edges) - 1):
+    for i in range(first, min(last, len(edges) - 1)):
         head = text[edges[i]]
         if not (head.isalnum() or head in "+("):
             continue
@@ -120,28 +124,40 @@ def passage_segments(text: str) -> tuple[list[int], list[tuple[int, int]], np.nd
             if span[-1].isalnum() and ("@" in span or sum("0" <= c <= "9" for c in span) >= 4):
                 found.append((i, j))
                 features.append(span_features(text, edges[i], edges[j]))
-    return edges, found, np.array(features)
-
-
-def best_segments(tokens: int, segments: list[tuple[int, int]], scores: np.ndarray) -> list[tuple[int, int, int]]:
-    """The highest-scoring set of non-overlapping (segment, kind) choices; other tokens score 0."""
-    ending: dict[int, list[int]] = {}
-    for k, (_, j) in enumerate(segments):
-        ending.setdefault(j, []).append(k)
-    kinds = scores.argmax(axis=1) if len(segments) else []
-    best, came = [0.0] * (tokens + 1), [-1] * (tokens + 1)
-    for j in range(1, tokens + 1):
-        best[j] = best[j - 1]
-        for k in ending.get(j, ()):
-            if (score := best[segments[k][0]] + scores[k, kinds[k]]) > best[j]:
-                best[j], came[j] = score, k
+    return found, np.array(features)
+
+
+def best_segments(tokens: int, scored: Iterable[tuple[list[tuple[int, int]], np.ndarray]]) -> list[tuple[int, int, int]]:
+    """The highest-scoring set of non-overlapping (segment, kind) choices; other tokens score 0.
+
+    ``scored`` gives segments by their start, piece by piece, with a score for each kind. Only the
+    best way to reach each edge is held.
+    """
+    best, came = [0.0] + [-np.inf] * tokens, [None] * (tokens + 1)
+    at = 0
+
+    def advance(to: int) -> None:
+        nonlocal at
+        while at < to:
+            at += 1
+            if best[at - 1] >= best[at]:
+                best[at], came[at] = best[at - 1], None
+
+    for segments, scores in scored:
+        if segments:
+            for (i, j), kind, score in zip(segments, scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist(), strict=True):
+                advance(i)
+                if best[i] + score > best[j]:
+                    best[j], came[j] = best[i] + score, (i, kind)
+    advance(tokens)
     out, j = [], tokens
     while j > 0:
-        if came[j] < 0:
+        if came[j] is None:
             j -= 1
         else:
-            out.append((*segments[came[j]], int(kinds[came[j]])))
-            j = segments[came[j]][0]
+            i, kind = came[j]
+            out.append((i, j, kind))
+            j = i
     return out[::-1]
 
 
@@ -151,19 +167,19 @@ class SpanModel:
     def __init__(self, weights: np.ndarray):
         self.weights = weights
 
+    def _scored(self, text: str, edges: list[int]) -> Iterator[tuple[list[tuple[int, int]], np.ndarray]]:
+        for k in range(0, len(edges) - 1, TOKENS_AT_ONCE):
+            segments, features = passage_segments(text, edges, k, k + TOKENS_AT_ONCE)
+            yield segments, features @ self.weights if segments else features
+
     def spans(self, text: str) -> list[tuple[int, int, int]]:
         found = []
         for passage in _PASSAGE.finditer(text):
             if passage.end() - passage.start() < 7:
                 continue
-            tokens = [passage.start(), *(m.end() for m in _TOKEN.finditer(text, passage.start(), passage.end()))]
-            for k in range(0, len(tokens) - 1, PASSAGE_TOKENS):
-                base = tokens[k]
-                part = text[base : tokens[min(k + PASSAGE_TOKENS, len(tokens) - 1)]]
-                edges, segments, features = passage_segments(part)
-                if segments:
-                    chosen = best_segments(len(edges) - 1, segments, features @ self.weights)
-                    found += [(base + edges[i], kind, base + edges[j]) for i, j, kind in chosen]
+            edges = token_edges(passage[0])
+            chosen = best_segments(len(edges) - 1, self._scored(passage[0], edges))
+            found += [(passage.start() + edges[i], kind, passage.start() + edges[j]) for i, j, kind in chosen]
         return found
 
 
@@ -175,7 +191,8 @@ def train_span_model(examples: list[tuple[str, list[tuple[int, int, int]]]], rou
     """
     data = []
     for text, spans in examples:
-        edges, segments, features = passage_segments(text)
+        edges = token_edges(text)
+        segments, features = passage_segments(text, edges, 0, len(edges))
         places = {e: i for i, e in enumerate(edges)}
         wanted = {(places.get(s), places.get(e)): kind for s, kind, e in spans}
         if segments:

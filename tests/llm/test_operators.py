@@ -151,6 +151,10 @@ def test_private_data_next_to_each_other_is_told_apart():
     assert private_data.rule_spans(text) == []
     assert [(text[s:e], k) for s, k, e in private_data.private_spans(text, model)[1]] == [(phones[0], 3), (cards[0], 2)]
     assert private_data.private_spans("order 4111111111111112 x", model) == ([], [])
+    many = [phones[0], cards[0]] * 120  # a line of several hundred tokens
+    line = " ".join(many)
+    assert private_data.rule_spans(line) == []
+    assert [line[s:e] for s, _, e in private_data.private_spans(line, model)[1]] == many
     assert private_data.redact("a b c", [(2, 3, "email")]) == "a [EMAIL] c"
 
 
