@@ -232,7 +232,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             best = scores.argmax(axis=1) if names else np.zeros(len(scores), int)
             top = 1 / np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -700)).sum(axis=1) if names else counts * 0.0
             letters = (counts > 0) & bool(names)
-            for i in np.flatnonzero(letters & (counts < 50)).tolist():  # bytes past ASCII need not be letters
+            plain = pc.fill_null(pc.match_substring_regex(batch["text"], "[A-Za-z]"), False).to_numpy(zero_copy_only=False)
+            for i in np.flatnonzero(letters & ~plain).tolist():  # bytes past ASCII need not be letters
                 letters[i] = any(map(str.isalpha, batch["text"][i].as_py()))
             labels = [names[b] if ok else "und" for b, ok in zip(best.tolist(), letters.tolist(), strict=True)]
             columns = [*batch.columns, pa.array(labels, pa.string()), pa.array(np.where(letters, top, 0.0), pa.float64())]

@@ -203,9 +203,9 @@ def test_languages_are_told_apart(spark):
     samples = {"en": "the weather was good and they went with the others", "de": "das wetter war gut und sie gingen mit den anderen über"}
     rows = [(k, t, lang) for k in range(5) for lang, t in samples.items()] + [(90, None, "en"), (91, "text", None)]
     model = language.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), file)
-    tests = ["They were good with the others", "Sie waren gut mit den anderen", "123 ... !", "", None, "—" * 5]
+    tests = ["They were good with the others", "Sie waren gut mit den anderen", "123 ... !", "", None, "—" * 5, "— ╬ ٣ " * 200, "— " * 200 + "über den anderen"]
     found = language.identify_languages(spark.createDataFrame(list(enumerate(tests)), "doc_id long, text string"), model)
-    assert [r.lang_pred for r in found.orderBy("doc_id").collect()] == ["en", "de", "und", "und", "und", "und"]
+    assert [r.lang_pred for r in found.orderBy("doc_id").collect()] == ["en", "de", "und", "und", "und", "und", "und", "de"]
 
 
 def test_packing_round_trip(docs):
