@@ -3,6 +3,8 @@
 The centroids stay in memory with a graph of their neighbours; the vectors lie in posting lists on
 Spark. A vector near a boundary is replicated to every list whose centroid is almost as close as
 the nearest one, and a query reads only the lists within a distance ratio of its nearest centroid.
+The ratio is measured on the table: some queries are compared with every vector, and it is set so
+that the lists within it hold nearly all of their true neighbours.
 Largest inner product becomes smallest distance by one more component that gives all vectors the
 same length.
 """
@@ -23,7 +25,8 @@ MOST_LISTS = 8192
 LIST_SIZE = 200  # vectors a list is meant to hold; more lists than MOST_LISTS are never made
 DEGREE, BEAM = 16, 24
 REPLICAS, REPLICA_RATIO = 4, 1.10
-PROBES, PROBE_RATIO = 48, 1.40
+PROBES, PROBE_RATIO = 48, 1.40  # lists that are read in any case, if they are that close
+RECALL, MEASURED_QUERIES = 0.95, 200  # share of the true neighbours to reach, and queries that measure it
 VECTORS_PER_BLOCK, QUERIES_PER_BLOCK = 20_000, 4_000
 
 
@@ -94,6 +97,18 @@ class CentroidGraph:
             lists.append(beam[row, column])
         return np.concatenate(rows or [[]]).astype(np.int64), np.concatenate(lists or [[]]).astype(np.int64)
 
+    def relative_distances(self, points: np.ndarray) -> np.ndarray:
+        """Squared distance of each query to every centroid, as a multiple of the smallest."""
+        gaps = np.maximum(self._distances(points), 1e-12)
+        return gaps / gaps.min(axis=1, keepdims=True)
+
+    def probed(self, points: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+        """(query, centroid) pairs to read: all within ``ratio``, and the nearest few within PROBE_RATIO."""
+        far = self.relative_distances(points)
+        few = min(PROBES, far.shape[1]) - 1
+        last = np.minimum(np.partition(far, few, axis=1)[:, few], PROBE_RATIO**2)
+        return np.nonzero(far <= np.maximum(last, ratio**2)[:, None])
+
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(column, pa.ChunkedArray):
@@ -111,6 +126,35 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.where(F.size("embedding") == (usual.n if usual else 0))
 
 
+def measured_ratio(copies: DataFrame, stored: DataFrame, wanted: DataFrame, graph: CentroidGraph, count: int) -> float:
+    """Distance ratio whose lists hold the share RECALL of some queries' true neighbours."""
+    some = wanted.select("rep", "embedding").orderBy(F.xxhash64("rep"), "rep").limit(MEASURED_QUERIES).toArrow()
+    if not some.num_rows:
+        return 1.0
+    asks, points = some["rep"].to_numpy(), _matrix(some["embedding"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                ids = batch["rep"].to_numpy()
+                scores = points.astype(np.float64) @ _matrix(batch["embedding"]).astype(np.float64).T
+                scores[asks[:, None] == ids] = -np.inf
+                most = min(count, len(ids))
+                bar = np.partition(scores, -most, axis=1)[:, -most]
+                q, v = np.nonzero((scores >= bar[:, None]) & np.isfinite(scores))
+                yield pa.RecordBatch.from_arrays([pa.array(q), pa.array(ids[v]), pa.array(scores[q, v])], names=["query", "rep", "score"])
+
+    hits = copies.select("rep", "embedding").mapInArrow(compare, "query long, rep long, score double")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "rep")
+    true = hits.withColumn("n", F.row_number().over(order)).where(F.col("n") <= count).select("query", "rep")
+    held = stored.select("rep", "list").join(F.broadcast(true), "rep").toPandas()
+    if held.empty:
+        return 1.0
+    held["far"] = graph.relative_distances(graph.as_queries(points))[held["query"], held["list"]]
+    needed = np.sort(held.groupby(["query", "rep"])["far"].min().to_numpy())
+    return float(np.sqrt(needed[int(np.ceil(RECALL * len(needed))) - 1])) * (1 + 1e-5)
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFrame:
     """For each query the ``count`` vectors with the largest inner product, other than itself.
 
@@ -137,22 +181,28 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20)
     lists = int(min(MOST_LISTS, max(1, stats.n // LIST_SIZE)))
     graph = spark.sparkContext.broadcast(CentroidGraph(_matrix(sample["embedding"]), lists, stats.longest * (1 + 1e-6)))
 
-    def assign(asking: bool):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = graph.value
-            for batch in batches:
-                matrix = _matrix(batch["embedding"])
-                points = own.as_queries(matrix) if asking else own.lifted(matrix)
-                row, near = own.search(points, *((PROBES, PROBE_RATIO) if asking else (REPLICAS, REPLICA_RATIO))) if len(batch) else ([], [])
-                chosen = batch.take(pa.array(row, pa.int64()))
-                yield pa.RecordBatch.from_arrays([pa.array(near, pa.int64()), *chosen.columns], names=["list", "rep", "embedding"])
+    def listed(near: np.ndarray, row: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(near, pa.int64()), *batch.take(pa.array(row, pa.int64())).columns], names=["list", "rep", "embedding"])
 
-        return run
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                row, near = graph.value.search(graph.value.lifted(_matrix(batch["embedding"])), REPLICAS, REPLICA_RATIO)
+                yield listed(near, row, batch)
 
     schema = "list long, rep long, embedding array<float>"
-    stored = saved(copies.select("rep", "embedding").mapInArrow(assign(False), schema), "posting-lists")
+    stored = saved(copies.select("rep", "embedding").mapInArrow(assign, schema), "posting-lists")
     wanted = copies.join(asked.select("rep").distinct(), "rep", "left_semi")
-    probes = saved(wanted.select("rep", "embedding").mapInArrow(assign(True), schema), "probes")
+    ratio = measured_ratio(copies, stored, wanted, graph.value, count)
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), 128):
+                part = batch.slice(first, 128)
+                row, near = graph.value.probed(graph.value.as_queries(_matrix(part["embedding"])), ratio)
+                yield listed(near, row, part)
+
+    probes = saved(wanted.select("rep", "embedding").mapInArrow(probe, schema), "probes")
 
     # Long lists and lists with many queries are cut into blocks; the table of blocks has a row a list.
     blocks = F.broadcast(

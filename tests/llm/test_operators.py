@@ -122,6 +122,19 @@ def test_nearest_neighbours_reach_the_plain_search(spark):
     assert right >= 0.9 * 75 * 20
 
 
+def test_nearest_neighbours_are_found_among_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 20)  # 600 lists
+    vectors = np.random.default_rng(5).normal(size=(12_000, 64)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id % 40 = 0"), 20).toPandas()
+    scores = vectors[::40] @ vectors.T
+    scores[np.arange(300), np.arange(300) * 40] = -np.inf
+    nearest = np.argsort(-scores, axis=1)[:, :20]
+    right = sum(len(set(nearest[q // 40]) & set(own.vec_id)) for q, own in found.groupby("query_id"))
+    assert right >= 0.9 * 300 * 20
+
+
 def test_benchmark_items_are_found_with_few_edits(spark):
     item, other = " ".join(words(7, 40)), " ".join(words(8, 40))
     texts = [f"Before. {item.upper()}! After", item[:60] + "#" + item[62:], " ".join(words(9, 200)), None, "é" * 50 + " " + item, item[: len(item) // 2]]
