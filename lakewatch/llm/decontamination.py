@@ -3,12 +3,14 @@
 An item of n bytes that occurs with at most k edits shares at least n - q + 1 - k q of its q-grams
 with the text, all on diagonals (text position minus item position) within k of each other. Shared
 q-grams are counted in overlapping bands of diagonals; bands that reach the bound are verified by a
-banded alignment of the whole item. Texts are compared in lower case, with every run of characters
+banded alignment of the whole item. The same holds for every passage of a few words in an item, so
+a text that quotes part of an item is found too. Texts are compared in lower case, with every run of characters
 other than letters and digits as one space.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 from lakewatch.llm.words import prefix_sums, slices, text_buffers
 
 Q = 10
+PASSAGE_WORDS = 8
+_UNIT = re.compile(rb"[^ ]{1,24}")  # a word; text without spaces counts as words of 24 bytes
 ITEM_BYTES_PER_PASS = 32 << 20  # items broadcast together; more items take more passes
 _PLAIN = np.full(256, 32, dtype=np.uint8)
 _PLAIN[48:58] = np.arange(48, 58)
@@ -41,6 +45,32 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return (sums[Q:] - sums[:-Q]) * down[: max(0, len(data) - Q + 1)] if len(data) >= Q else np.zeros(0, np.uint64)
 
 
+def edit_budget(size: np.ndarray, edit_share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Edits allowed in a string of ``size`` bytes, and the q-grams that it then shares at least."""
+    edits = np.maximum(np.minimum((size * edit_share).astype(np.int64), (size - Q) // Q), 0)
+    return edits, size - Q + 1 - edits * Q
+
+
+def passages(item: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of all runs of PASSAGE_WORDS words in an item."""
+    spans = np.array([m.span() for m in _UNIT.finditer(item.tobytes())], dtype=np.int64).reshape(-1, 2)
+    first, last = spans[: max(0, len(spans) - PASSAGE_WORDS + 1), 0], spans[PASSAGE_WORDS - 1 :, 1]
+    long = last - first >= Q
+    return first[long], last[long]
+
+
+def banded(text: np.ndarray, item: np.ndarray, diagonal: np.ndarray, place: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shared q-grams by overlapping bands of diagonals: (text, item, band) columns, the offsets of
+    the bands' q-grams, and the q-grams' places in the item, in order."""
+    band = diagonal // width
+    rows = np.concatenate([np.stack([place, text, item, band]), np.stack([place, text, item, band - 1])], axis=1)
+    rows = rows[:, np.lexsort(rows)]
+    if not rows.shape[1]:
+        return rows[1:], np.zeros(1, np.int64), rows[0]
+    head = np.flatnonzero(np.append(True, (rows[1:, 1:] != rows[1:, :-1]).any(axis=0)))
+    return rows[1:, head], np.append(head, rows.shape[1]), rows[0]
+
+
 class ItemIndex:
     """The q-grams of a set of items, with each item's edit budget and q-gram bound."""
 
@@ -50,8 +80,15 @@ class ItemIndex:
         found = [(i, d) for i, d in found if len(d) >= Q]
         self.ids, self.items = [i for i, _ in found], [d for _, d in found]
         size = np.array([len(d) for d in self.items], dtype=np.int64)
-        self.edits = np.minimum((size * edit_share).astype(np.int64), (size - Q) // Q)
-        self.bound = size - Q + 1 - self.edits * Q
+        self.edit_share = edit_share
+        self.edits, self.bound = edit_budget(size, edit_share)
+        # Of an item's passages: the most edits and the fewest shared q-grams.
+        self.part_edits, self.part_bound = np.zeros(len(size), np.int64), np.full(len(size), np.iinfo(np.int64).max)
+        for i, item in enumerate(self.items):
+            first, last = passages(item)
+            if len(first):
+                edits, bound = edit_budget(last - first, edit_share)
+                self.part_edits[i], self.part_bound[i] = edits.max(), bound.min()
         grams = [gram_hashes(d) for d in self.items]
         hashes = np.concatenate([*grams, np.zeros(0, np.uint64)])
         order = np.argsort(hashes, kind="stable")
@@ -61,8 +98,8 @@ class ItemIndex:
         self.seen = np.zeros(1 << 22, dtype=bool)
         self.seen[hashes >> np.uint64(42)] = True
 
-    def regions(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(text, item, first diagonal) of the bands whose shared q-grams meet the bound."""
+    def shared_grams(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Text, item, diagonal and place in the item of every q-gram that a text shares with an item."""
         grams = gram_hashes(data)
         at = np.flatnonzero(self.seen[grams >> np.uint64(42)])
         low, high = np.searchsorted(self.hashes, grams[at]), np.searchsorted(self.hashes, grams[at], side="right")
@@ -71,19 +108,64 @@ class ItemIndex:
         entry = np.arange(len(at)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
         item, text = self.item[entry], np.searchsorted(bounds, at, side="right") - 1
         inside = at + Q <= bounds[text + 1]
-        item, text, diagonal = item[inside], text[inside], (at - self.place[entry])[inside]
-        width = self.edits[item] + 1
-        band = diagonal // width
-        rows = np.concatenate([np.stack([text, item, band]), np.stack([text, item, band - 1])], axis=1)
-        rows = rows[:, np.lexsort(rows)] if rows.shape[1] else rows
-        if not rows.shape[1]:
-            return
-        head = np.flatnonzero(np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0)))
-        count = np.diff(np.append(head, rows.shape[1]))
-        rows = rows[:, head]
-        enough = count >= self.bound[rows[1]]
-        for t, i, b in rows[:, enough].T.tolist():
-            yield t, i, b * (int(self.edits[i]) + 1)
+        place = self.place[entry]
+        return text[inside], item[inside], (at - place)[inside], place[inside]
+
+    def occurrences(self, data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+        """(text, item, start, end, edits) of all places that hold an item or a passage of one."""
+        shared = self.shared_grams(data, bounds)
+        whole: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
+        groups, heads, _ = banded(*shared, self.edits[shared[1]] + 1)
+        for t, i, b in groups[:, np.diff(heads) >= self.bound[groups[1]]].T.tolist():
+            own, most = data[bounds[t] : bounds[t + 1]], int(self.edits[i])
+            edits, start, end = align(self.items[i], own, b * (most + 1) - int(bounds[t]), most)
+            known = whole.setdefault((t, i), [])
+            if edits <= most and (not known or start >= known[-1][1]):
+                known.append((start, end, edits))
+
+        parts: dict[tuple[int, int], set[tuple[int, int, int, int, int]]] = {}
+        groups, heads, places = banded(*shared, self.part_edits[shared[1]] + 1)
+        for g in np.flatnonzero(np.diff(heads) >= self.part_bound[groups[1]]).tolist():
+            t, i, b = groups[:, g].tolist()
+            item, own, held = self.items[i], data[bounds[t] : bounds[t + 1]], places[heads[g] : heads[g + 1]]
+            first, last = passages(item)
+            budget, bound = edit_budget(last - first, self.edit_share)
+            enough = np.searchsorted(held, last - Q, side="right") - np.searchsorted(held, first) >= bound
+            diagonal = b * (int(self.part_edits[i]) + 1) - int(bounds[t])
+            for p, q, most in zip(first[enough].tolist(), last[enough].tolist(), budget[enough].tolist(), strict=True):
+                if any(s <= diagonal + p + most and diagonal + q - most <= e + 2 * most for s, e, _ in whole.get((t, i), ())):
+                    continue
+                edits, start, end = align(item[p:q], own, diagonal + p, int(self.part_edits[i]))
+                if edits <= most:
+                    parts.setdefault((t, i), set()).add((start, end, p, q, edits))
+        found = [(*key, *place) for key, known in whole.items() for place in known]
+        for (t, i), hits in parts.items():
+            free = [h for h in sorted(hits) if not any(h[0] < e and s < h[1] for s, e, _ in whole.get((t, i), ()))]
+            found += [(t, i, *place) for place in merged(free, self.items[i], data[bounds[t] : bounds[t + 1]])]
+        return found
+
+
+def merged(hits: list[tuple[int, int, int, int, int]], item: np.ndarray, text: np.ndarray) -> list[tuple[int, int, int]]:
+    """Start, end and edits of the places that neighbouring passages form.
+
+    ``hits`` are (start, end, start in the item, end in the item, edits) in order. Passages join
+    when they follow each other in the item as in the text, up to a passage's length apart.
+    """
+    places: list[list[int]] = []
+    for start, end, p, q, edits in hits:
+        near = end - start
+        last = places[-1] if places else None
+        if last and start <= last[1] + near and last[2] <= p <= last[3] + near and abs((end - q) - (last[1] - last[3])) <= near:
+            last[1], last[3], last[4] = max(last[1], end), max(last[3], q), -1
+        else:
+            places.append([start, end, p, q, edits])
+    out = []
+    for start, end, p, q, edits in places:
+        if edits < 0:  # the edits between passages count too
+            slack = abs((end - start) - (q - p)) + PASSAGE_WORDS
+            edits = 0 if text[start:end].tobytes() == item[p:q].tobytes() else banded_alignment(item[p:q], text[:end], start - slack, 2 * slack)[0]
+        out.append((start, end, edits))
+    return out
 
 
 def banded_alignment(item: np.ndarray, text: np.ndarray, first: int, width: int) -> tuple[int, int]:
@@ -120,7 +202,10 @@ def align(item: np.ndarray, text: np.ndarray, first: int, edits: int) -> tuple[i
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05) -> DataFrame:
-    """Occurrences of whole benchmark items in documents with up to ``edit_share`` edits per byte.
+    """Occurrences of benchmark items, or of parts of them, in documents.
+
+    An item counts with up to ``edit_share`` edits per byte, and so does every passage of eight
+    words in it; neighbouring passages form one place.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns
     are ignored. Returns ``doc_id``, ``item_id``, ``start``, ``end`` (code points, end exclusive)
@@ -144,13 +229,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_share: floa
                 for first, last in slices(bounds):
                     part = data[bounds[first] : bounds[last]]
                     plain, at, cuts = normalised(part, bounds[first : last + 1] - bounds[first])
-                    done: dict[tuple[int, int], int] = {}
-                    for text, item, diagonal in index.value.regions(plain, cuts):
-                        own = plain[cuts[text] : cuts[text + 1]]
-                        edits, start, end = align(index.value.items[item], own, diagonal - int(cuts[text]), int(index.value.edits[item]))
-                        if edits > index.value.edits[item] or start < done.get((text, item), 0):
-                            continue
-                        done[text, item] = end
+                    for text, item, start, end, edits in index.value.occurrences(plain, cuts):
                         begin = bounds[first + text] - bounds[first]
                         places = [int(at[cuts[text] + start]), int(at[cuts[text] + end - 1]) + 1]
                         points = [int(((part[begin:p] & 0xC0) != 0x80).sum()) for p in places]

@@ -138,11 +138,18 @@ def test_nearest_neighbours_are_found_among_many_lists(spark, monkeypatch):
 def test_benchmark_items_are_found_with_few_edits(spark):
     item, other = " ".join(words(7, 40)), " ".join(words(8, 40))
     texts = [f"Before. {item.upper()}! After", item[:60] + "#" + item[62:], " ".join(words(9, 200)), None, "é" * 50 + " " + item, item[: len(item) // 2]]
+    changed = item.split()
+    changed[10] = changed[20] = changed[30] = "otherwise"
+    texts += [" ".join(changed), "Start " + " ".join(item.split()[25:]), " ".join(item.split()[:6]), f"{item} and {item}"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     items = spark.createDataFrame([(1, item), (1, item), (2, other), (3, None), (4, "tiny")], "item_id long, text string")
-    found = {r.doc_id: r for r in decontamination.find_benchmark_items(docs, items).collect()}
-    assert set(found) == {0, 1, 4} and {r.item_id for r in found.values()} == {1}
+    rows = decontamination.find_benchmark_items(docs, items).collect()
+    found = {r.doc_id: r for r in rows}
+    assert sorted(r.doc_id for r in rows) == [0, 1, 4, 5, 6, 7, 9, 9] and {r.item_id for r in found.values()} == {1}
     assert texts[4][found[4].start : found[4].end] == item and found[1].edits in (1, 2)
+    assert (found[5].start, found[5].edits) == (0, 0) and found[5].end > len(texts[5]) - 9
+    assert (found[6].start, found[6].end) == (0, len(texts[6])) and found[6].edits > 10
+    assert (found[7].start, found[7].end, found[7].edits) == (6, len(texts[7]), 0)
 
 
 def test_archives_round_trip(spark):
