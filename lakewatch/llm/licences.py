@@ -76,14 +76,20 @@ RULES = [
 # Every known sentence holds one of these, so texts without them need no cutting.
 HINTS = ("licen", "permission", "copyright", "redistribut")
 
-# A sentence ends at its punctuation, at an empty line, or where a line opens a new statement.
-_ENDS = r"(?<=[.;:!?])\s+|\n[\s#*/]*\n|\n(?=\W*(?i:licensed|released|this|permission|redistribution|the mit)\b)"
+# A sentence ends at its punctuation, at an empty line, or where a line opens a new statement. The
+# colons and semicolons inside "free software: you can redistribute it ...; either version" end none,
+# nor does "v." before a number.
+_ENDS = (
+    r"(?<=[.!?])(?<!\b[vV]\.)\s+|(?<=[;:])\s+(?!\W*(?i:you can|either)\b)|\n[\s#*/]*\n"
+    r"|\n(?=\W*(?i:licensed|released|this (?:work|program|source)|permission (?:is|to)|redistributions? (?:and|of|in)|the mit)\b)"
+)
 
 
 def normalised_sentence(sentence: Column) -> Column:
     """Lower case, with letters, digits and inner full stops kept and all else as single spaces."""
     plain = F.regexp_replace(F.lower(sentence), r"[^a-z0-9.]+", " ")
-    return F.regexp_replace(plain, r"^[ .]+|[ .]+$|^[0-9]+\. | \.(?= )", "")
+    plain = F.regexp_replace(plain, r"^[ .]+|[ .]+$|^[0-9]+\. | \.(?= )", "")
+    return F.regexp_replace(plain, "^neither the name of .+ nor the names of its contributors", "neither the name of the copyright holder nor the names of its contributors")
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:

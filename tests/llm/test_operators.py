@@ -218,6 +218,57 @@ def test_licence_rules(spark):
     assert all(any(h in s for h in licences.HINTS) or "license" in s for s in licences.SENTENCES.values() if "cc by" not in s)
 
 
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice,
+   this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+NOTICES = {
+    "GPL-3.0-or-later": """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.""",
+    "GPL-2.0-or-later": """ * This program is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU General Public License
+ * as published by the Free Software Foundation; either version 2
+ * of the License, or (at your option) any later version.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "BSD-2-Clause": BSD,
+    "BSD-3-Clause": BSD + """3. Neither the name of the copyright holder nor the names of its contributors
+   may be used to endorse or promote products derived from
+   this software without specific prior written permission.""",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+}
+
+
+def test_official_notices_are_found_as_they_are_wrapped(spark):
+    rows = [(name, f"Copyright (c) 2020 A. Author\n{text}\n\nMore text.") for name, text in NOTICES.items()]
+    found = licences.scan_licences(spark.createDataFrame(rows, "name string, text string")).collect()
+    assert {r.name: r.licences for r in found} == {name: [name] for name in NOTICES}
+
+
 def test_languages_are_told_apart(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     samples = {"en": "the weather was good and they went with the others", "de": "das wetter war gut und sie gingen mit den anderen über"}
