@@ -269,6 +269,30 @@ def test_official_notices_are_found_as_they_are_wrapped(spark):
     assert {r.name: r.licences for r in found} == {name: [name] for name in NOTICES}
 
 
+def test_licences_are_read_from_notices_in_other_words(spark):
+    notices = {
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "The code is released under the terms of the\nMIT license, see LICENSE.": ["MIT"],
+        "You get this under no warranty. It is licensed under\nthe MIT License, as stated in LICENSE.": ["MIT"],
+        "The MIT License (MIT)\nCopyright (c) 2020 A. Author": ["MIT"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "The ASF licenses this file to You under the Apache License, Version 2.0 (the \"License\");": ["Apache-2.0"],
+        "Tool is distributed under GPLv3+.": ["GPL-3.0-or-later"],
+        "This module is available under the GNU GPL, version 2, as is.": ["GPL-2.0-only"],
+        "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.": ["LGPL-2.1-or-later"],
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU Affero General Public License as published\nby the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.": ["AGPL-3.0-or-later"],
+        "To the extent possible under law, A. Author has waived all copyright and related or neighboring rights to this work.": ["CC0-1.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "All photos here are published under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": ["CC-BY-SA-3.0"],
+        "It is licensed under the BSD 3-Clause License and works with the GPL.": ["BSD-3-Clause"],
+        "This file is not licensed under the MIT License.": [],
+        "This file is not\nlicensed under the MIT License.": [],
+        "The license was provided under an MIT-style agreement.": [],
+    }
+    found = licences.scan_licences(spark.createDataFrame([(t,) for t in notices], "text string")).select("text", "licences").collect()
+    assert {r.text: r.licences for r in found} == notices
+
+
 def test_languages_are_told_apart(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     samples = {"en": "the weather was good and they went with the others", "de": "das wetter war gut und sie gingen mit den anderen über"}
