@@ -72,17 +72,18 @@ class StateTables:
     def expected_counts(self, classes: np.ndarray) -> np.ndarray:
         """Baum-Welch counts of a token stream, taken in stretches side by side.
 
-        A text's first token follows an end; a stretch that begins inside a text starts from the
-        states' long-run shares.
+        Each stretch begins with the last token of the one before, so that every transition counts
+        once. That token counts there only; inside a text it starts from the states' long-run shares.
         """
         states, padding = len(self.start), -len(classes) % STRETCH
         steps = np.append(classes, np.full(padding, END)).reshape(-1, STRETCH).T
         live = np.append(np.ones(len(classes), bool), np.zeros(padding, bool)).reshape(-1, STRETCH).T
         usual = np.linalg.matrix_power(self.move, 64)[0]
-        before = np.append(END, classes[STRETCH - 1 : -1 : STRETCH])[: steps.shape[1]]
+        before, earlier = (np.append(END, classes[STRETCH - k : -1 : STRETCH])[: steps.shape[1]] for k in (1, 2))
+        steps, live = np.vstack([before, steps]), np.vstack([np.zeros(len(before), bool), live])
         ahead, scale = np.zeros((*steps.shape, states)), np.zeros(steps.shape)
-        ready = np.where((before == END)[:, None], self.start, usual)
-        for t in range(STRETCH):
+        ready = np.where((earlier == END)[:, None], self.start, usual)
+        for t in range(STRETCH + 1):
             value = ready * self.emit[steps[t]]
             scale[t] = value.sum(axis=1)
             ahead[t] = value / scale[t][:, None]
@@ -90,14 +91,14 @@ class StateTables:
         share = np.zeros_like(ahead)
         behind = np.ones((steps.shape[1], states))
         moved = np.zeros((states, states))
-        for t in range(STRETCH - 1, -1, -1):
+        for t in range(STRETCH, -1, -1):
             share[t] = ahead[t] * behind * live[t][:, None]
             if t:
                 onward = self.emit[steps[t]] * behind / scale[t][:, None]
                 ended = (steps[t - 1] == END)[:, None]
                 moved += np.where(ended | ~live[t][:, None], 0, ahead[t - 1]).T @ onward
                 behind = np.where(ended, 1.0, onward @ self.move.T)
-        opening = np.append((before == END)[None], steps[:-1] == END, axis=0)
+        opening = np.vstack([np.zeros(len(before), bool), steps[:-1] == END])
         flat, where = share.reshape(-1, states), steps.ravel()
         emitted = np.stack([np.bincount(where, flat[:, s], CLASSES + 1) for s in range(states)], axis=1)
         return np.concatenate([share[opening].sum(axis=0), (moved * self.move).ravel(), emitted.ravel()])

@@ -199,6 +199,14 @@ def test_forward_recursion_sums_over_all_state_paths():
     assert np.isclose(tables.log_likelihoods(classes, np.array([0, 4]))[0], math.log(total))
 
 
+def test_training_counts_every_token_and_transition_once():
+    tables = markov_model.StateTables.from_counts(np.random.default_rng(2).random(2 + 4 + 2 * (markov_model.CLASSES + 1)), 2)
+    for sizes in ([200], [63, 1, 130], [64, 64], [3]):
+        classes = np.concatenate([np.append(np.arange(n) % 7, markov_model.END) for n in sizes])
+        start, move, emit = np.split(tables.expected_counts(classes), [2, 6])
+        assert np.allclose([start.sum(), move.sum(), emit.sum()], [len(sizes), sum(sizes), len(classes)])
+
+
 def test_main_text_leaves_out_the_parts_around_it(spark):
     def page(k: int) -> str:
         text = [" ".join(words(k * 9 + j, 25)).capitalize() + "." for j in range(4)]
