@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewatch.llm import archives, decontamination, language, licences, markov_model, near_duplicates, neighbours, packing, page_text, private_data
+from lakewatch.llm import archives, decontamination, language, licences, markov_model, near_duplicates, neighbours, packing, page_text, private_data, ranked_search, token_counts, vector_codes
 from lakewatch.llm.storage import new_folder, read_input
 
 
@@ -92,3 +92,23 @@ def language_predictions(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents as token pieces in sequences of 4096."""
     return packing.pack_documents(read_input(spark, data_dir, "documents"), vocabulary("word_bpe_49k.json", tokenizer_dir))
+
+
+def text_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 1024 tokens."""
+    found = token_counts.count_tokens(read_input(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json", tokenizer_dir))
+    return found.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of 16 entry numbers for every row of ``embeddings``, with its error and its label's."""
+    vectors = read_input(spark, data_dir, "embeddings")
+    codebooks = vector_codes.train_codebooks(vectors)
+    found = vector_codes.with_label_error(vector_codes.encode_vectors(vectors, codebooks))
+    digest = F.lit(vector_codes.codebooks_digest(codebooks))
+    return found.select("vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents with the highest scores for each item of ``benchmark``."""
+    return ranked_search.search(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "benchmark"), 20)
