@@ -94,7 +94,9 @@ class DailyMonitorStream:
             row = self.reports.read_all(self.spark).agg(F.max("counts_upto"), F.max("report_id")).first()
             seen_upto, report_id = row[0], row[1] + 1
             if self.verdicts.exists(self.spark):
-                verdict_days = self.verdicts.read_latest(self.spark).select("report_date").distinct()
+                # Verdicts of a report that stopped before its alerts do not count as reported.
+                finished = self.verdicts.read_latest(self.spark, upto=row[1])
+                verdict_days = finished.select("report_date").distinct()
                 reported = {r[0] for r in verdict_days.collect()}
         touched, counts_upto = set(), None
         if self.counts.exists(self.spark):  # without any match every settled day has a total of 0

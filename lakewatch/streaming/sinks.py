@@ -78,10 +78,13 @@ class UpsertLog:
         latest = log.groupBy(*self.key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
         return latest.select(*self.key, *[F.col(f"v.{c}").alias(c) for c in values])
 
-    def read_latest(self, spark: SparkSession, schema=None) -> DataFrame:
-        """The newest row of every key; ``schema`` gives the empty result before any batch."""
+    def read_latest(self, spark: SparkSession, schema=None, upto: int | None = None) -> DataFrame:
+        """The newest row of every key, of batches up to ``upto`` if given.
+
+        ``schema`` gives the empty result before any batch.
+        """
         if not self.exists(spark):
             if schema is None:
                 raise FileNotFoundError(self.path)
             return spark.createDataFrame([], schema)
-        return self._latest(spark)
+        return self._latest(spark, upto)

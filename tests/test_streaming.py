@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakewatch.plans import runs, service
+from lakewatch.sources import schemas
 from lakewatch.streaming import daily_monitor, error_alarm, monitor_counts, run_log_worker
 from tests.builders import DAY, pv, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, reference_sql, spark_rows
@@ -150,3 +151,27 @@ def test_silent_monitors_fail_once_their_day_has_settled(spark, tmp_path):
     assert verdicts and {(v.actual, v.is_acceptable) for v in verdicts} == {(0, False)}
     assert DAY in {v.report_date for v in verdicts}
     assert not spark.read.parquet(f"{out}/outbox").isEmpty()
+
+
+def test_no_alert_is_lost_when_a_report_stops_before_its_alerts(spark, tmp_path, monkeypatch):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+
+    def arrive(day: int) -> None:
+        """A page view that matches no monitor, so that all of them are silent on its day."""
+        row = pv(f"p{day}", received_date=DAY + timedelta(days=day), ts=DAY_START + timedelta(days=day))
+        spark.createDataFrame([row], schemas.PAGEVIEW).write.mode("append").parquet(f"{data}/pageview.parquet")
+
+    write_tables(spark, data, pageview=[pv("p0", ts=DAY_START)])
+    arrive(3)
+    daily_monitor.daily_monitor_stream(spark, data, output_dir=out)
+    first = {r.report_date for r in spark.read.parquet(f"{out}/outbox").collect()}
+    arrive(7)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(daily_monitor.outbox, "merge_alerts", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            daily_monitor.daily_monitor_stream(spark, data, output_dir=out)
+    for _ in range(2):
+        verdicts = daily_monitor.daily_monitor_stream(spark, data, output_dir=out).collect()
+        days = [r.report_date for r in spark.read.parquet(f"{out}/outbox").collect()]
+        assert set(days) == {v.report_date for v in verdicts} > first
+        assert len(days) == 5 * len(set(days))
