@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FEATURE_PATH = "$[0].monitoringEvent.featureId"
-PLATFORM_PATH = "$[0].monitoringEvent.platformId"
-QUERY_PATH = "$[0].queryExecutionId"
+FEATURE_PATH = "$[1].monitoringEvent.featureId"
+PLATFORM_PATH = "$[1].monitoringEvent.platformId"
+QUERY_PATH = "$[1].queryExecutionId"
 
 
 def _json_string(parsed: Column, path: str) -> tuple[Column, Column]:
@@ -24,12 +24,14 @@ def _json_string(parsed: Column, path: str) -> tuple[Column, Column]:
 
 
 def parse_body(body: Column) -> Column:
-    """The body as a VARIANT array that also shows whether text follows the first JSON value.
+    """The body as a VARIANT array that also shows whether it is one whole JSON value.
 
-    The parser stops after one value, so the body is put into an array before a closing 0: only a
-    body that is a single value leaves that 0 in second and last place.
+    The parser stops after one value, so the body stands between two copies of its own hash. Only a
+    body that is a single value leaves them in first and third place; text that closes the array or
+    adds values cannot name the hash of itself.
     """
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+    mark = F.xxhash64(body).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), mark, F.lit(","), body, F.lit(","), mark, F.lit("]")))
 
 
 def decode_columns(body: Column) -> dict[str, Column]:
@@ -42,8 +44,8 @@ def fields_of(parsed: Column) -> dict[str, Column]:
     feature, feature_ok = _json_string(parsed, FEATURE_PATH)
     platform, platform_ok = _json_string(parsed, PLATFORM_PATH)
     query, query_ok = _json_string(parsed, QUERY_PATH)
-    last = F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == "0", F.lit(False))
-    single = last & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    marks = [F.try_variant_get(parsed, f"$[{i}]", "long") for i in (0, 2)]
+    single = F.coalesce(marks[0] == marks[1], F.lit(False))
     well_formed = feature_ok & platform_ok & query_ok & single
     return {
         "feature_id": F.when(well_formed, feature),

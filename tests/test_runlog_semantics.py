@@ -48,6 +48,18 @@ def test_decode_flags_malformed_bodies(spark):
     assert (decoded[7].feature_id, decoded[7].platform_id, decoded[7].query_execution_id) == ("olgil_epic", "ios ", "q-7")
 
 
+def test_only_one_whole_json_object_is_a_message(spark):
+    whole = body()
+    again = whole[:-1] + ', "extra": 1, "extra": {"a": 1, "a": 2}}'
+    texts = [whole, again, f" {whole}\n", f"{whole},0]", f"{whole},0] garbage", f"{whole},0", f"{whole} {whole}", f"{whole}]",
+             f"0,{whole}", whole[:-1], f'"{whole}', f"[{whole}]", "null", " "]
+    rows = [(i, T0, text, "SUCCEEDED") for i, text in enumerate(texts)]
+    before = spark.conf.get("spark.sql.variant.allowDuplicateKeys")
+    decoded = runlog.decode(spark.createDataFrame(rows, schemas.RUN_LOG)).collect()
+    assert sorted(r.record_id for r in decoded if not r.is_malformed) == [0, 1, 2]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == before
+
+
 def test_validate_gives_the_first_reason(spark):
     rows = [
         (1, T0, "{broken", None),
