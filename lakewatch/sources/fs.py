@@ -71,3 +71,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fsys.exists(hpath):
         return []
     return [status.getPath().getName() for status in fsys.listStatus(hpath)]
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself."""
+    fsys, hpath = _fs_and_path(spark, path)
+    fsys.delete(hpath, True)
