@@ -17,11 +17,11 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from lakewatch.plans import custom, monitoring, quality, runs, service, trends
-from lakewatch.streaming import daily_monitor, error_alarm, monitor_counts, run_log_worker
+from lakewatch.plans import custom, diagnosis, monitoring, quality, runs, service, trends
+from lakewatch.streaming import daily_monitor, error_alarm, monitor_counts, run_log_worker, silence
 
 JOB_MODULES = (monitoring, quality, runs, service, trends, custom, daily_monitor, error_alarm, monitor_counts,
-               run_log_worker)
+               run_log_worker, diagnosis, silence)
 
 
 def jobs() -> dict[str, Callable]:

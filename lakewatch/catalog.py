@@ -41,6 +41,17 @@ class Monitor:
             cond = cond & predicates.component_event(*self.component)
         return cond
 
+    def steps(self) -> list[Column]:
+        """What each step of the monitor asks of a row: platform, path, an element, its name, and its
+        state or action. A row that meets all of them meets :meth:`condition`."""
+        path = predicates.not_audio_path() if self.exclude_audio else F.lit(True)
+        if self.ab_test is not None:
+            element = [predicates.has_element("ab_tests"), predicates.ab_test_named(self.ab_test[0]), predicates.ab_test_element(*self.ab_test)]
+        else:
+            element = [predicates.has_element("component_events"), predicates.component_of_type(self.component[0]),
+                       predicates.component_event(*self.component)]
+        return [predicates.on_platform(self.platform_id), path, *element]
+
 
 # The five monitors of the scheduled run, in the order the scheduler submits them.
 MONITORS: tuple[Monitor, ...] = (

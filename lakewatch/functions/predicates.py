@@ -66,3 +66,18 @@ def component_event(component_type: str, action: str) -> Column:
         "component_events",
         lambda e: (e["component"]["type"] == F.lit(component_type)) & (e["action"] == F.lit(action)),
     )
+
+
+def has_element(column: str) -> Column:
+    """The array holds some element that is not NULL."""
+    return F.exists(column, lambda e: e.isNotNull())
+
+
+def ab_test_named(name_part: str) -> Column:
+    """Some ``ab_tests`` element has a name containing ``name_part``."""
+    return F.exists("ab_tests", lambda e: e["name"].contains(name_part))
+
+
+def component_of_type(component_type: str) -> Column:
+    """Some ``component_events`` element has exactly this component type."""
+    return F.exists("component_events", lambda e: e["component"]["type"] == F.lit(component_type))

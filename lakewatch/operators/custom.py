@@ -15,9 +15,11 @@ monitors of a run in one job.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
-from typing import Callable
+from functools import reduce
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 INTEGER_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
-_FINAL_SEMICOLON = re.compile(r";(?:\s|--[^\n]*(?:\n|\Z))*\Z")
+_AFTER_THE_END = re.compile(r"(?:\s|--[^\n]*(?:\n|\Z))*\Z")
 COMPILE_ERRORS = (PySparkException, Py4JError)
 
 
@@ -70,15 +72,31 @@ def monitor_session(spark: SparkSession, pageview_factory: Callable[[SparkSessio
     return session
 
 
+def _as_written(text: str) -> Iterator[str]:
+    """``text`` itself, then without what may be its final semicolon.
+
+    A semicolon with nothing but a comment behind it can also stand in a literal or in a comment, so
+    each such place is tried, the last one first.
+    """
+    yield text
+    for at in range(len(text) - 1, -1, -1):
+        if text[at] == ";" and _AFTER_THE_END.match(text, at + 1):
+            yield text[:at]
+
+
 def compile_monitor(session: SparkSession, monitor: CustomMonitor, day: date) -> Compiled:
     """Parse and resolve one text; valid when it has two or more columns, the second an integer."""
-    try:
-        text = _FINAL_SEMICOLON.sub("", monitor.sql_text)
-        # On lines of its own, so that a closing comment does not hide the parenthesis.
-        frame = session.sql(f"SELECT * FROM (\n{text}\n) AS custom_monitor", args={"day": day})
-        fields = frame.schema.fields
-    except COMPILE_ERRORS as exc:
-        return Compiled(monitor, None, None, type(exc).__name__)
+    error, fields = "", None
+    for text in _as_written(monitor.sql_text):
+        try:
+            # On lines of its own, so that a closing comment does not hide the parenthesis.
+            frame = session.sql(f"SELECT * FROM (\n{text}\n) AS custom_monitor", args={"day": day})
+            fields = frame.schema.fields
+            break
+        except COMPILE_ERRORS as exc:
+            error = error or type(exc).__name__
+    if fields is None:
+        return Compiled(monitor, None, None, error)
     if len(fields) < 2:
         return Compiled(monitor, None, len(fields), "fewer than two columns")
     if not isinstance(fields[1].dataType, INTEGER_TYPES):
@@ -86,39 +104,37 @@ def compile_monitor(session: SparkSession, monitor: CustomMonitor, day: date) ->
     return Compiled(monitor, frame, len(fields), None)
 
 
-def _total(c: Compiled) -> DataFrame:
-    """One row: the monitor's id and the sum of its count column (0 without rows)."""
+def _total(c: Compiled, name: str) -> DataFrame:
+    """One row: ``name`` and the sum of the monitor's count column (0 without rows)."""
     # Rename positionally: a text may return duplicate or awkward column names.
     positional = c.frame.toDF(*[f"c{i}" for i in range(len(c.frame.columns))])
     total = F.coalesce(F.sum("c1"), F.lit(0)).cast("long").alias("actual")
     # Every column takes part in the result, so that an error in any of them fails the run.
-    whole = F.max(F.length(F.to_json(F.struct(*positional.columns)))).alias("longest_row")
-    return positional.agg(total, whole).select(F.lit(c.monitor.feature_id).alias("feature_id"), "actual", "longest_row")
+    whole = F.max(F.length(F.struct(*positional.columns).cast("string"))).alias("longest_row")
+    return positional.agg(total, whole).select(F.lit(name).alias("name"), "actual", "longest_row")
 
 
-def run_totals(compiled: list[Compiled]) -> dict[str, int | None]:
-    """Summed count per valid monitor; ``None`` for a text that fails while running.
+def run_totals(compiled: dict[str, Compiled]) -> dict[str, int | None]:
+    """Summed count of each valid text by its name; ``None`` for one that fails while running.
 
-    All totals are computed in one job (a union of one-row aggregates). If that job fails, each
-    monitor runs alone so that one failing text never stops the others.
+    All totals are computed in one job (a union of one-row aggregates). If that job fails, each half
+    runs again by itself, so that one failing text never stops the others.
     """
-    valid = [c for c in compiled if c.is_valid]
-    if not valid:
-        return {}
-    frames = [_total(c) for c in valid]
-    union = frames[0]
-    for f in frames[1:]:
-        union = union.unionByName(f)
-    try:
-        return {r["feature_id"]: r["actual"] for r in union.collect()}
-    except COMPILE_ERRORS:
-        pass
     totals: dict[str, int | None] = {}
-    for c, frame in zip(valid, frames):
+    frames: dict[str, DataFrame] = {}
+    for name, c in compiled.items():
+        if c.is_valid:
+            totals[name] = None
+            with suppress(*COMPILE_ERRORS):
+                frames[name] = _total(c, name)
+    waiting = [list(frames)] if frames else []
+    while waiting:
+        names = waiting.pop()
         try:
-            totals[c.monitor.feature_id] = frame.first()["actual"]
+            totals |= {r["name"]: r["actual"] for r in reduce(DataFrame.unionByName, [frames[n] for n in names]).collect()}
         except COMPILE_ERRORS:
-            totals[c.monitor.feature_id] = None
+            half = len(names) // 2
+            waiting += [names[:half], names[half:]] if half else []
     return totals
 
 

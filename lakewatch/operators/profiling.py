@@ -18,7 +18,7 @@ from lakewatch.functions import predicates, timeutil
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-def _platform_tags() -> Column:
+def platform_tags() -> Column:
     """Platforms of a row: ``android``, ``ios``, both or none (NULL device is on neither)."""
     return F.array_compact(
         F.array(*[F.when(predicates.on_platform(p), F.lit(p)) for p in predicates.PLATFORM_DEVICE_MARKERS])
@@ -179,7 +179,7 @@ def hourly_volume_gaps(pageview: DataFrame) -> DataFrame:
     spark = pageview.sparkSession
     rows = pageview.where(F.col("ts").isNotNull())
     hour = timeutil.utc_hour(F.col("ts"))
-    counts = rows.select(hour.alias("hour"), F.explode(_platform_tags()).alias("platform_id")).groupBy(
+    counts = rows.select(hour.alias("hour"), F.explode(platform_tags()).alias("platform_id")).groupBy(
         "hour", "platform_id"
     ).agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
     bounds = rows.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).select(
@@ -208,7 +208,7 @@ def version_adoption(pageview: DataFrame) -> DataFrame:
     Both distinct counts come from one aggregation with two grouping sets over one scan.
     """
     tagged = pageview.select(
-        "received_date", "browser_version", "page_view_id", F.explode(_platform_tags()).alias("platform_id")
+        "received_date", "browser_version", "page_view_id", F.explode(platform_tags()).alias("platform_id")
     )
     both = tagged.groupingSets(
         [["received_date", "platform_id", "browser_version"], ["received_date", "platform_id"]],
@@ -259,7 +259,7 @@ def ab_test_coverage_drop(pageview: DataFrame, ratio: float = 0.5, days: int = 7
     once; this finds such days directly. The baseline averages the shares of the previous days
     that have rows (NULL when there are none, and then no drop is flagged).
     """
-    tagged = pageview.select("received_date", "ab_tests", F.explode(_platform_tags()).alias("platform_id"))
+    tagged = pageview.select("received_date", "ab_tests", F.explode(platform_tags()).alias("platform_id"))
     per_day = tagged.groupBy("received_date", "platform_id").agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"),
         F.count_if(F.size("ab_tests") > 0).cast("long").alias("n_with_ab_tests"),

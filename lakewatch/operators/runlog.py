@@ -8,9 +8,11 @@ combine on the map side, so an execution polled without end does not load one ta
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakewatch import catalog
@@ -25,15 +27,29 @@ def _is_in(col, values) -> F.Column:
     return F.coalesce(col.isin(*values), F.lit(False))
 
 
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """``value`` for the plans built inside; the session's own value comes back afterwards."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def decode(run_log: DataFrame) -> DataFrame:
     """Typed ids of each message; malformed messages are flagged, not dropped.
 
     The parsed body and the decoded fields each pass through a one-element generator, which keeps
-    the optimizer from copying the JSON parse into every expression that uses a field.
+    the optimizer from copying the JSON parse into every expression that uses a field. Of a field
+    given twice the last one counts.
     """
     parsed = F.explode(F.array(runjson.parse_body(F.col("body")))).alias("parsed")
     fields = F.struct(*[c.alias(name) for name, c in runjson.fields_of(F.col("parsed")).items()])
-    return run_log.select("record_id", "sent_at", "state", parsed).select(
+    with _setting(run_log.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        messages = run_log.select("record_id", "sent_at", "state", parsed)
+    return messages.select(
         "record_id", "sent_at", "state", F.inline(F.array(fields))
     )
 
@@ -89,10 +105,12 @@ TRIAGE_COLUMNS = ["record_id", "report_date", "feature_id", "platform_id", "quer
 
 
 def latest_state(triaged: DataFrame) -> DataFrame:
-    """Per execution: its latest message (greatest sent_at, then record_id) and message count."""
+    """Per execution: its latest message (greatest sent_at, then record_id), its message count and
+    whether any of its messages let its results be checked or told of a failed run."""
     last = F.max(F.struct("sent_at", "record_id", "state", "feature_id", "platform_id")).alias("last")
     agg = triaged.groupBy("query_execution_id").agg(
-        last, F.min("sent_at").alias("first_sent_at"), F.count(F.lit(1)).alias("n_messages")
+        last, F.min("sent_at").alias("first_sent_at"), F.count(F.lit(1)).alias("n_messages"),
+        *[F.bool_or(action_of(F.col("state")) == F.lit(a)).alias(f"any_{a}") for a in ("check", "alert")],
     )
     return agg.select(
         "query_execution_id",
@@ -105,6 +123,8 @@ def latest_state(triaged: DataFrame) -> DataFrame:
         F.col("n_messages").cast("long").alias("n_messages"),
         _is_in(F.col("last.state"), FINAL_STATES).alias("is_final"),
         F.col("last.record_id").alias("last_record_id"),
+        "any_check",
+        "any_alert",
     )
 
 

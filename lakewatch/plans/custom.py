@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewatch.catalog import CHECK_NAME
+from lakewatch.functions import timeutil
 from lakewatch.functions import verdict_text as vt
 from lakewatch.operators import alerts as alert_ops
 from lakewatch.operators import custom
@@ -47,7 +50,32 @@ def _run(spark: SparkSession, data_dir: str, day: date) -> list[tuple]:
     catalog = custom.load_catalog(tables.read_custom_monitors(spark, data_dir))
     session = custom.monitor_session(spark, lambda s: tables.read_pageview(s, data_dir))
     compiled = [custom.compile_monitor(session, m, day) for m in catalog]
-    return custom.run_rows(compiled, custom.run_totals(compiled), day)
+    return custom.run_rows(compiled, custom.run_totals({c.monitor.feature_id: c for c in compiled}), day)
+
+
+def custom_monitor_trial(spark: SparkSession, data_dir: str, start_date=None, end_date=None, p: float = 0.05) -> DataFrame:
+    """How often each SQL-text monitor would have alerted in a range, and a threshold that fits.
+
+    Every text runs for every day, one job per text, so each job reads a day at a time as the daily
+    run would. ``suggested_expected`` lets the share ``p`` of the days that ran fail. Nothing is
+    stored and no alert is sent.
+    """
+    if not 0 < p <= 1:
+        raise ValueError(f"p must be above 0 and at most 1, not {p}")
+    days = timeutil.days_between(*params.resolve_range(tables.read_pageview(spark, data_dir), start_date, end_date))
+    session = custom.monitor_session(spark, lambda s: tables.read_pageview(s, data_dir))
+    rows = []
+    for m in custom.load_catalog(tables.read_custom_monitors(spark, data_dir)):
+        totals = custom.run_totals({str(day): custom.compile_monitor(session, m, day) for day in days})
+        ran = sorted(t for t in totals.values() if t is not None)
+        failed = len(days) - len(ran)
+        low = failed + sum(t <= m.expected for t in ran)
+        # In decimal, so that a share of the days that is a whole number is not rounded up.
+        fit = ran[math.ceil(Decimal(str(p)) * len(ran)) - 1] if ran else None
+        bounds = (ran[0], ran[-1], max(fit - 1, 0)) if ran else (None,) * 3
+        rows.append((m.feature_id, m.platform_id, len(days), failed, low, *bounds))
+    counts = ("n_days", "n_run_failed", "n_alert_days", "min_actual", "max_actual", "suggested_expected")
+    return spark.createDataFrame(rows, "feature_id string, platform_id string, " + ", ".join(f"{c} long" for c in counts))
 
 
 def custom_monitor_alerts(spark: SparkSession, data_dir: str, report_date=None, stage: str = "PROD",

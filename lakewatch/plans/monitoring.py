@@ -239,10 +239,16 @@ def selected_monitors_run(spark: SparkSession, data_dir: str, as_of=None, stage:
         return spark.createDataFrame([], schemas.VERDICTS)
     pv = tables.read_pageview(spark, data_dir)
     day = params.resolve_as_of(pv, as_of) - timedelta(days=1)
-    counts, spine = mon.impressions_by_version(pv, day, day, chosen), mon.monitor_spine(spark, day, day, chosen)
-    result_store.write_counts(result_store.with_fillers(counts, spine, len(chosen)), store_path)
-    stored = result_store.read_counts(spark, store_path, day, day).where(mon.monitor_pairs_filter(chosen))
-    verdicts = verdicts_from_counts(spark, stored, tables.read_monitor_checks(spark, data_dir), day, day, chosen)
+    return run_and_alert(spark, pv, tables.read_monitor_checks(spark, data_dir), day, chosen, stage, store_path, outbox_path)
+
+
+def run_and_alert(spark: SparkSession, pageview: DataFrame, checks: DataFrame, day: date, monitors, stage: str,
+                  store_path: str, outbox_path: str) -> DataFrame:
+    """Verdicts of ``monitors`` for one day; stores their counts and sends their alerts."""
+    counts, spine = mon.impressions_by_version(pageview, day, day, monitors), mon.monitor_spine(spark, day, day, monitors)
+    result_store.write_counts(result_store.with_fillers(counts, spine, len(monitors)), store_path)
+    stored = result_store.read_counts(spark, store_path, day, day).where(mon.monitor_pairs_filter(monitors))
+    verdicts = verdicts_from_counts(spark, stored, checks, day, day, monitors)
     outbox.merge_alerts(alert_ops.build_alerts(verdicts, stage), outbox_path, day, day)
     return verdicts
 
@@ -350,8 +356,7 @@ def validate_check_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
                          catalog.reject_reason_col().alias("reject_reason"))
 
 
-
-_CHECK_LINE = r"(?m)^[^:\n]*: Actual impressions: ([0-9]+) \| Expected impressions: ([0-9]+) \| Percentage: "
+_CHECK_LINE = r"[^\n]*: Actual impressions: ([0-9]+) \| Expected impressions: ([0-9]+) \| Percentage: "
 
 
 def alert_outbox_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,10 +374,8 @@ def alert_outbox_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     sent = sent.select(*MONITOR_KEY, F.array_max(numbers(2)).alias("expected"), F.element_at(numbers(1), 1).alias("actual_then"))
     pv = tables.read_pageview(spark, data_dir)
-    first, last = sent.agg(F.min("report_date"), F.max("report_date")).first()
-    if first is None:
-        first = last = date(1970, 1, 1)
-    counts = mon.label_monitors(mon.count_by_version(mon.tag_monitors(pv.where(F.col("received_date").between(F.lit(first), F.lit(last))))))
+    days = [r[0] for r in sent.select("report_date").distinct().collect()]  # at most one a day of alerts
+    counts = mon.label_monitors(mon.count_by_version(mon.tag_monitors(pv.where(F.col("received_date").isin(days)))))
     totals = counts.groupBy(*MONITOR_KEY).agg(F.sum("impressions").cast("long").alias("total"))
     now = F.coalesce("total", F.lit(0)).alias("actual_now")
     return sent.join(totals, MONITOR_KEY, "left").select(*MONITOR_KEY, "expected", "actual_then", now).where("actual_now > expected")

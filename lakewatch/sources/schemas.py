@@ -114,3 +114,4 @@ ALERTS = T.StructType(
 
 MONITOR_KEY = ["report_date", "feature_id", "platform_id"]
 ALERT_KEY = MONITOR_KEY + ["kind"]
+KEY_DDL = "report_date date, feature_id string, platform_id string"

@@ -103,3 +103,54 @@ def test_duplicate_column_names_are_summed_by_position(spark, scratch):
     write_tables(spark, scratch, pageview=[pv("p1"), pv("p2"), pv("p3", path="/b")], custom_monitors=texts)
     run = custom.custom_monitor_run(spark, scratch, DAY).first()
     assert (run.state, run.actual) == ("SUCCEEDED", 3)
+
+
+def test_no_text_stops_another(spark, scratch):
+    count = "SELECT path, count(*) FROM pageview WHERE received_date = :day"
+    texts = [
+        ("time_column", "ios", "SELECT path, 1, TIME'10:00:00' FROM pageview WHERE received_date = :day", 0),
+        ("map_column", "ios", "SELECT path, 1, map(1, path) FROM pageview WHERE received_date = :day", 0),
+        ("semicolon_in_literal", "ios", f"{count} GROUP BY path HAVING max(path) <> 'b; -- c'", 0),
+        ("both_semicolons", "ios", f"{count} GROUP BY path HAVING max(path) <> 'b; -- c'; -- the end; really\n", 0),
+        ("two_queries", "ios", f"{count} GROUP BY path; SELECT 1, 1", 0),
+        ("plain", "ios", f"{count} GROUP BY path;", 0),
+    ]
+    write_tables(spark, scratch, pageview=[pv("p1"), pv("p2")], custom_monitors=texts)
+    runs = {r.feature_id: r.actual for r in custom.custom_monitor_run(spark, scratch, DAY).collect()}
+    # The session may not support TIME; its monitor then fails alone.
+    assert runs.pop("time_column") in (None, 2)
+    assert runs == {t[0]: 2 for t in texts[1:]} | {"two_queries": None}
+
+
+def test_each_monitor_gets_its_whole_list_of_checks(spark, scratch):
+    count = "SELECT path, count(*) FROM pageview WHERE received_date = :day GROUP BY path"
+    texts = [("seen", "ios", count, 99), ("unchecked", "ios", count, 0), ("broken", "android", "SELECT", 0), ("fine", "ios", count, 99)]
+    write_tables(spark, scratch, pageview=[pv("p1"), pv("p2"), pv("p3")], custom_monitors=texts)
+    name = "TotalImpressionsIsGreaterThan"
+    checks = [("seen", 0, name, 2), ("seen", 1, name, 3), ("seen", 2, name, 6), ("broken", 0, name, 1), ("absent", 0, name, 1), ("fine", 0, name, 0)]
+    spark.createDataFrame(checks, "feature_id string, check_index int, check_name string, expected long").write.parquet(
+        f"{scratch}/custom_monitor_checks.parquet")
+    rows = custom.custom_monitor_checks_run(spark, scratch, DAY, outbox_path=f"{scratch}/box").collect()
+    assert sorted((r.feature_id, r.check_index, r.state, r.actual, r.is_acceptable) for r in rows) == [
+        ("broken", 0, "FAILED", None, None), ("fine", 0, "SUCCEEDED", 3, True),
+        ("seen", 0, "SUCCEEDED", 3, True), ("seen", 1, "SUCCEEDED", 3, False), ("seen", 2, "SUCCEEDED", 3, False)]
+    alerts = {r.feature_id: (r.kind, r.message) for r in spark.read.parquet(f"{scratch}/box").collect()}
+    assert set(alerts) == {"seen", "broken"}
+    assert alerts["broken"][0] == "run_failed"
+    assert alerts["seen"] == ("check_failed", "The following checks failed:\n\n"
+                              f"{name}: Actual impressions: 3 | Expected impressions: 3 | Percentage: Threshold was met exactly\n"
+                              f"{name}: Actual impressions: 3 | Expected impressions: 6 | Percentage: 50% below the threshold")
+
+
+def test_trial_counts_the_days_that_would_alert(spark, scratch):
+    count = "SELECT path, count(*) FROM pageview WHERE received_date = :day GROUP BY path"
+    some_days = "SELECT path, CAST(path AS INT) FROM pageview WHERE received_date = :day"
+    texts = [("steady", "ios", count, 2), ("broken", "ios", "SELECT", 0), ("fails_on_some_days", "ios", some_days, 0)]
+    rows = [pv(f"p{d}-{i}", received_date=DAY.replace(day=d), path="7" if d < 4 else "/a") for d in range(1, 5) for i in range(d)]
+    write_tables(spark, scratch, pageview=rows, custom_monitors=texts)
+    found = custom.custom_monitor_trial(spark, scratch, DAY.replace(day=1), DAY.replace(day=5), p=0.4)
+    assert {r.feature_id: tuple(r)[2:] for r in found.collect()} == {
+        "steady": (5, 0, 3, 0, 4, 0),
+        "broken": (5, 5, 5, None, None, None),
+        "fails_on_some_days": (5, 1, 2, 0, 21, 6),
+    }
