@@ -4,11 +4,12 @@ Two texts link when their sets of word shingles have a Jaccard similarity of at
 Every pair that can reach it shares a key:
 
 - A *light* (small) set is keyed by all of its subsets of the fixed sizes that a link needs.
-- A *heavy* (large) set is cut by hash range into groups of three segments. There are more than half
-  as many groups as a linked pair can have differing shingles, so some group has at most one of them
-  and two of its segments are equal in both. Each pair of segments is an inverted list of the sets
-  holding exactly it. A passage that many texts share rarely fills two segments, so it does not
-  lengthen the lists. Some groups are spare, and for each of them a set leaves out its emptiest pairs.
+- A *heavy* (large) set is cut by hash range into more segments than a linked pair can have differing
+  shingles, so some segment is equal in both. Each segment is an inverted list of the sets holding
+  exactly it. Some segments are spare, so a set can leave out its emptiest ones. Shingles that many
+  texts share, as in repeated passages, are left out before the cut if enough others remain; a linked
+  pair differs in no more shingles without them. So the lists rarely join texts that have only such a
+  passage in common. Which shingles these are is measured on a sample; it changes the work, not the links.
 
 The size at which enumeration costs more keys than segments is the boundary. Sets that share a key
 form families; inside a family the exact similarity decides. Copies of one set travel once, and
@@ -31,9 +32,12 @@ from lakewatch.llm.components import connected_components
 from lakewatch.llm.storage import saved
 from lakewatch.llm.words import mix, shingle_sets
 
-MOST_KEYS = 2_000_000  # keys that a task holds at a time
+MOST_KEYS = 4_000_000  # keys that a task holds at a time
+SAMPLE_TEXTS, COMMON = 10_000, 3  # a shingle in so many of so many distinct texts is common
 SHINGLES_PER_BLOCK = 2_000_000  # shingles of one family compared in one task
 
+_NO_SHINGLES = np.zeros(0, dtype=np.uint64)
+
 
 class Scheme:
     """Keys for shingle sets at a similarity of ``percent`` / 100."""
@@ -43,9 +47,9 @@ class Scheme:
         self.tops = [0]  # largest size of each size class; linked sets are in one or two neighbours
         while self.tops[-1] < 1 << 40:
             self.tops.append((self.tops[-1] + 1) * 100 // percent)
-        differing = [2 * top * (100 - percent) // (100 + percent) for top in self.tops]
-        self.spare = [1 + d // 16 for d in differing]
-        self.groups = [d // 2 + 1 + s for d, s in zip(differing, self.spare, strict=True)]
+        self.differing = [2 * top * (100 - percent) // (100 + percent) for top in self.tops]
+        self.spare = [1 + d // 5 for d in self.differing]
+        self.segments = [d + 1 + s for d, s in zip(self.differing, self.spare, strict=True)]
         self.light = 0
         while self._subsets(self.light + 1) <= self._segments(self.light + 1):
             self.light += 1
@@ -65,15 +69,15 @@ class Scheme:
 
     def _segments(self, size: int) -> int:
         c = self.size_class(size)
-        return 3 * (self.groups[c] + self.groups[c + 1])
+        return self.segments[c] + self.segments[c + 1]
 
     def most_keys(self, size: int) -> int:
         """A bound on the number of keys of a set of ``size`` shingles."""
         light = self._subsets(size) if size <= self.light else 0
-        return light + (self._segments(size) if size * 100 // self.percent > self.light else 0)
+        return light + (2 * self._segments(size) if size * 100 // self.percent > self.light else 0)
 
-    def keys(self, shingles: np.ndarray) -> np.ndarray:
-        """64-bit keys of a sorted, non-empty shingle set."""
+    def keys(self, shingles: np.ndarray, common: np.ndarray = _NO_SHINGLES) -> np.ndarray:
+        """64-bit keys of a sorted, non-empty shingle set; ``common`` is sorted too."""
         size, out = len(shingles), []
         if size <= self.light:
             total = int(shingles.sum())
@@ -82,20 +86,28 @@ class Scheme:
                 sums = [(total - sum(left_out)) & (2**64 - 1) for left_out in combinations(values, r)]
                 out.append(np.array(sums, dtype=np.uint64) + np.uint64((size - r) * 0x9E3779B97F4A7C15 % 2**64))
         if size * 100 // self.percent > self.light:
+            rare = shingles
+            if len(common):
+                rare = shingles[common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] != shingles]
             c = self.size_class(size)
-            sums = np.zeros(size + 1, dtype=np.uint64)
-            np.cumsum(shingles, out=sums[1:])
             for tag in (c, c + 1):
-                edges = np.append(np.searchsorted(shingles, _range_starts(3 * self.groups[tag])), size)
-                segment, count = np.diff(sums[edges]).reshape(-1, 3), np.diff(edges).reshape(-1, 3)
-                pair = (segment.sum(axis=1, keepdims=True) - segment).ravel()
-                held = count.sum(axis=1, keepdims=True) - count
-                # Only spare groups hold a pair below this size, so a link always keeps a common pair.
-                least = np.partition(held.min(axis=1), self.spare[tag])[self.spare[tag]]
-                kept = np.flatnonzero(held.ravel() >= least)
-                out.append(pair[kept] ^ mix(kept.astype(np.uint64) + np.uint64(tag << 40)))
+                # Two linked sets both have rare keys, or one has few rare shingles and both have full keys.
+                if 2 * len(rare) >= 3 * self.differing[tag]:
+                    out.append(self._segment_keys(rare, tag, 2 * tag))
+                if 2 * len(rare) < 5 * self.differing[tag]:
+                    out.append(self._segment_keys(shingles, tag, 2 * tag + 1))
         return mix(np.concatenate(out))
 
+    def _segment_keys(self, shingles: np.ndarray, tag: int, label: int) -> np.ndarray:
+        sums = np.zeros(len(shingles) + 1, dtype=np.uint64)
+        np.cumsum(shingles, out=sums[1:])
+        edges = np.append(np.searchsorted(shingles, _range_starts(self.segments[tag])), len(shingles))
+        held = np.diff(edges)
+        # No more than the spare segments are smaller than this, so a link always keeps a common one.
+        least = np.partition(held, self.spare[tag])[self.spare[tag]]
+        kept = np.flatnonzero(held >= least)
+        return np.diff(sums[edges])[kept] ^ mix(kept.astype(np.uint64) + np.uint64(label << 40))
+
 
 @lru_cache(maxsize=4096)
 def _range_starts(parts: int) -> np.ndarray:
@@ -139,12 +151,37 @@ def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[moved], nodes[root[moved]]
 
 
-def _packed(array: np.ndarray) -> bytes:
-    return np.ascontiguousarray(array).tobytes()
+def _short(set_keys: np.ndarray) -> np.ndarray:
+    """The upper 40 bits of set keys. They name sets in candidate links only: two sets that share
+    them are compared needlessly, never linked wrongly."""
+    return set_keys.view(np.uint64) >> np.uint64(24)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**40 in five bytes each."""
+    return (numbers >> np.uint64(8)).astype(np.uint32).tobytes() + numbers.astype(np.uint8).tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    parts = [np.zeros(0, dtype=np.uint64)]
+    for raw in column.to_pylist():
+        n = len(raw) // 5
+        parts.append(np.frombuffer(raw, np.uint32, n).astype(np.uint64) << np.uint64(8) | np.frombuffer(raw, np.uint8, n, 4 * n))
+    return np.concatenate(parts)
 
 
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
+def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
+    """Sorted shingles that at least COMMON of about SAMPLE_TEXTS distinct texts hold."""
+    share = min(1.0, SAMPLE_TEXTS / max(1, docs.count()))
+    sample = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))).distinct()
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.concatenate([_NO_SHINGLES, *shingle_sets(batch["text"], words)])
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["shingle"])
+
+    counted = sample.mapInArrow(spread, "shingle long").groupBy("shingle").agg(F.count("*").alias("n"))
+    return np.sort(counted.where(F.col("n") >= COMMON).select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
 
 
 def shingle_summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -164,14 +201,18 @@ def shingle_summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(summarise, "doc_id long, n_shingles long, set_key long, most_keys long")
 
 
-def _candidate_edges(docs: DataFrame, words: int, percent: int, ranges: int) -> DataFrame:
-    """Edges between sets that share a key: ``a``, ``b`` as set keys."""
+def _candidate_edges(docs: DataFrame, words: int, percent: int, ranges: int, common: np.ndarray = _NO_SHINGLES) -> DataFrame:
+    """Edges between sets that share a key: ``a``, ``b`` as short set keys."""
+    cut_off = np.uint64(max(0, 25 - ranges.bit_length()))  # leaves 40 bits of a key within its range
+    known = docs.sparkSession.sparkContext.broadcast(common)
 
     def by_range(held: dict[int, np.ndarray]) -> pa.RecordBatch:
-        sets = np.repeat(np.fromiter(held, np.int64, len(held)), [len(k) for k in held.values()])
+        sets = np.repeat(_short(np.fromiter(held, np.int64, len(held))), [len(k) for k in held.values()])
         keys, hubs, *edges = _link_to_first(np.concatenate(list(held.values())), sets)
         a, b = stars(*edges)
-        cuts = np.append(np.searchsorted(keys, _range_starts(ranges)), len(keys))
+        starts = _range_starts(ranges)
+        cuts = np.append(np.searchsorted(keys, starts), len(keys))
+        keys = (keys - np.repeat(starts, np.diff(cuts))) >> cut_off
         ecuts = np.linspace(0, len(a), ranges + 1).astype(int)
         filled = np.flatnonzero((np.diff(cuts) > 0) | (np.diff(ecuts) > 0))
         columns = [[_packed(c[at[r] : at[r + 1]]) for r in filled] for c, at in ((keys, cuts), (hubs, cuts), (a, ecuts), (b, ecuts))]
@@ -186,7 +227,7 @@ def _candidate_edges(docs: DataFrame, words: int, percent: int, ranges: int) ->
             count = 0
             for s in shingle_sets(batch["text"], words):
                 if len(s) and (key := _set_key(s)) not in held:
-                    held[key] = plan.keys(s)
+                    held[key] = plan.keys(s, known.value)
                     count += len(held[key])
                 if count >= MOST_KEYS:
                     yield by_range(held)
@@ -195,9 +236,9 @@ def _candidate_edges(docs: DataFrame, words: int, percent: int, ranges: int) ->
                 yield by_range(held)
 
     def gather(table: pa.Table) -> pa.Table:
-        _, _, a, b = _link_to_first(_joined(table["keys"], np.uint64), _joined(table["sets"], np.int64))
-        a, b = stars(np.concatenate([a, _joined(table["a"], np.int64)]), np.concatenate([b, _joined(table["b"], np.int64)]))
-        return pa.table({"a": a, "b": b})
+        _, _, a, b = _link_to_first(*(_unpacked(table[c]) for c in ("keys", "sets")))
+        a, b = stars(np.concatenate([a, _unpacked(table["a"])]), np.concatenate([b, _unpacked(table["b"])]))
+        return pa.table({"a": a.astype(np.int64), "b": b.astype(np.int64)})
 
     packed = docs.select("text").mapInArrow(spread, "range int, keys binary, sets binary, a binary, b binary")
     return packed.groupBy("range").applyInArrow(gather, "a long, b long").distinct()
@@ -254,28 +295,34 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     """
     summaries = saved(shingle_summaries(docs, words, percent), "shingle-sets")
     total = summaries.agg(F.sum("most_keys")).first()[0] or 0
-    edges = _candidate_edges(docs, words, percent, 1 + total // MOST_KEYS)
-    families = connected_components(edges).withColumnRenamed("node", "set_key")
+    edges = _candidate_edges(docs, words, percent, 1 + total // MOST_KEYS, common_shingles(docs, words))
+    families = connected_components(edges).withColumnRenamed("node", "short_key")
 
-    # One document for each distinct set of a family brings the shingles.
-    distinct_sets = summaries.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    wanted = saved(distinct_sets.join(families, "set_key"), "family-sets")
+    # One document for each distinct set of a family brings the shingles. Its family and block are
+    # joined to its id first, so that texts and shingles move once each.
+    distinct_sets = summaries.where("n_shingles > 0").groupBy("set_key").agg(
+        F.min("doc_id").alias("set_id"), F.first("n_shingles").alias("n"), F.count("*").alias("copies")
+    )
+    distinct_sets = saved(distinct_sets, "distinct-sets")
+    wanted = distinct_sets.join(families, F.shiftrightunsigned("set_key", 24) == F.col("short_key"))
+    wanted = saved(wanted.select("set_key", "set_id", "component", "n"), "family-sets")
     blocks = wanted.groupBy("component").agg(F.ceil(F.sum("n") / SHINGLES_PER_BLOCK).cast("int").alias("blocks"))
+    placed = saved(wanted.join(blocks, "component").drop("n"), "family-blocks")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(shingle_sets(batch["text"], words))
+            # An id can have several texts; only the one with this set counts.
+            right = np.flatnonzero(np.array([_set_key(s) for s in found], np.int64) == batch["set_key"].to_numpy())
+            columns = [batch[c].take(pa.array(right)) for c in ("component", "blocks", "set_key")]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([_set_key(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())],
-                names=["set_key", "shingles"],
+                [*columns, pa.array([found[i].tobytes() for i in right], pa.binary())], names=["component", "blocks", "set_key", "shingles"]
             )
 
-    ids = wanted.select(F.col("doc_id").alias("wanted_id"))
-    texts = docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
+    texts = docs.select("doc_id", "text").join(placed, F.col("doc_id").eqNullSafe(F.col("set_id")))
     members = (
-        texts.select("text").mapInArrow(shingles, "set_key long, shingles binary")
-        .join(wanted.select("set_key", "component"), "set_key")
-        .join(blocks, "component")
+        texts.select("text", "component", "blocks", "set_key")
+        .mapInArrow(shingles, "component long, blocks int, set_key long, shingles binary")
         .withColumn("own", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
         # A family larger than a block meets block against block; most families are one block.
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -289,11 +336,15 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
         return pa.table({"a": keys, "b": keys[root]})
 
     links = saved(members.groupBy("component", "i", "j").applyInArrow(link, "a long, b long"), "links")
-    if not blocks.where("blocks > 1").isEmpty():
+    if not placed.where("blocks > 1").isEmpty():
         links = connected_components(links).select(F.col("node").alias("a"), F.col("component").alias("b"))
-    grouped = summaries.join(links.select(F.col("a").alias("set_key"), F.col("b").alias("root")), "set_key", "left")
-    grouped = grouped.withColumn("root", F.coalesce("root", "set_key"))
-    smallest = grouped.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("smallest"))
-    return grouped.join(smallest, "root", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id")
+
+    # Only sets with copies or links need a name other than their document's own id. The names are
+    # written before each join, so that a group with many members can be split over tasks.
+    rooted = saved(distinct_sets.join(links.withColumnRenamed("a", "set_key"), "set_key", "left").select(
+        "set_key", "set_id", "copies", F.coalesce("b", "set_key").alias("root")), "rooted-sets")
+    shared = rooted.groupBy("root").agg(F.min("set_id").alias("smallest"), F.sum("copies").alias("rows")).where("rows > 1")
+    named = saved(rooted.join(saved(shared, "groups"), "root").select("set_key", "smallest", F.lit(True).alias("grouped")), "named-sets")
+    return summaries.join(named, "set_key", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("grouped"), F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id")
     )

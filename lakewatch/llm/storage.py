@@ -18,8 +18,23 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{fs.work_root(spark)}/lakewatch/llm/{name}-{uuid.uuid4().hex}"
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared folder and read it back."""
+_made: set[str] = set()
+
+
+def saved_at(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` once as Parquet in the shared folder; the table read back, and its path."""
     path = new_folder(df.sparkSession, name)
+    _made.add(path)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it back."""
+    return saved_at(df, name)[0]
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a table of :func:`saved_at` that nothing reads any more; other paths are refused."""
+    _made.remove(path)
+    fs.delete(spark, path)

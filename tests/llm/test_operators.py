@@ -92,13 +92,16 @@ def test_linked_sets_share_a_key_and_groups_match_every_pair_compared():
             sets.append(np.unique(other[: size - int(draw.integers(0, 1 + size // 20))]))
     for percent in (80, 85):
         plan, group = near_duplicates.scheme(percent), list(range(len(sets)))
+        common = np.sort(draw.permutation(np.unique(np.concatenate(sets)))[:4000])  # any choice keeps the links
         keys = [set(plan.keys(s).tolist()) for s in sets]
-        assert all(len(plan.keys(s)) <= plan.most_keys(len(s)) for s in sets)
+        rare_keys = [set(plan.keys(s, common).tolist()) for s in sets]
+        assert all(max(len(k), len(r)) <= plan.most_keys(len(s)) for k, r, s in zip(keys, rare_keys, sets, strict=True))
         for i in range(len(sets)):
             for j in range(i):
                 common = len(np.intersect1d(sets[i], sets[j]))
                 if 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
                     assert keys[i] & keys[j]
+                    assert rare_keys[i] & rare_keys[j]
                     low, high = sorted((group[i], group[j]))
                     group = [low if g == high else g for g in group]
         assert near_duplicates.linked_groups(sets, percent).tolist() == group
