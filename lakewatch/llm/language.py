@@ -20,13 +20,13 @@ from sentencepiece import SentencePieceProcessor
 
 from lakewatch.llm.words import prefix_sums, slices, text_buffers, word_spans
 
-LONGEST_PIECE = 12  # bytes
-STRETCH = 64  # a longer run of letters is scored in stretches of this many bytes
+TRAINED_BYTES = 64  # longer runs of letters take no part in training
+BYTES_AT_ONCE = 1 << 20  # of words scored together
 SLICE = 4 << 20
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[97:123] = True
 _LETTER[128:] = True
-_SCALE = 8.0  # per byte, keeps the forward sums of long words within range
+_SCALE = 8.0  # per byte, keeps the forward sums within range
 
 
 def _lower(data: np.ndarray) -> np.ndarray:
@@ -44,10 +44,6 @@ def distinct_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
     word of the texts is, and the index of each text's first word."""
     data = _lower(data)
     starts, ends = word_spans(_LETTER[data], bounds)
-    while len(starts) and (ends - starts).max() > STRETCH:
-        long = ends - starts > STRETCH
-        cut = starts[long] + STRETCH
-        starts, ends = np.sort(np.append(starts, cut)), np.sort(np.append(ends, cut))
     if not len(starts):
         return data, starts, starts, starts, np.zeros(len(bounds), np.int64)
     sums, down = prefix_sums(data)
@@ -65,11 +61,12 @@ class Pieces:
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i).replace("\u2581", " ").encode()
             body = piece.removeprefix(b" ")
-            if len(piece) <= LONGEST_PIECE and body and _LETTER[np.frombuffer(body, np.uint8)].all():
+            if body and _LETTER[np.frombuffer(body, np.uint8)].all():
                 spelled.add(piece)
         ordered = sorted(spelled, key=self._hash)
         self.hashes = np.array([0] + [self._hash(p) for p in ordered], dtype=np.uint64)
         self.lengths = np.array([0] + [len(p) for p in ordered])
+        self.longest = int(self.lengths.max())
         self.seen = np.zeros(1 << 22, dtype=bool)
         self.seen[self.hashes >> np.uint64(42)] = True
 
@@ -86,7 +83,7 @@ class Pieces:
         ``matrix`` has a word per column, a byte per row."""
         rows, values = matrix.shape[0], (matrix.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
         running, out = np.zeros_like(values), []
-        for n in range(1, min(LONGEST_PIECE, rows) + 1):
+        for n in range(1, min(self.longest, rows) + 1):
             running = running[: rows - n + 1] * np.uint64(0x9E3779B97F4A7C15) + values[n - 1 :]
             found = np.zeros(running.shape, dtype=np.int32)
             fits = self.seen[running >> np.uint64(42)] & (np.arange(n, rows + 1)[:, None] <= lengths)
@@ -99,10 +96,14 @@ class Pieces:
 def word_matrices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Words of like length as columns of bytes after a leading space: (indices, bytes, lengths)."""
     order = np.argsort(lengths, kind="stable")
-    edges = np.searchsorted(lengths[order], [0, 5, 8, 11, 15, 22, 34, STRETCH + 1])
-    for a, b in zip(edges[:-1], edges[1:], strict=True):
-        for c in range(a, b, 50_000):
-            rows = order[c : min(b, c + 50_000)]
+    tops = [0, 5, 8, 11, 15, 22, 34, 65]
+    while len(lengths) and tops[-1] <= lengths[order[-1]]:
+        tops.append(2 * tops[-1])
+    edges = np.searchsorted(lengths[order], tops)
+    for a, b, top in zip(edges[:-1], edges[1:], tops[1:], strict=True):
+        step = max(1, min(50_000, BYTES_AT_ONCE // top))
+        for c in range(a, b, step):
+            rows = order[c : min(b, c + step)]
             size = int(lengths[rows].max())
             at = np.minimum(starts[rows] + np.arange(size)[:, None], len(data) - 1)
             yield rows, np.vstack([np.full(len(rows), 32, np.uint8), data[at]]), lengths[rows] + 1
@@ -121,6 +122,32 @@ def forward(found: list[np.ndarray], weights: np.ndarray, size: int, count: int)
     return total
 
 
+def log_sums(found: list[np.ndarray], weights: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Logarithm of each whole word's sum over its segmentations: (word, language).
+
+    Only the sums of the last few positions are kept, and they are scaled as they go, so that a word
+    can have any length.
+    """
+    out, scale = np.zeros((2, len(sizes), weights.shape[1]))
+    recent = [np.ones_like(out)]
+    for end in range(1, int(sizes.max()) + 1):
+        total = np.zeros_like(out)
+        for n, before in enumerate(reversed(recent), 1):
+            piece = found[n - 1][end - n]
+            hit = np.flatnonzero(piece)
+            if len(hit):
+                total[hit] += before[hit] * weights[piece[hit]]
+        recent = [*recent[-(len(found) - 1) :], total] if len(found) > 1 else [total]
+        done = np.flatnonzero(sizes == end)
+        out[done] = np.log(total[done]) + scale[done]
+        if end % 16 == 0:
+            most = np.max(recent, axis=0)
+            most[most == 0] = 1
+            recent = [r / most for r in recent]
+            scale += np.log(most)
+    return out
+
+
 class LanguageModel:
     """Piece probabilities (piece, language) and the languages' names."""
 
@@ -133,8 +160,7 @@ class LanguageModel:
         """Natural log-likelihood of each word under each language."""
         out = np.zeros((len(starts), len(self.names)))
         for rows, matrix, sizes in word_matrices(data, starts, lengths):
-            total = forward(self.pieces.match(matrix, sizes), self.weights, matrix.shape[0], len(rows))
-            out[rows] = np.log(total[sizes, np.arange(len(rows))]) - sizes[:, None] * np.log(_SCALE)
+            out[rows] = log_sums(self.pieces.match(matrix, sizes), self.weights, sizes) - sizes[:, None] * np.log(_SCALE)
         return out
 
     def text_scores(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -188,9 +214,13 @@ def train_language_model(labelled: DataFrame, vocabulary_file: str, sample_per_l
     The sample is the documents with the smallest hashes, so it is the same on every run.
     """
     known = labelled.where("text is not null and lang is not null and doc_id is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    order = Window.partitionBy("lang").orderBy(place, "doc_id")
+    # A bar on the hash leaves about twice the sample of each language, so none loads one task.
+    sizes = known.groupBy("lang").agg((F.lit(2.0 * sample_per_language * (1 << 40)) / F.count("*")).alias("bar"))
     picked = (
-        known.select("lang", "doc_id").withColumn("n", F.row_number().over(order))
+        known.select("lang", "doc_id").join(F.broadcast(sizes), "lang").where(place < F.col("bar")).select("lang", "doc_id")
+        .withColumn("n", F.row_number().over(order))
         .where(F.col("n") <= sample_per_language).select("lang", "doc_id").distinct()
     )
 
@@ -201,8 +231,9 @@ def train_language_model(labelled: DataFrame, vocabulary_file: str, sample_per_l
                 lang = batch["lang"][first].as_py()
                 part = data[bounds[first] : bounds[last]]
                 low, starts, lengths, which, _ = distinct_words(part, np.array([0, len(part)]))
-                words = [low[s : s + n].tobytes() for s, n in zip(starts.tolist(), lengths.tolist(), strict=True)]
-                found = np.bincount(which, minlength=len(words))
+                short = np.flatnonzero(lengths <= TRAINED_BYTES)
+                words = [low[s : s + n].tobytes() for s, n in zip(starts[short].tolist(), lengths[short].tolist(), strict=True)]
+                found = np.bincount(which, minlength=len(lengths))[short]
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(words), pa.string()), pa.array(words, pa.binary()), pa.array(found, pa.int64())], names=["lang", "word", "n"])
 
     sample = known.select("lang", "doc_id", "text").join(F.broadcast(picked), ["lang", "doc_id"])

@@ -9,6 +9,8 @@ with one open sequence per class and no shuffle, so workers never wait for each
 from __future__ import annotations
 
 import re
+import sys
+from array import array
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -35,7 +37,7 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-class WordTokenizer:
+class WordTokenizer(dict):
     """Token ids of whole texts under a vocabulary that drops white space.
 
     Words are then tokenised alone, so each distinct word is looked up once and kept. Results equal
@@ -43,46 +45,42 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
-        self.known: dict[str, bytes] = {}
 
-    def _slow(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [_little_endian(x.ids) for x in found]
-
-    def _word(self, word: str) -> bytes:
-        spelled = word.lower().encode().decode("latin-1").translate(self.letters)
-        return _little_endian([t.id for t in self.model.tokenize(spelled)])
+    def _whole(self, text: str) -> bytes:
+        return _little_endian(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def __missing__(self, word: str) -> bytes:
+        """Ids of a word that is not known yet; a closing mark is a word of its own."""
+        if len(word) > 1 and word[-1] in ".," and _PLAIN.fullmatch(word, 0, len(word) - 1):
+            ids = self[word[:-1]] + self[word[-1]]
+        elif _PLAIN.fullmatch(word):
+            spelled = word.lower()
+            if not spelled.isascii():
+                spelled = spelled.encode().decode("latin-1").translate(self.letters)
+            ids = _little_endian([t.id for t in self.model.tokenize(spelled)])
+        else:
+            ids = self._whole(word)
+        self[word] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit token ids."""
         if _WHOLE.search(text):
-            return self._slow([text])[0]
-        words = text.split()
-        fresh = set(words).difference(self.known)
-        if len(self.known) + len(fresh) > CACHED_WORDS:
-            self.known.clear()
-            fresh = set(words)
-        odd = []
-        for word in fresh:
-            stem = word[:-1] if word[-1] in ".," else word
-            if not _PLAIN.fullmatch(stem):
-                odd.append(word)
-                continue
-            ids = self.known.get(stem)
-            if ids is None:
-                ids = self.known[stem] = self._word(stem)
-            if stem is not word:
-                self.known[word] = ids + self._word(word[-1])
-        if odd:
-            self.known.update(zip(odd, self._slow(odd), strict=True))
-        return b"".join(map(self.known.__getitem__, words))
+            return self._whole(text)
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 def _little_endian(ids: list[int]) -> bytes:
-    return b"".join(i.to_bytes(4, "little") for i in ids)
+    numbers = array("I", ids)
+    if sys.byteorder == "big":
+        numbers.byteswap()
+    return numbers.tobytes()
 
 
 class Packer:

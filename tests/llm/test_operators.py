@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -216,10 +217,12 @@ def test_main_text_leaves_out_the_parts_around_it(spark):
         return f"<html><head><title>t</title></head><body><nav><a href=x>Home</a></nav><article><h1>{text[0]}</h1><p>{text[1]} &amp;  <b>more</b><p>{text[2]}</article><footer>{text[3]}</footer></body></html>"
 
     model = page_text.train_labeller([page(k) for k in range(30)])
-    pages = spark.createDataFrame([(1, page(99)), (2, None), (3, ""), (4, "<script>x</script>")], "page_id long, html string")
+    long = page(98).replace("</article>", f"<p>{' '.join(words(97, 25))}." * 20_000 + "</article>")
+    pages = spark.createDataFrame([(1, page(99)), (2, None), (3, ""), (4, "<script>x</script>"), (5, long)], "page_id long, html string")
     found = {r.page_id: r.text for r in page_text.extract_main_text(pages, model).collect()}
     assert len(found[1].split("\n")) == 3 and "& more" in found[1] and "Home" not in found[1]
     assert found[2] == found[3] == found[4] == ""
+    assert len(found[5].split("\n")) == 20_003
 
 
 def test_licence_rules(spark):
@@ -314,6 +317,26 @@ def test_languages_are_told_apart(spark):
     assert [r.lang_pred for r in found.orderBy("doc_id").collect()] == ["en", "de", "und", "und", "und", "und", "und", "de"]
 
 
+def test_word_scores_sum_over_every_segmentation():
+    pieces = language.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    chances = np.random.default_rng(8).random((len(pieces.hashes), 2)) / len(pieces.hashes)
+    model = language.LanguageModel(pieces, ["a", "b"], chances)
+    number = {int(h): k for k, h in enumerate(pieces.hashes)}
+
+    def plain(word: bytes) -> np.ndarray:
+        """Position by position, in logarithms, with every piece of the vocabulary."""
+        word, sums = b" " + word, [np.zeros(2)]
+        for end in range(1, len(word) + 1):
+            ways = [sums[k] + np.log(chances[number[h]]) for k in range(max(0, end - pieces.longest), end) if (h := pieces._hash(word[k:end])) in number]
+            sums.append(np.logaddexp.reduce(ways))
+        return sums[-1]
+
+    texts = ["the", "straightforward", "internationalisierung", "a" * 700, "中文的一个人在大学" * 60, "über"]
+    scores, counts = model.text_scores(pa.array(texts))
+    assert counts.tolist() == [1] * len(texts)
+    assert np.allclose(scores, [plain(t.encode()) for t in texts], rtol=1e-9)
+
+
 def test_packing_round_trip(docs):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     found = packing.pack_documents(docs, file, capacity=256).toPandas()
