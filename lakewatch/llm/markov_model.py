@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakewatch.llm.sampling import smallest_hashes
 from lakewatch.llm.storage import saved
 from lakewatch.llm.words import slices, text_buffers, word_hashes
 
@@ -122,7 +123,8 @@ class StateTables:
 
 def first_tables(texts: DataFrame, states: int, sample_size: int = 400, rounds: int = 25, seed: int = 1) -> StateTables:
     """A starting point for training: Baum-Welch on a few texts, from random tables."""
-    rows = texts.where(F.length("text").between(200, 20_000)).select("text").orderBy(F.xxhash64("text"), "text").limit(sample_size).toArrow()
+    rows = texts.where(F.length("text").between(200, 20_000)).select("text")
+    rows = smallest_hashes(rows, "text", sample_size).toArrow()
     draw = np.random.default_rng(seed)
     tables = StateTables.from_counts(draw.random(states + states * states + states * (CLASSES + 1)), states)
     tables.move = 0.9 * np.eye(states) + 0.1 * tables.move

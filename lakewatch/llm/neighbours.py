@@ -3,8 +3,9 @@
 The centroids stay in memory with a graph of their neighbours; the vectors lie in posting lists on
 Spark. A vector near a boundary is replicated to every list whose centroid is almost as close as
 the nearest one, and a query reads only the lists within a distance ratio of its nearest centroid.
-The ratio is measured on the table: some queries are compared with every vector, and it is set so
-that the lists within it hold nearly all of their true neighbours.
+Both find these lists by walking the graph. The ratio, and how many lists the walk keeps, are measured
+on the table: some queries are compared with every vector, and both are set so that the lists hold
+nearly all of their true neighbours.
 Largest inner product becomes smallest distance by one more component that gives all vectors the
 same length.
 """
@@ -18,15 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakewatch.llm.sampling import smallest_hashes
 from lakewatch.llm.storage import saved
 
 SAMPLE = 40_000  # vectors that place the centroids
 MOST_LISTS = 8192
 LIST_SIZE = 200  # vectors a list is meant to hold; more lists than MOST_LISTS are never made
 DEGREE, BEAM = 16, 24
-REPLICAS, REPLICA_RATIO = 4, 1.10
-PROBES, PROBE_RATIO = 48, 1.40  # lists that are read in any case, if they are that close
-RECALL, MEASURED_QUERIES = 0.95, 200  # share of the true neighbours to reach, and queries that measure it
+REPLICAS, REPLICA_RATIO = 2, 1.10  # every copy is compared, so more of them find less for the same work
+IN_LISTS, IN_RATIO = 0.96, 0.99  # shares of the true neighbours within the lists read, and within the ratio
+MEASURED_QUERIES = 200
 VECTORS_PER_BLOCK, QUERIES_PER_BLOCK = 20_000, 4_000
 
 
@@ -77,8 +79,9 @@ class CentroidGraph:
         """
         rows, lists = [], []
         width = min(max(BEAM, most), len(self.centroids))
-        for first in range(0, len(points), 256):
-            own = points[first : first + 256]
+        together = max(8, min(256, 8192 // width))
+        for first in range(0, len(points), together):
+            own = points[first : first + together]
             beam = np.broadcast_to(self.entries, (len(own), len(self.entries)))
             best = None
             while True:
@@ -102,13 +105,6 @@ class CentroidGraph:
         gaps = np.maximum(self._distances(points), 1e-12)
         return gaps / gaps.min(axis=1, keepdims=True)
 
-    def probed(self, points: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
-        """(query, centroid) pairs to read: all within ``ratio``, and the nearest few within PROBE_RATIO."""
-        far = self.relative_distances(points)
-        few = min(PROBES, far.shape[1]) - 1
-        last = np.minimum(np.partition(far, few, axis=1)[:, few], PROBE_RATIO**2)
-        return np.nonzero(far <= np.maximum(last, ratio**2)[:, None])
-
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(column, pa.ChunkedArray):
@@ -126,11 +122,15 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.where(F.size("embedding") == (usual.n if usual else 0))
 
 
-def measured_ratio(copies: DataFrame, stored: DataFrame, wanted: DataFrame, graph: CentroidGraph, count: int) -> float:
-    """Distance ratio whose lists hold the share RECALL of some queries' true neighbours."""
-    some = wanted.select("rep", "embedding").orderBy(F.xxhash64("rep"), "rep").limit(MEASURED_QUERIES).toArrow()
+def measured_reach(copies: DataFrame, stored: DataFrame, wanted: DataFrame, graph: CentroidGraph, count: int) -> tuple[int, float]:
+    """How many lists a query reads at most, and the distance ratio within which they lie.
+
+    They are set so that the nearest lists hold the share IN_LISTS of some queries' true neighbours,
+    and the lists within the ratio the share IN_RATIO.
+    """
+    some = smallest_hashes(wanted.select("rep", "embedding"), "rep", MEASURED_QUERIES).toArrow()
     if not some.num_rows:
-        return 1.0
+        return 1, 1.0
     asks, points = some["rep"].to_numpy(), _matrix(some["embedding"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,10 +149,13 @@ def measured_ratio(copies: DataFrame, stored: DataFrame, wanted: DataFrame, grap
     true = hits.withColumn("n", F.row_number().over(order)).where(F.col("n") <= count).select("query", "rep")
     held = stored.select("rep", "list").join(F.broadcast(true), "rep").toPandas()
     if held.empty:
-        return 1.0
-    held["far"] = graph.relative_distances(graph.as_queries(points))[held["query"], held["list"]]
-    needed = np.sort(held.groupby(["query", "rep"])["far"].min().to_numpy())
-    return float(np.sqrt(needed[int(np.ceil(RECALL * len(needed))) - 1])) * (1 + 1e-5)
+        return 1, 1.0
+    far = graph.relative_distances(graph.as_queries(points))
+    held["far"] = far[held["query"], held["list"]]
+    held["place"] = far.argsort(axis=1).argsort(axis=1)[held["query"], held["list"]] + 1
+    nearest = held.groupby(["query", "rep"])[["place", "far"]].min()
+    place, bar = nearest["place"].quantile(IN_LISTS), nearest["far"].quantile(IN_RATIO)
+    return int(np.ceil(place)), float(np.sqrt(bar)) * (1 + 1e-5)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFrame:
@@ -177,7 +180,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20)
     result = "query_id long, rank int, vec_id long, score double"
     if not stats.n:
         return spark.createDataFrame([], result)
-    sample = copies.select("embedding").orderBy(F.xxhash64("rep")).limit(SAMPLE).toArrow()
+    sample = smallest_hashes(copies.select("rep", "embedding"), "rep", SAMPLE).toArrow()
     lists = int(min(MOST_LISTS, max(1, stats.n // LIST_SIZE)))
     graph = spark.sparkContext.broadcast(CentroidGraph(_matrix(sample["embedding"]), lists, stats.longest * (1 + 1e-6)))
 
@@ -193,13 +196,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20)
     schema = "list long, rep long, embedding array<float>"
     stored = saved(copies.select("rep", "embedding").mapInArrow(assign, schema), "posting-lists")
     wanted = copies.join(asked.select("rep").distinct(), "rep", "left_semi")
-    ratio = measured_ratio(copies, stored, wanted, graph.value, count)
+    most, ratio = measured_reach(copies, stored, wanted, graph.value, count)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), 128):
                 part = batch.slice(first, 128)
-                row, near = graph.value.probed(graph.value.as_queries(_matrix(part["embedding"])), ratio)
+                row, near = graph.value.search(graph.value.as_queries(_matrix(part["embedding"])), most, ratio)
                 yield listed(near, row, part)
 
     probes = saved(wanted.select("rep", "embedding").mapInArrow(probe, schema), "probes")

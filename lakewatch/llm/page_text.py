@@ -17,10 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakewatch.llm.sampling import smallest_hashes
 from lakewatch.llm.words import slices, text_buffers, word_hashes
 
 PATH_SIZE, WORD_SIZE, HIDDEN = 256, 16, 12
-PAGES_PER_BATCH = 256
+BLOCKS_AT_ONCE = 16_384  # blocks, padding included, that the labeller reads together
+
+REPEATS = (0, 0, 3, 12, 40)  # how often a training page repeats a block of its main part
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*[\"']?([^\"'>]+)", re.IGNORECASE)
@@ -194,8 +197,10 @@ class BlockLabeller:
         """Probability of main text for each block of each page, pages of like length together."""
         out: list[np.ndarray] = [np.zeros(0)] * len(pages)
         order = sorted((k for k in range(len(pages)) if len(pages[k])), key=lambda k: len(pages[k]))
-        for first in range(0, len(order), PAGES_PER_BATCH):
-            chosen = order[first : first + PAGES_PER_BATCH]
+        while order:
+            # From the longest page on, so that none of them is padded past BLOCKS_AT_ONCE in all.
+            room = max(1, BLOCKS_AT_ONCE // len(pages[order[-1]]))
+            chosen, order = order[-room:], order[:-room]
             x, live = self.padded([pages[k] for k in chosen])
             chance = _sigmoid(self._both(x, live)[0] @ self.weights[2])[:, :, 0]
             for column, k in enumerate(chosen):
@@ -254,6 +259,9 @@ def train_labeller(pages: list[str], copies: int = 3, seed: int = 5) -> BlockLab
                 at = int(draw.integers(k, len(renamed))) + 1
                 renamed.insert(at, (part, renamed[k][1], 0))
                 answer.insert(at, 0.0)
+            # A main part of any length: one of its blocks comes again and again.
+            k, again = int(draw.choice(np.flatnonzero(answer))), int(draw.choice(REPEATS)) * (copy > 0)
+            renamed[k:k], answer[k:k] = [renamed[k]] * again, [1.0] * again
             inputs.append(vectors(renamed))
             labels.append(np.array(answer))
     model = BlockLabeller()
@@ -265,10 +273,23 @@ def train_labeller(pages: list[str], copies: int = 3, seed: int = 5) -> BlockLab
 def fit_on_pages(pages: DataFrame, sample_size: int = 120) -> BlockLabeller:
     """Train on up to ``sample_size`` pages that name their main part, smallest hashes first."""
     named = pages.where(F.col("html").rlike("(?i)<(article|main)\\b") & (F.length("html") < 20_000))
-    rows = named.select("html").orderBy(F.xxhash64("html"), "html").limit(sample_size).collect()
+    rows = smallest_hashes(named.select("html"), "html", sample_size).collect()
     return train_labeller([r.html for r in rows])
 
 
+def page_groups(pages: pa.Array) -> Iterator[list[list]]:
+    """Blocks of successive pages, in groups of about BLOCKS_AT_ONCE blocks or one longer page."""
+    held, size = [], 0
+    for page in pages:
+        held.append(page_blocks(page.as_py() or ""))
+        size += len(held[-1])
+        if size >= BLOCKS_AT_ONCE:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def extract_main_text(pages: DataFrame, model: BlockLabeller) -> DataFrame:
     """Add ``text``, the main text of ``html``, to every row of ``pages``.
 
@@ -281,9 +302,8 @@ def extract_main_text(pages: DataFrame, model: BlockLabeller) -> DataFrame:
         own, vectors = BlockLabeller(), Features()
         own.weights = weights
         for batch in batches:
-            texts = []
-            for first in range(0, len(batch), PAGES_PER_BATCH):
-                blocks = [page_blocks(v.as_py() or "") for v in batch["html"][first : first + PAGES_PER_BATCH]]
+            texts: list[str] = []
+            for blocks in page_groups(batch["html"]):
                 chances = own.predict([vectors(b) for b in blocks])
                 texts += ["\n".join(t for (_, t, _), p in zip(b, c, strict=True) if p > 0.5) for b, c in zip(blocks, chances, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from lakewatch.llm.sampling import smallest_hashes
+
 KINDS = ("email", "ip", "card", "phone")
 LONGEST = 15  # tokens in a span
 TOKENS_AT_ONCE = 400  # starts whose segment features are held together
@@ -269,7 +271,7 @@ def fit_on_documents(docs: DataFrame, sample_size: int = 2000) -> SpanModel:
     """
     some = docs.where(F.col("text").rlike("[0-9]{4}|@")).select("text")
     passages = F.expr(r"regexp_extract_all(text, '(?<!\\S)(?:[^\\s0-9@]*+[0-9@]\\S*+[ ]?)++', 0)")
-    rows = some.orderBy(F.xxhash64("text"), "text").limit(sample_size).select(passages.alias("found")).collect()
+    rows = smallest_hashes(some, "text", sample_size).select(passages.alias("found")).collect()
     return train_span_model(training_passages([p for r in rows for p in r.found if len(p) < 1000]))
 
 
