@@ -205,34 +205,26 @@ def version_adoption(pageview: DataFrame) -> DataFrame:
     """Per received day, platform and version: distinct page views, their share of the platform's
     distinct page views that day, and the first day the version was seen on the platform.
 
-    Both distinct counts come from one aggregation with two grouping sets over one scan.
+    The versions of each page view are gathered first. Counting a page view under every version, and
+    once under the first of them, gives both distinct counts from one scan.
     """
     tagged = pageview.select(
         "received_date", "browser_version", "page_view_id", F.explode(platform_tags()).alias("platform_id")
     )
-    both = tagged.groupingSets(
-        [["received_date", "platform_id", "browser_version"], ["received_date", "platform_id"]],
-        "received_date", "platform_id", "browser_version",
-    ).agg(
-        F.count_distinct("page_view_id").alias("page_views"),
-        F.grouping_id().alias("level"),
+    views = tagged.groupBy("received_date", "platform_id", "page_view_id").agg(
+        F.collect_set(F.struct("browser_version")).alias("versions")
     )
-    per_version = both.where(F.col("level") == 0).drop("level").alias("v")
-    per_platform = both.where(F.col("level") != 0).select(
-        "received_date", "platform_id", F.col("page_views").alias("platform_views")
-    ).alias("p")
-    # Versions per platform number in the hundreds, so a window over the aggregate is small.
-    first_seen = F.min("v.received_date").over(Window.partitionBy("v.platform_id", "v.browser_version"))
-    return per_version.join(
-        per_platform,
-        (F.col("v.received_date") == F.col("p.received_date")) & (F.col("v.platform_id") == F.col("p.platform_id")),
-    ).select(
-        F.col("v.received_date").alias("received_date"),
-        F.col("v.platform_id").alias("platform_id"),
-        F.col("v.browser_version").alias("browser_version"),
-        F.col("v.page_views").cast("long").alias("page_views"),
-        F.when(F.col("p.platform_views") > 0, F.col("v.page_views") / F.col("p.platform_views"))
-        .cast("double").alias("share"),
+    each = views.select("received_date", "platform_id", "page_view_id", F.posexplode("versions").alias("n", "version"))
+    seen = F.col("page_view_id").isNotNull()
+    per_version = each.groupBy("received_date", "platform_id", F.col("version.browser_version").alias("browser_version")).agg(
+        F.count_if(seen).cast("long").alias("page_views"), F.count_if(seen & (F.col("n") == 0)).alias("firsts")
+    )
+    # Versions per platform number in the hundreds, so the windows over the aggregate are small.
+    platform_views = F.sum("firsts").over(Window.partitionBy("received_date", "platform_id"))
+    first_seen = F.min("received_date").over(Window.partitionBy("platform_id", "browser_version"))
+    return per_version.select(
+        "received_date", "platform_id", "browser_version", "page_views",
+        F.when(platform_views > 0, F.col("page_views") / platform_views).cast("double").alias("share"),
         first_seen.alias("first_seen_date"),
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakewatch.catalog import MONITORS
 from lakewatch.operators import alerts as alert_ops
 from lakewatch.operators import monitors as mon
 from lakewatch.operators import runlog
@@ -115,17 +116,20 @@ def worker_alerts(spark: SparkSession, triaged: DataFrame, pageview: DataFrame,
     """Alerts for triaged messages: ``run_failed`` for failed runs, ``check_failed`` for checked
     runs whose monitor fails a check on its report day. One row per key and kind.
 
-    Only the report days that some message asks to check are scanned; their number is bounded by
-    the days the log covers, so the list is collected and pushed into the page-view scan.
+    Only the days and monitors that some message asks to check are counted. They are at most the five
+    monitors of each day that the log covers, so they are collected and the days pushed into the scan.
     """
     run_failed = alert_ops.run_failed_alerts(triaged.where(F.col("action") == "alert"), stage)
     to_check = triaged.where(F.col("action") == "check").select(*MONITOR_KEY).distinct()
-    days: list[date] = sorted(r[0] for r in to_check.select("report_date").distinct().collect())
+    asked = to_check.collect()
+    days: list[date] = sorted({r["report_date"] for r in asked})
     if not days:
         return run_failed
     rows = pageview.where(F.col("received_date").isin(days))
-    counts = mon.label_monitors(mon.count_by_version(mon.tag_monitors(rows)))
-    verdicts = monitoring.verdicts_from_counts(spark, counts, checks, days[0], days[-1])
+    pairs = {(r["feature_id"], r["platform_id"]) for r in asked}
+    monitors = [m for m in MONITORS if (m.feature_id, m.platform_id) in pairs]
+    counts = mon.label_monitors(mon.count_by_version(mon.tag_monitors(rows, monitors)), monitors)
+    verdicts = monitoring.verdicts_from_counts(spark, counts, checks, days[0], days[-1], monitors)
     checked = alert_ops.build_alerts(verdicts, stage).join(to_check, MONITOR_KEY, "left_semi")
     return run_failed.unionByName(checked)
 
