@@ -110,8 +110,14 @@ def normalise_archive(source: BinaryIO, target: BinaryIO) -> Iterator[dict]:
         offset += size
 
 
+def open_store(path: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system of ``path`` and the path within it; Hadoop's names for S3 are understood."""
+    scheme, mark, rest = path.partition("://")
+    return arrow_fs.FileSystem.from_uri("s3" + mark + rest if scheme in ("s3a", "s3n") else path)
+
+
 def _create(path: str) -> tuple[arrow_fs.FileSystem, str]:
-    where, inner = arrow_fs.FileSystem.from_uri(path)
+    where, inner = open_store(path)
     where.create_dir(inner.rsplit("/", 1)[0], recursive=True)
     return where, inner
 
@@ -156,7 +162,7 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
             for path in batch["archive"].to_pylist():
                 name = f"{folder}/members/{path.rsplit('/', 1)[-1]}"
                 where, inner = _create(name)
-                source_fs, source_path = arrow_fs.FileSystem.from_uri(path)
+                source_fs, source_path = open_store(path)
                 with source_fs.open_input_stream(source_path, compression=None) as source, where.open_output_stream(inner, compression=None) as target, where.open_output_stream(inner + ".idx", compression=None) as index:
                     for entry in normalise_archive(source, target):
                         index.write(json.dumps(entry).encode() + b"\n")
@@ -195,8 +201,8 @@ def read_archives(members: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive, index in zip(batch["archive"].to_pylist(), batch["index"].to_pylist(), strict=True):
-                where, inner = arrow_fs.FileSystem.from_uri(archive)
-                with where.open_input_file(inner) as data, where.open_input_stream(arrow_fs.FileSystem.from_uri(index)[1], compression=None) as lines:
+                where, inner = open_store(archive)
+                with where.open_input_file(inner) as data, where.open_input_stream(open_store(index)[1], compression=None) as lines:
                     rows = [parse(data.read_at(e["length"], e["offset"])) for e in map(json.loads, io.BufferedReader(lines))]
                 columns = zip(*rows, strict=True) if rows else [[]] * len(names)
                 kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64())
@@ -213,17 +219,19 @@ def deduplicated_records(pages: DataFrame, smallest_payload: int = 0) -> DataFra
     response. A page without an id is never the response of one that has an id.
     """
     text = F.coalesce(F.col("html").cast("string"), F.lit(""))
-    keyed = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", F.sha2(text, 256).alias("payload_key"))
-    each = keyed.groupBy("payload_key", "page_id").agg(F.count("*").alias("n"))
-    best = F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "n")).alias("best")
+    keyed = pages.select(
+        F.col("page_id").cast("long").alias("page_id"), "url", "html",
+        F.unhex(F.sha2(text, 256)).alias("payload_key"), F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page_key"),
+    )
+    # Roles follow from ids and digests alone; the payloads move once, to the task that writes them.
+    keys = ["payload_key", "page_key"]
+    each = saved(keyed.groupBy(*keys).agg(F.first("page_id").alias("own_id"), F.count("*").alias("n")), "payload-keys")
+    best = F.min(F.struct(F.col("own_id").isNull().alias("unnamed"), "own_id")).alias("best")
     shared = each.groupBy("payload_key").agg(F.sum("n").alias("copies"), best).where("copies > 1")
-    shared = shared.select("payload_key", F.col("best.page_id").alias("first_id"), F.col("best.n").alias("first_rows"))
-    joined = keyed.join(shared, "payload_key", "left")
-    repeated = F.coalesce(F.col("first_rows") > 1, F.lit(False)) & F.col("page_id").eqNullSafe(F.col("first_id"))
-    copy = F.col("first_rows").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
-    order = Window.partitionBy("payload_key", "page_id").orderBy("url")
-    every = joined.where(~repeated).withColumn("copy", copy).union(
-        joined.where(repeated).withColumn("copy", F.row_number().over(order) > 1)
+    roles = each.join(shared, "payload_key").select(
+        *keys, F.col("best.own_id").alias("first_id"), F.col("own_id").eqNullSafe(F.col("best.own_id")).alias("is_first")
     )
-    every = every.withColumn("revisit", F.col("copy") & (F.octet_length(text) >= smallest_payload))
+    repeat = F.row_number().over(Window.partitionBy(*keys).orderBy("url")) > 1
+    copy = F.col("is_first").isNotNull() & (~F.col("is_first") | repeat)
+    every = keyed.join(roles, keys, "left").withColumn("revisit", copy & (F.octet_length(text) >= smallest_payload))
     return every.select("page_id", "url", "html", F.when(F.col("revisit"), F.col("first_id")).alias("refers_to"), "revisit")
