@@ -29,11 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewatch.llm.components import connected_components
-from lakewatch.llm.storage import saved
+from lakewatch.llm.storage import remove, saved, saved_at
 from lakewatch.llm.words import mix, shingle_sets
 
 MOST_KEYS = 4_000_000  # keys that a task holds at a time
 SAMPLE_TEXTS, COMMON = 10_000, 3  # a shingle in so many of so many distinct texts is common
+EDGES_PER_TASK = 2_000_000  # candidate links that a task reduces together
 SHINGLES_PER_BLOCK = 2_000_000  # shingles of one family compared in one task
 
 _NO_SHINGLES = np.zeros(0, dtype=np.uint64)
@@ -244,6 +245,21 @@ def _candidate_edges(docs: DataFrame, words: int, percent: int, ranges: int, com
     return packed.groupBy("range").applyInArrow(gather, "a long, b long").distinct()
 
 
+def _fewest_edges(edges: DataFrame) -> DataFrame:
+    """Edges that connect the same nodes. Each range of keys links a family anew and often to another
+    of its sets, so without this the links of a set would grow with the number of ranges."""
+    edges, path = saved_at(edges, "candidate-edges")
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(list(batches), pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+        a, b = stars(table["a"].to_numpy(), table["b"].to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    fewest = saved(edges.repartition(1 + edges.count() // EDGES_PER_TASK).mapInArrow(reduce, "a long, b long"), "family-edges")
+    remove(edges.sparkSession, path)
+    return fewest
+
+
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Index of the first member of each non-empty set's component under exact Jaccard links.
 
@@ -296,7 +312,7 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     summaries = saved(shingle_summaries(docs, words, percent), "shingle-sets")
     total = summaries.agg(F.sum("most_keys")).first()[0] or 0
     edges = _candidate_edges(docs, words, percent, 1 + total // MOST_KEYS, common_shingles(docs, words))
-    families = connected_components(edges).withColumnRenamed("node", "short_key")
+    families = connected_components(_fewest_edges(edges)).withColumnRenamed("node", "short_key")
 
     # One document for each distinct set of a family brings the shingles. Its family and block are
     # joined to its id first, so that texts and shingles move once each.
