@@ -12,6 +12,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from lakewatch.functions import predicates, timeutil
 
@@ -61,14 +62,27 @@ def late_arrival_profile(pageview: DataFrame) -> DataFrame:
     )
 
 
+def _null_marked(value: Column, kind: DataType) -> Column:
+    """``value`` with a mark for every NULL and the length of every array, which Spark's hash skips."""
+    if isinstance(kind, StructType):
+        return F.struct(value.isNull(), *(_null_marked(value[f.name], f.dataType) for f in kind.fields))
+    if isinstance(kind, ArrayType):
+        return F.struct(value.isNull(), F.size(value), F.transform(value, lambda e: _null_marked(e, kind.elementType)))
+    return F.struct(value.isNull(), value)
+
+
 def duplicate_pageviews(pageview: DataFrame) -> DataFrame:
     """Per received day: rows, NULL ids, distinct ids, exact copies and ids seen in several rows.
 
-    Distinct rows are found by grouping on every column (arrays and structs compare element by
-    element, NULL equals NULL); the per-id and per-day counts are then aggregates of that.
+    Rows of one day and id are told apart by 128 bits of hashes over every column (arrays and structs
+    element by element, NULL equals NULL), so that paths and arrays are never shuffled. The per-id and
+    per-day counts are then aggregates of that.
     """
-    cols = pageview.columns
-    distinct_rows = pageview.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    whole = F.struct(*(_null_marked(F.col(f.name), f.dataType) for f in pageview.schema.fields))
+    hashed = pageview.select("received_date", "page_view_id", whole.alias("whole")).select(
+        "received_date", "page_view_id", F.xxhash64("whole").alias("h1"), F.xxhash64(F.lit(1), "whole").alias("h2")
+    )
+    distinct_rows = hashed.groupBy("received_date", "page_view_id", "h1", "h2").agg(F.count(F.lit(1)).alias("copies"))
     per_id = distinct_rows.groupBy("received_date", "page_view_id").agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )

@@ -58,6 +58,11 @@ def test_no_python_evaluation(spark, sf001, job):
         assert node not in plan
 
 
+def test_duplicate_count_shuffles_no_paths_or_arrays(spark, sf001):
+    keys = re.findall(r"hashpartitioning\((.*?)\)", _formatted(quality.duplicate_pageviews(spark, sf001)))
+    assert keys and not any(name in key for key in keys for name in ("path#", "ab_tests#", "component_events#"))
+
+
 def test_redeliveries_window_is_bucketed(spark, sf001):
     text = _formatted(runs.redelivered_messages(spark, sf001))
     assert re.search(r"hashpartitioning\(body#\d+, state#\d+, bucket#\d+", text)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from lakewatch.operators import alerts as alert_ops
 from lakewatch.operators import checks as check_ops
 from lakewatch.operators import monitors as mon
+from lakewatch.operators import profiling
 from lakewatch.plans import monitoring
-from lakewatch.sources import outbox, result_store
+from lakewatch.sources import outbox, result_store, schemas
 from tests.builders import DAY, ab, ce, pv, write_tables
 
 # (actual, expected, percentage_change, text, passes)
@@ -308,3 +309,13 @@ def test_ab_test_coverage_drop(spark):
     last = out[DAY + timedelta(days=7)]
     assert (last.coverage, last.baseline, last.is_drop) == (0.25, 1.0, True)
     assert sum(r.is_drop for r in out.values()) == 1
+
+
+def test_rows_that_differ_only_in_where_a_null_stands_are_no_copies(spark):
+    rows = [
+        pv(path=None, device_type="x"), pv(path="x", device_type=None),
+        pv(ab_tests=[None, ab("t", True)]), pv(ab_tests=[ab("t", True), None]), pv(ab_tests=[ab("t", True)]),
+        pv(ab_tests=[]), pv(ab_tests=None), pv(ab_tests=None),
+    ]
+    day = profiling.duplicate_pageviews(spark.createDataFrame(rows, schemas.PAGEVIEW)).first()
+    assert (day.n_rows, day.n_distinct_ids, day.n_exact_copies, day.n_repeated_ids) == (8, 1, 1, 1)
