@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewatch.llm.components import connected_components
+from lakewatch.llm.key_filter import split_by_keys
 from lakewatch.llm.storage import remove, saved, saved_at
 from lakewatch.llm.words import mix, shingle_sets
 
@@ -315,7 +316,7 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     families = connected_components(_fewest_edges(edges)).withColumnRenamed("node", "short_key")
 
     # One document for each distinct set of a family brings the shingles. Its family and block are
-    # joined to its id first, so that texts and shingles move once each.
+    # joined to its id first, so that texts and shingles move once each, and other texts not at all.
     distinct_sets = summaries.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("set_id"), F.first("n_shingles").alias("n"), F.count("*").alias("copies")
     )
@@ -335,7 +336,8 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
                 [*columns, pa.array([found[i].tobytes() for i in right], pa.binary())], names=["component", "blocks", "set_key", "shingles"]
             )
 
-    texts = docs.select("doc_id", "text").join(placed, F.col("doc_id").eqNullSafe(F.col("set_id")))
+    in_families, _ = split_by_keys(docs.select("doc_id", "text"), "doc_id", placed.select("set_id"))
+    texts = in_families.join(placed, F.col("doc_id").eqNullSafe(F.col("set_id")))
     members = (
         texts.select("text", "component", "blocks", "set_key")
         .mapInArrow(shingles, "component long, blocks int, set_key long, shingles binary")

@@ -16,7 +16,9 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lakewatch.llm import archives, decontamination, language, licences, markov_model, near_duplicates, neighbours, packing, page_text, private_data
+from lakewatch.llm.key_filter import split_by_keys
 from lakewatch.llm.storage import new_folder
 
 DOCS = "doc_id long, text string, score string, row string"
@@ -359,3 +361,22 @@ def test_empty_tables(spark, docs):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest_neighbours(vectors, vectors).count() == 0
     assert private_data.find_private_data(none, private_data.fit_on_documents(none)).count() == 0
+
+
+def test_only_rows_with_a_wanted_key_are_set_apart_for_a_join(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 7, null, id) as id", "cast(id as string) as text")
+    keys = spark.range(0, 20_000, 100).selectExpr("if(id = 0, null, id) as wanted")
+    perhaps, others = (part.select("id").toPandas()["id"] for part in split_by_keys(rows, "id", keys))
+    assert len(perhaps) + len(others) == 20_000
+    assert set(range(100, 20_000, 100)) <= set(perhaps.dropna()) and perhaps.isna().sum() == 1
+    assert len(perhaps) < 1000
+
+
+def test_deduplication_shuffles_only_texts_with_copies_or_links(spark):
+    # Made up for the test: one text occurs twice, the others have no word in common.
+    texts = [" ".join(f"w{i}x{k}" for k in range(30)) for i in range(200)]
+    docs = spark.createDataFrame([*enumerate(texts), (200, texts[0])], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.count() == 200 and {r.text for r in kept.collect()} == set(texts)
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan.split("\n")[0] and "Deduplicate" not in plan.split("\n")[0]
