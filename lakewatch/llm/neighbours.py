@@ -29,7 +29,8 @@ DEGREE, BEAM = 16, 24
 REPLICAS, REPLICA_RATIO = 2, 1.10  # every copy is compared, so more of them find less for the same work
 IN_LISTS, IN_RATIO = 0.96, 0.99  # shares of the true neighbours within the lists read, and within the ratio
 MEASURED_QUERIES = 200
-VECTORS_PER_BLOCK, QUERIES_PER_BLOCK = 20_000, 4_000
+SHELVES, LISTS_PER_SHELF = 16, 40  # lists of a shelf are compared together; at least so many shelves
+VECTORS_PER_BLOCK, QUERIES_PER_BLOCK = 20_000, 20_000
 
 
 class CentroidGraph:
@@ -113,6 +114,19 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(column), -1) if len(column) else np.zeros((0, 1), np.float32)
 
 
+def best_of_each(query: np.ndarray, rep: np.ndarray, score: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``most`` highest scores of each query, ties to the smaller ``rep``; a repeated pair counts once."""
+    order = np.lexsort((-score, rep, query))
+    query, rep, score = query[order], rep[order], score[order]
+    new = np.ones(len(query), dtype=bool)
+    new[1:] = (query[1:] != query[:-1]) | (rep[1:] != rep[:-1])
+    query, rep, score = query[new], rep[new], score[new]
+    order = np.lexsort((rep, -score, query))
+    query, rep, score = query[order], rep[order], score[order]
+    place = np.arange(len(query)) - np.searchsorted(query, query)
+    return query[place < most], rep[place < most], score[place < most]
+
+
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """Rows that can take part: an id, the usual length, finite components, not all zero."""
     inside = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -207,33 +221,39 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20)
 
     probes = saved(wanted.select("rep", "embedding").mapInArrow(probe, schema), "probes")
 
-    # Long lists and lists with many queries are cut into blocks; the table of blocks has a row a list.
+    # A query reads many lists, so lists are compared by shelves and each shelf names a query's best once.
+    # Full shelves and those with many queries are cut into blocks; the table of blocks has a row a shelf.
+    shelf = (F.col("list") % max(SHELVES, lists // LISTS_PER_SHELF)).alias("shelf")
     blocks = F.broadcast(
-        stored.groupBy("list").agg(F.ceil(F.count("*") / VECTORS_PER_BLOCK).cast("int").alias("v_blocks"))
-        .join(probes.groupBy("list").agg(F.ceil(F.count("*") / QUERIES_PER_BLOCK).cast("int").alias("q_blocks")), "list")
+        stored.groupBy(shelf).agg(F.ceil(F.count("*") / VECTORS_PER_BLOCK).cast("int").alias("v_blocks"))
+        .join(probes.groupBy(shelf).agg(F.ceil(F.count("*") / QUERIES_PER_BLOCK).cast("int").alias("q_blocks")), "shelf")
     )
 
     def blocked(df: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            df.join(blocks, "list")
+            df.select(shelf, "*").join(blocks, "shelf")
             .withColumn(own[0], F.pmod(F.xxhash64("rep"), F.col(own)).cast("int"))
             .withColumn(other[0], F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .select("list", "v", "q", "rep", "embedding").groupBy("list", "v", "q")
+            .select("shelf", "v", "q", "list", "rep", "embedding").groupBy("shelf", "v", "q")
         )
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        found: list[list] = [[], [], []]
-        if left.num_rows and right.num_rows:
-            ids, base = left["rep"].to_numpy(), _matrix(left["embedding"]).astype(np.float64)
-            asks, points = right["rep"].to_numpy(), _matrix(right["embedding"]).astype(np.float64)
-            for k in range(0, len(asks), 256):
-                scores = points[k : k + 256] @ base.T
-                most = min(count + 1, len(ids))
+        found: list[list] = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]]
+        ids, base, held = left["rep"].to_numpy(), _matrix(left["embedding"]), left["list"].to_numpy()
+        asks, points, read = right["rep"].to_numpy(), _matrix(right["embedding"]), right["list"].to_numpy()
+        for one in np.intersect1d(held, read):
+            inside, asking = np.flatnonzero(held == one), np.flatnonzero(read == one)
+            own = base[inside].astype(np.float64)
+            for k in range(0, len(asking), 256):
+                some = asking[k : k + 256]
+                scores = points[some].astype(np.float64) @ own.T
+                most = min(count + 1, len(inside))
                 bar = np.partition(scores, -most, axis=1)[:, -most]
                 q, v = np.nonzero(scores >= bar[:, None])
-                for column, values in zip(found, (asks[k + q], ids[v], scores[q, v]), strict=True):
+                for column, values in zip(found, (asks[some[q]], ids[inside[v]], scores[q, v]), strict=True):
                     column.append(values)
-        return pa.table({n: pa.array(np.concatenate(c) if c else [], t) for n, c, t in zip(("query", "rep", "score"), found, (pa.int64(), pa.int64(), pa.float64()), strict=True)})
+        best = best_of_each(*(np.concatenate(c) for c in found), count + 1)
+        return pa.table(dict(zip(("query", "rep", "score"), best, strict=True)))
 
     hits = blocked(stored, "v_blocks", "q_blocks").cogroup(blocked(probes, "q_blocks", "v_blocks")).applyInArrow(compare, "query long, rep long, score double")
     hits = hits.groupBy("query", "rep").agg(F.max("score").alias("score"))

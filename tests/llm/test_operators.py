@@ -380,3 +380,9 @@ def test_deduplication_shuffles_only_texts_with_copies_or_links(spark):
     assert kept.count() == 200 and {r.text for r in kept.collect()} == set(texts)
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
     assert "Union" in plan.split("\n")[0] and "Deduplicate" not in plan.split("\n")[0]
+
+
+def test_a_query_keeps_its_best_over_many_lists():
+    query, rep = np.array([2, 1, 1, 1, 1, 2]), np.array([5, 9, 4, 7, 7, 6])
+    best = neighbours.best_of_each(query, rep, np.array([1.0, 3.0, 3.0, 8.0, 8.0, 2.0]), 2)
+    assert list(zip(*(column.tolist() for column in best), strict=True)) == [(1, 7, 8.0), (1, 4, 3.0), (2, 6, 2.0), (2, 5, 1.0)]
