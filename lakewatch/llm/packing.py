@@ -27,6 +27,7 @@ _NAMES = [field.split()[0] for field in SCHEMA.split(", ")]
 
 # Lower-casing and byte spelling of these letters need none of the tokenizer's normalisation.
 _PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-Þß-öø-ÿ]+")
+_MARKED = re.compile(r"([A-Za-zÀ-ÖØ-Þß-öø-ÿ]+)([!-/:-@\[-`{-~]+)")  # a run of closing marks is a word of its own
 _WHOLE = re.compile(r"<\||[\x1c-\x1f]")  # special tokens, and controls that only Python counts as space
 
 
@@ -54,9 +55,9 @@ class WordTokenizer(dict):
         return _little_endian(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: str) -> bytes:
-        """Ids of a word that is not known yet; a closing mark is a word of its own."""
-        if len(word) > 1 and word[-1] in ".," and _PLAIN.fullmatch(word, 0, len(word) - 1):
-            ids = self[word[:-1]] + self[word[-1]]
+        """Ids of a word that is not known yet."""
+        if marked := _MARKED.fullmatch(word):
+            ids = self[marked[1]] + self[marked[2]]
         elif _PLAIN.fullmatch(word):
             spelled = word.lower()
             if not spelled.isascii():

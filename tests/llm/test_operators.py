@@ -386,3 +386,11 @@ def test_a_query_keeps_its_best_over_many_lists():
     query, rep = np.array([2, 1, 1, 1, 1, 2]), np.array([5, 9, 4, 7, 7, 6])
     best = neighbours.best_of_each(query, rep, np.array([1.0, 3.0, 3.0, 8.0, 8.0, 2.0]), 2)
     assert list(zip(*(column.tolist() for column in best), strict=True)) == [(1, 7, 8.0), (1, 4, 3.0), (2, 6, 2.0), (2, 5, 1.0)]
+
+
+def test_words_with_closing_marks_are_looked_up_by_their_parts():
+    words = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for text in ("Ende&&& aber?!", "it' it's it'' o'clock", "naïve... (so) x|> a_b c__", "I'll'"):
+        expected = words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == expected
+    assert "Ende" in words and "&&&" in words
